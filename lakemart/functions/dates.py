@@ -35,7 +35,7 @@ def reading_timestamp(col: Column) -> Column:
     values (30 February, hour 25), so anything else gives null.
     """
     shaped = col.rlike(READING_TS_PATTERN)
-    return F.when(shaped, F.try_cast(col, "timestamp_ntz"))
+    return F.when(shaped, col.try_cast("timestamp_ntz"))
 
 
 def date_parts(col: Column) -> dict[str, Column]:

@@ -15,7 +15,7 @@ MEASURE_TYPE = "decimal(30,12)"
 
 def parse_measure(col: Column) -> Column:
     """Text cell -> exact decimal, null when empty or not a plain number."""
-    return F.when(col.rlike(DECIMAL_TEXT_PATTERN), F.try_cast(col, MEASURE_TYPE))
+    return F.when(col.rlike(DECIMAL_TEXT_PATTERN), col.try_cast(MEASURE_TYPE))
 
 
 def mean_half_even(total: Column, count: Column, places: int = 2) -> Column:
@@ -74,16 +74,16 @@ def parse_idr_amount(col: Column) -> Column:
     run = F.regexp_extract(col, r"[\d.,]+", 0)
     number_text = F.translate(F.regexp_replace(run, r"\.", ""), ",", ".")
     number = F.when(number_text.rlike(r"^[0-9]*\.?[0-9]+$|^[0-9]+\.$"),
-                    F.try_cast(number_text, "decimal(38,12)"))
+                    number_text.try_cast("decimal(38,12)"))
     lowered = F.lower(col)
     scale = F.when(lowered.contains("triliun"), F.lit(10 ** 12)) \
         .when(lowered.contains("miliar"), F.lit(10 ** 9)) \
         .when(lowered.contains("juta"), F.lit(10 ** 6)) \
         .otherwise(F.lit(1))
     amount = (number * scale.cast("decimal(13,0)"))
-    return F.when(run != "", F.try_cast(F.floor(amount), "bigint"))
+    return F.when(run != "", F.floor(amount).try_cast("bigint"))
 
 
 def parse_grouped_int(col: Column) -> Column:
     """``1,234,567`` -> 1234567 (bigint); commas are thousands separators."""
-    return F.try_cast(F.regexp_replace(col, ",", ""), "bigint")
+    return F.regexp_replace(col, ",", "").try_cast("bigint")

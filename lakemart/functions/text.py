@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,27 +52,35 @@ def _drop_clitic(piece: Column) -> Column:
     return F.when(piece.contains("'"), trimmed).otherwise(piece)
 
 
-def top_words(tokens: Column, k: int = 10) -> Column:
-    """The ``k`` most frequent tokens with counts, ties to the token seen first.
+def with_top_words(df: DataFrame, tokens: Column, out: str, k: int = 10) -> DataFrame:
+    """Add ``out``: the ``k`` most frequent tokens with counts, ties to the token seen first.
 
-    Returns ``array<struct<word string, count bigint>>``.  Runs in
+    ``out`` is ``array<struct<word string, count bigint>>``.  Runs in
     O(n log n) per row with no shuffle: tokens are sorted with their
     positions, runs of equal tokens give each distinct token's count and first
     position, and the runs are ordered by (count desc, first position).
+    Intermediate arrays are separate columns, so lambdas read them instead of
+    re-evaluating them per element.
     """
-    positioned = F.transform(tokens, lambda t, i: F.struct(t.alias("w"), i.alias("p")))
-    ordered = F.array_sort(positioned)
-    n = F.size(ordered)
-    starts = F.filter(F.sequence(F.lit(0), n - 1),
-                      lambda i: (i == 0) | (F.get(ordered, i - 1)["w"] != F.get(ordered, i)["w"]))
+    step = df.withColumn("_tw_sorted", F.array_sort(
+        F.transform(tokens, lambda t, i: F.struct(t.alias("w"), i.alias("p")))))
+    step = step.withColumn("_tw_n", F.size("_tw_sorted"))
+    sorted_ = F.col("_tw_sorted")
+    step = step.withColumn("_tw_starts", F.filter(
+        F.sequence(F.lit(0), F.greatest(F.col("_tw_n") - 1, F.lit(0))),
+        lambda i: (i < F.col("_tw_n")) & ((i == 0) | (F.get(sorted_, i - 1)["w"] != F.get(sorted_, i)["w"]))))
+    starts = F.col("_tw_starts")
     runs = F.transform(starts, lambda s, j: F.struct(
-        (-(F.coalesce(F.get(starts, j + 1), n) - s)).alias("neg_count"),
-        F.get(ordered, s)["p"].alias("first"),
-        F.get(ordered, s)["w"].alias("word")))
-    best = F.slice(F.array_sort(runs), 1, k)
-    return F.when(n > 0, F.transform(best, lambda r: F.struct(
-        r["word"].alias("word"), (-r["neg_count"]).cast("bigint").alias("count")))) \
-        .otherwise(F.array().cast("array<struct<word:string,count:bigint>>"))
+        (F.coalesce(F.get(starts, j + 1), F.col("_tw_n")) - s).alias("count"),
+        F.get(sorted_, s)["p"].alias("first"),
+        F.get(sorted_, s)["w"].alias("word")))
+    step = step.withColumn("_tw_runs", runs)
+    best = F.slice(F.array_sort("_tw_runs", lambda a, b: F.when(a["count"] != b["count"],
+                                                                   b["count"] - a["count"])
+                                .otherwise(a["first"] - b["first"])), 1, k)
+    result = F.transform(best, lambda r: F.struct(r["word"].alias("word"),
+                                                  r["count"].cast("bigint").alias("count")))
+    return step.withColumn(out, result).drop("_tw_sorted", "_tw_n", "_tw_starts", "_tw_runs")
 
 
 def format_word_counts(words: Column) -> Column:

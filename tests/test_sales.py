@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemart.functions.numbers import line_total, line_total_rate
+from lakemart.plans import calendar as C
 from lakemart.plans import sales as S
 from lakemart.queries import sales as Q
-from lakemart.sources.tables import SALES_SOURCE_TABLES
+from lakemart.sources.tables import SALES_SOURCE_TABLES, SourceTables
 from tests.conftest import duck_rows, rows_of
 
 CASES = [
@@ -69,15 +70,15 @@ def test_vendor_fan_out_repeats_lines(spark):
 
 
 def test_calendar_default_and_extension(spark):
-    cal = S.dim_date(spark)
+    cal = C.dim_date(spark)
     assert cal.count() == 5844
     headers = spark.createDataFrame([(dt.datetime(2026, 3, 1),)], "orderdate timestamp_ntz")
-    ext = S.calendar_through_latest_year(headers, "orderdate")
+    ext = C.calendar_through_latest_year(headers, "orderdate")
     assert ext.agg(F.max("datekey")).first()[0] == 20261231
 
 
 def test_rejects_plus_kept_equal_candidates(spark, sf_mid):
-    src = S.SalesSources(__import__("lakemart.sources.tables", fromlist=["x"]).SourceTables(spark, sf_mid))
+    src = S.SalesSources(SourceTables(spark, sf_mid))
     cands = S.sales_candidates(src)
     kept = S.kept_sales(cands).count()
     rejected = S.rejected_sales(cands)
