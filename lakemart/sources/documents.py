@@ -54,8 +54,7 @@ def docx_text(data: bytes) -> str:
 _OBJ = re.compile(rb"(\d+)\s+(\d+)\s+obj\b(.*?)\bendobj", re.S)
 _REF = rb"(\d+)\s+\d+\s+R"
 _STREAM = re.compile(rb"stream\r?\n(.*?)\r?\n?endstream", re.S)
-_SHOW = re.compile(rb"\((?:[^()\\]|\\.)*\)\s*(?:Tj|'|\")|\[(?:[^\]\\]|\\.)*\]\s*TJ", re.S)
-_STRING = re.compile(rb"\(((?:[^()\\]|\\.)*)\)", re.S)
+_SHOW_OPERATORS = (b"Tj", b"TJ", b"'", b'"')
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f",
             b"(": b"(", b")": b")", b"\\": b"\\"}
 
@@ -87,6 +86,55 @@ def _unescape(raw: bytes) -> bytes:
     return bytes(out)
 
 
+def _shown_strings(content: bytes) -> list[bytes]:
+    """Strings shown by text operators of a content stream, in drawing order.
+
+    Literal strings may nest balanced parentheses and use backslash escapes;
+    the strings collected since the previous operator (one for ``Tj``, all
+    of a ``TJ`` array) form one shown string when a show operator follows.
+    """
+    shown, pending = [], []
+    i, n = 0, len(content)
+    while i < n:
+        c = content[i]
+        if c == 0x28:  # "(" opens a literal string
+            depth, j, buf = 1, i + 1, bytearray()
+            while j < n:
+                ch = content[j]
+                if ch == 0x5C:
+                    buf += content[j:j + 2]
+                    j += 2
+                    continue
+                if ch == 0x28:
+                    depth += 1
+                elif ch == 0x29:
+                    depth -= 1
+                    if depth == 0:
+                        break
+                buf.append(ch)
+                j += 1
+            pending.append(_unescape(bytes(buf)))
+            i = j + 1
+        elif c == 0x25:  # "%" comment to end of line
+            while i < n and content[i] not in (0x0A, 0x0D):
+                i += 1
+        elif c == 0x3C and content[i + 1:i + 2] != b"<":  # hex string: skipped
+            end = content.find(b">", i)
+            i = n if end < 0 else end + 1
+        elif chr(c).isalpha() or c in (0x27, 0x22):
+            j = i + 1
+            if c not in (0x27, 0x22):
+                while j < n and (chr(content[j]).isalnum() or content[j] == 0x2A):
+                    j += 1
+            if content[i:j] in _SHOW_OPERATORS:
+                shown.append(b"".join(pending))
+            pending = []
+            i = j
+        else:
+            i += 1
+    return shown
+
+
 def pdf_text(data: bytes) -> str:
     """Text of an uncompressed (or Flate-compressed) PDF: pages in page-tree order.
 
@@ -139,8 +187,7 @@ def pdf_text(data: bytes) -> str:
         lines = []
         for ref in refs:
             content = stream_of(objects.get(int(ref), b""))
-            for show in _SHOW.finditer(content):
-                line = b"".join(_unescape(s) for s in _STRING.findall(show.group(0)))
+            for line in _shown_strings(content):
                 if line:
                     lines.append(line.decode("latin-1") + "\n")
         texts.append("".join(lines))
