@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 from lakemart.functions.dates import date_key
 from lakemart.functions.numbers import line_total, line_total_rate
 from lakemart.functions.text import full_name
-from lakemart.plans.calendar import calendar_through_latest_year
+from lakemart.plans.calendar import CALENDAR_START
 from lakemart.sources.tables import SourceTables
 
+def date_key_of(day: dt.date) -> int:
+    return day.year * 10000 + day.month * 100 + day.day
+
+
 # Dimension foreign keys of the sales fact, in the order rejects report them.
 FACT_SALES_KEYS = ("productid", "customerid", "storeid", "vendorid", "employeeid", "datekey")
 
@@ -166,10 +170,14 @@ class SalesSources:
         }
 
 
-def _key_set(df: DataFrame, key: str, flag: str) -> DataFrame:
-    """Distinct non-null values of a dimension key with a presence flag."""
-    return df.select(F.col(key).alias(f"{flag}_key")).where(F.col(f"{flag}_key").isNotNull()) \
-        .distinct().withColumn(flag, F.lit(True))
+def _key_set(df: DataFrame, key: str, flag: str, unique: bool = False) -> DataFrame:
+    """Non-null values of a dimension key with a presence flag.
+
+    ``unique`` skips the de-duplication for dimensions whose keys are unique
+    by construction (one row per source key), saving an aggregation.
+    """
+    keys = df.select(F.col(key).alias(f"{flag}_key")).where(F.col(f"{flag}_key").isNotNull())
+    return (keys if unique else keys.distinct()).withColumn(flag, F.lit(True))
 
 
 def sales_candidates(src: SalesSources, one_vendor: bool = False,
@@ -178,9 +186,11 @@ def sales_candidates(src: SalesSources, one_vendor: bool = False,
     """Fact candidates at line x vendor grain, with one presence flag per dimension key.
 
     Columns: the fact columns (without ``factid``) plus ``in_<key>`` flags
-    (true when the key is null or found).  The calendar defaults to one that
-    spans every order date, so ``in_datekey`` only fails for dates outside a
-    calendar passed in explicitly.
+    (true when the key is null or found).  Without an explicit calendar the
+    default one applies: it starts on 1 January 2010 and runs through the
+    latest order year, so the date check is a plain predicate, not a join.
+    ``dims`` from :meth:`SalesSources.dims` hold one row per source key,
+    except the employee dimension, whose keys are de-duplicated.
     """
     t = src.tables
     dims = dims or src.dims()
@@ -189,8 +199,8 @@ def sales_candidates(src: SalesSources, one_vendor: bool = False,
     # Header grain: customer, store and employee checks (headers are far
     # smaller than lines, so these joins shuffle the small side).
     customer = t.raw_customer.select("customerid", "storeid")
-    cust_keys = _key_set(dims["dim_customer"], "customerid", "ok_customer")
-    store_keys = _key_set(dims["dim_store"], "storeid", "ok_store")
+    cust_keys = _key_set(dims["dim_customer"], "customerid", "ok_customer", unique=True)
+    store_keys = _key_set(dims["dim_store"], "storeid", "ok_store", unique=True)
     cust = (customer.join(cust_keys, customer.customerid == cust_keys.ok_customer_key, "left")
             .join(store_keys, customer.storeid == store_keys.ok_store_key, "left")
             .select(F.col("customerid").alias("cid"), "storeid",
@@ -214,17 +224,19 @@ def sales_candidates(src: SalesSources, one_vendor: bool = False,
         pv = pv.groupBy("pv_productid").agg(F.min("vendorid").alias("vendorid"))
     with_vendor = joined.join(pv, joined.productid == pv.pv_productid, "left")
 
-    if calendar is None:
-        calendar = calendar_through_latest_year(header, "orderdate")
     small_keys = {
-        "productid": _key_set(dims["dim_product"], "productid", "ok_product"),
-        "vendorid": _key_set(dims["dim_vendor"], "vendorid", "ok_vendor"),
+        "productid": _key_set(dims["dim_product"], "productid", "ok_product", unique=True),
+        "vendorid": _key_set(dims["dim_vendor"], "vendorid", "ok_vendor", unique=True),
         "employeeid": _key_set(dims["dim_employee"], "employeeid", "ok_employee"),
-        "datekey": _key_set(calendar, "datekey", "ok_date"),
     }
     df = with_vendor.withColumn("datekey", date_key(F.col("orderdate"))) \
         .withColumn("totalpenjualan", line_total(F.col("qtyproduct"), F.col("unitprice"),
                                                  F.col("unitpricedisc")))
+    if calendar is None:
+        df = df.withColumn("in_datekey", F.col("datekey").isNull()
+                           | (F.col("datekey") >= F.lit(date_key_of(CALENDAR_START))))
+    else:
+        small_keys["datekey"] = _key_set(calendar, "datekey", "ok_date", unique=True)
     for key, keys in small_keys.items():
         flag = keys.columns[1]
         df = df.join(keys, df[key] == keys[f"{flag}_key"], "left") \

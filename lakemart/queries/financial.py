@@ -62,6 +62,12 @@ def stage_financial_reports(spark: SparkSession, base: str) -> DataFrame:
     return staged
 
 
+def unreadable_report_files(spark: SparkSession, base: str) -> DataFrame:
+    """Report files (of a kind with an extractor) that could not be decoded or opened."""
+    _, errors = P.financial_records_from_landing(landing(spark, base))
+    return errors
+
+
 def export_financial_summary_csv(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Write the staged records as CSV (new folder) and return the read-back rows."""
     out = folder or new_run_folder(spark, "financial-csv")
@@ -70,7 +76,8 @@ def export_financial_summary_csv(spark: SparkSession, base: str, folder: str | N
 
 
 def _warehouse(spark: SparkSession, base: str):
-    staged = stage_financial_reports(spark, base)
+    # The records feed companies, facts and the calendar: materialize them once.
+    staged = stage_financial_reports(spark, base).checkpoint()
     companies = P.extend_companies(spark.createDataFrame([], DIM_COMPANY), staged)
     facts = P.financial_facts(staged, companies) \
         .select((F.monotonically_increasing_id() + 1).alias("fact_financial_id"), "*")

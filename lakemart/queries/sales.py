@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.plans import sales as S
+from lakemart.plans.calendar import calendar_through_latest_year
 from lakemart.sources.tables import SourceTables
 
 
@@ -67,7 +69,7 @@ def fact_sales_rows(spark: SparkSession, base: str) -> DataFrame:
 def check_fact_sales_keys(spark: SparkSession, base: str) -> DataFrame:
     src = _src(spark, base)
     dims = src.dims()
-    calendar = S.calendar_through_latest_year(src.header(), "orderdate")
+    calendar = calendar_through_latest_year(src.header(), "orderdate")
     cands = S.sales_candidates(src, dims=dims, calendar=calendar)
     return S.check_fact_sales_keys(cands, dims, calendar)
 
@@ -252,3 +254,11 @@ SELECT f.vendorid, v.name AS vendorname, CAST(sum(f.totalpenjualan) AS DECIMAL(3
 FROM fact f JOIN raw_vendor v ON f.vendorid = v.businessentityid
 GROUP BY f.vendorid, v.name
 """
+
+
+def sales_rejects_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected fact candidates per first failing dimension key, with their sales amount."""
+    cands = S.sales_candidates(_src(spark, base))
+    return S.rejected_sales(cands).groupBy("reject_key").agg(
+        F.count(F.lit(1)).alias("rejected_rows"),
+        F.sum("totalpenjualan").cast("decimal(38,4)").alias("rejected_sales"))

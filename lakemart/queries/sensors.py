@@ -41,7 +41,8 @@ def zone_keys_over_batches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, base: str):
-    summary = P.daily_sensor_summary(_files(spark, base))
+    # The summary feeds zones, facts and the calendar: materialize it once.
+    summary = P.daily_sensor_summary(_files(spark, base)).checkpoint()
     zones = P.extend_zones(spark.createDataFrame([], DIM_WAREHOUSE_ZONE), summary)
     facts = P.temperature_facts(summary, zones) \
         .select((F.monotonically_increasing_id() + 1).alias("fact_temp_id"), "*")

@@ -89,7 +89,8 @@ def group_top_words(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_
 
 
 def _facts(spark: SparkSession, base: str, as_of: dt.date) -> DataFrame:
-    staged = P.stage_posts(_posts(spark, base), as_of)
+    # Staged posts feed both the daily counts and the per-label words.
+    staged = P.stage_posts(_posts(spark, base), as_of).checkpoint()
     return P.sentiment_facts(staged, _sentiments(spark)) \
         .select((F.monotonically_increasing_id() + 1).alias("fact_sentiment_id"), "*")
 
