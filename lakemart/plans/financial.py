@@ -59,28 +59,37 @@ def report_kinds(landing: DataFrame) -> DataFrame:
 
 def read_report_texts(files: DataFrame) -> DataFrame:
     """Plain-text reports decoded whole as UTF-8; invalid bytes give an error instead."""
+    return _report_texts(files).select("path", "file_name", "text", "error")
+
+
+def _report_texts(files: DataFrame) -> DataFrame:
     text = utf8_text(F.col("content"))
     return files.where(F.col("ext") == "txt").select(
         "path", "file_name", text.alias("text"),
-        F.when(text.isNull(), F.lit("not valid UTF-8")).alias("error"))
+        F.when(text.isNull(), F.lit("not valid UTF-8")).alias("error"), "kind")
 
 
-def extract_report_documents(files: DataFrame) -> DataFrame:
-    """One text per financial file, chosen by extension; unreadable files marked with an error.
+def report_documents(files: DataFrame) -> DataFrame:
+    """Financial files as ``(path, file_name, text, error, kind)``, one row per file.
 
-    txt is decoded in the JVM; docx and pdf go through one Python pass; any
-    other extension gives empty text and no error.
+    txt is decoded in the JVM; docx and pdf go through one Python pass (file
+    name and kind ride along, so nothing is joined back); any other extension
+    gives empty text and no error.
     """
-    txt = read_report_texts(files)
-    parsed = extract_texts(files.where(F.col("ext").isin("docx", "pdf")))
-    names = files.select(F.col("path").alias("_p"), "file_name")
-    binary = parsed.join(names, parsed.path == names._p, "inner") \
-        .select("path", "file_name", "text", "error")
+    txt = _report_texts(files)
+    binary = extract_texts(files.where(F.col("ext").isin("docx", "pdf")), carry=("file_name", "kind")) \
+        .select("path", "file_name", "text", "error", "kind")
     other = files.where(~F.col("ext").isin("txt", "docx", "pdf")) \
-        .select("path", "file_name", F.lit("").alias("text"), F.lit(None).cast("string").alias("error"))
+        .select("path", "file_name", F.lit("").alias("text"), F.lit(None).cast("string").alias("error"),
+                "kind")
     return txt.unionByName(binary).unionByName(other)
 
 
+def extract_report_documents(files: DataFrame) -> DataFrame:
+    """One text per financial file, chosen by extension; unreadable files marked with an error."""
+    return report_documents(files).select("path", "file_name", "text", "error")
+
+
 def extract_docx_texts(files: DataFrame) -> DataFrame:
     return extract_texts(files.where(F.col("ext") == "docx"))
 
@@ -96,16 +105,17 @@ def competitor_name(name: Column) -> Column:
         .otherwise(F.concat(F.lit(f"{COMPETITOR_WORD} "), stripped))
 
 
-def _competitor_docs(docs: DataFrame, kinds: DataFrame) -> DataFrame:
-    k = kinds.select(F.col("path").alias("_kp"), "kind")
-    return docs.join(k, docs.path == k._kp, "inner") \
-        .where((F.col("kind") == "competitor") & F.col("text").isNotNull()) \
+def _competitor_docs(docs: DataFrame) -> DataFrame:
+    return docs.where((F.col("kind") == "competitor") & F.col("text").isNotNull()) \
         .where(F.lower("text").contains("competitor"))
 
 
-def competitor_records(docs: DataFrame, kinds: DataFrame) -> DataFrame:
-    """One Annual record per match of the loose competitor pattern, left to right."""
-    d = _competitor_docs(docs, kinds)
+def competitor_records(docs: DataFrame) -> DataFrame:
+    """One Annual record per match of the loose competitor pattern, left to right.
+
+    ``docs`` are :func:`report_documents` rows (with ``kind``).
+    """
+    d = _competitor_docs(docs)
     groups = [F.regexp_extract_all("text", F.lit(COMPETITOR_PATTERN), i).alias(f"g{i}") for i in (1, 2, 3, 4)]
     matches = d.select("file_name", F.arrays_zip(*groups).alias("m"))
     rows = matches.select("file_name", F.inline_outer("m")).where(F.col("g1").isNotNull())
@@ -117,14 +127,14 @@ def competitor_records(docs: DataFrame, kinds: DataFrame) -> DataFrame:
                        parse_grouped_int(F.col("g4")).alias("extracted_net_profit"))
 
 
-def competitor_records_strict(docs: DataFrame, kinds: DataFrame) -> DataFrame:
+def competitor_records_strict(docs: DataFrame) -> DataFrame:
     """Block-by-block competitor records: one-line names, no borrowing between blocks.
 
     Every header match (scanned left to right) is replaced by marker
     characters, so splitting on the block marker yields exactly the blocks;
     the first Revenue and Net Income inside a block give its figures.
     """
-    d = _competitor_docs(docs, kinds)
+    d = _competitor_docs(docs)
     marked = F.regexp_replace("text", COMPETITOR_HEADER_PATTERN, f"{_BLOCK}$1{_YEAR}$2{_BODY}")
     pieces = d.select("file_name", F.split(marked, _BLOCK).alias("pieces"))
     blocks = pieces.select("file_name", F.explode_outer(F.slice("pieces", 2, 1 << 30)).alias("b")) \
@@ -144,11 +154,9 @@ def competitor_records_strict(docs: DataFrame, kinds: DataFrame) -> DataFrame:
         parse_grouped_int(F.col("income")).alias("extracted_net_profit"))
 
 
-def narrative_records(docs: DataFrame, kinds: DataFrame, company: str = NARRATIVE_COMPANY) -> DataFrame:
+def narrative_records(docs: DataFrame, company: str = NARRATIVE_COMPANY) -> DataFrame:
     """One record per narrative report: first fiscal year, gross revenue, net profit (each nullable)."""
-    k = kinds.select(F.col("path").alias("_kp"), "kind")
-    d = docs.join(k, docs.path == k._kp, "inner") \
-        .where((F.col("kind") == "narrative") & F.col("text").isNotNull())
+    d = docs.where((F.col("kind") == "narrative") & F.col("text").isNotNull())
 
     def first(pattern: str) -> Column:
         return F.nullif(F.regexp_extract("text", pattern, 1), F.lit(""))
@@ -169,9 +177,8 @@ def stage_financial_records(competitor: DataFrame, narrative: DataFrame) -> Data
 def financial_records_from_landing(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(staged records, unreadable files) straight from the landing table."""
     files = financial_files(landing)
-    kinds = files.select("path", "kind")
-    docs = extract_report_documents(files.where(F.col("kind") != "none"))
-    staged = stage_financial_records(competitor_records(docs, kinds), narrative_records(docs, kinds))
+    docs = report_documents(files.where(F.col("kind") != "none"))
+    staged = stage_financial_records(competitor_records(docs), narrative_records(docs))
     errors = docs.where(F.col("error").isNotNull()).select("path", "file_name", "error")
     return staged, errors
 

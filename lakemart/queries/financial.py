@@ -17,9 +17,8 @@ def _files(spark: SparkSession, base: str) -> DataFrame:
     return P.financial_files(landing(spark, base))
 
 
-def _docs(spark: SparkSession, base: str):
-    files = _files(spark, base)
-    return P.extract_report_documents(files), files.select("path", "kind")
+def _docs(spark: SparkSession, base: str) -> DataFrame:
+    return P.report_documents(_files(spark, base))
 
 
 def report_kinds(spark: SparkSession, base: str) -> DataFrame:
@@ -43,18 +42,15 @@ def extract_report_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def competitor_records(spark: SparkSession, base: str) -> DataFrame:
-    docs, kinds = _docs(spark, base)
-    return P.competitor_records(docs, kinds)
+    return P.competitor_records(_docs(spark, base))
 
 
 def competitor_records_strict(spark: SparkSession, base: str) -> DataFrame:
-    docs, kinds = _docs(spark, base)
-    return P.competitor_records_strict(docs, kinds)
+    return P.competitor_records_strict(_docs(spark, base))
 
 
 def narrative_records(spark: SparkSession, base: str) -> DataFrame:
-    docs, kinds = _docs(spark, base)
-    return P.narrative_records(docs, kinds)
+    return P.narrative_records(_docs(spark, base))
 
 
 def stage_financial_reports(spark: SparkSession, base: str) -> DataFrame:

@@ -199,8 +199,12 @@ EXTRACTORS = {"docx": docx_text, "pdf": pdf_text}
 EXTRACTED_SCHEMA = "path string, text string, error string"
 
 
-def extract_texts(files: DataFrame, kind_col: str = "ext") -> DataFrame:
-    """``(path, text, error)`` for rows ``(path, <kind_col>, content)`` of DOCX and PDF files."""
+def extract_texts(files: DataFrame, kind_col: str = "ext", carry: tuple[str, ...] = ()) -> DataFrame:
+    """``(path, text, error)`` for rows ``(path, <kind_col>, content)`` of DOCX and PDF files.
+
+    String columns named in ``carry`` are passed through unchanged after
+    ``error``, so callers need no join back by path.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             texts, errors = [], []
@@ -211,6 +215,11 @@ def extract_texts(files: DataFrame, kind_col: str = "ext") -> DataFrame:
                 except Exception as exc:  # unreadable file: reported per row
                     texts.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}"[:500] or "unreadable")
-            yield pd.DataFrame({"path": pdf["path"], "text": texts, "error": errors})
-
-    return files.select("path", kind_col, "content").mapInPandas(run, EXTRACTED_SCHEMA)
+            out = pd.DataFrame({"path": pdf["path"], "text": texts, "error": errors})
+            for c in carry:
+                out[c] = pdf[c].values
+            yield out
+
+    schema = EXTRACTED_SCHEMA + "".join(f", {c} string" for c in carry)
+    cols = ["path", kind_col, "content", *[c for c in carry if c != kind_col]]
+    return files.select(*cols).mapInPandas(run, schema)

@@ -75,19 +75,17 @@ def test_records_loose_strict_and_narrative(spark):
         ("r/competitor_broken.pdf", b"not a pdf"),
         ("r/market_report.txt", b"no figures"),
     ])
-    fin = P.financial_files(files)
-    kinds = fin.select("path", "kind")
-    docs = P.extract_report_documents(fin)
+    docs = P.report_documents(P.financial_files(files))
     assert {r.path: r.error is not None for r in docs.collect()}["r/competitor_broken.pdf"]
-    loose = sorted(tuple(r) for r in P.competitor_records(docs, kinds).collect())
+    loose = sorted(tuple(r) for r in P.competitor_records(docs).collect())
     assert ("competitor_report.txt", "Companies\nCompetitor A", 2022, "Annual", 1250000, 300000) in loose
     assert ("competitor_report.txt", "Competitor B", 2023, "Annual", 2000, 700) in loose
     assert ("competitor_scan.pdf", "Competitor D", 2020, "Annual", 10, 1) in loose
-    strict = sorted(tuple(r) for r in P.competitor_records_strict(docs, kinds).collect())
+    strict = sorted(tuple(r) for r in P.competitor_records_strict(docs).collect())
     assert strict == [("competitor_report.txt", "Competitor A", 2022, "Annual", 1250000, 300000),
                       ("competitor_report.txt", "Competitor C", 2024, "Annual", 5000, 700),
                       ("competitor_scan.pdf", "Competitor D", 2020, "Annual", 10, 1)]
-    narrative = sorted(tuple(r) for r in P.narrative_records(docs, kinds).collect())
+    narrative = sorted(tuple(r) for r in P.narrative_records(docs).collect())
     assert narrative == [("laporan_adventureworks.txt", "AdventureWorks", 2023, "Annual",
                           1_500_000_000_000, 250_000_000_000),
                          ("laporan_adventureworks_noprofit.docx", "AdventureWorks", 2021, "Annual",
