@@ -137,6 +137,10 @@ def lines_with_vendors(lines: DataFrame, productvendor: DataFrame,
 # Sales fact
 # --------------------------------------------------------------------------
 
+def _ntz(day: dt.date) -> Column:
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 class SalesSources:
     """The raw tables the sales mart reads, optionally restricted to an order-date range.
 
@@ -152,10 +156,12 @@ class SalesSources:
 
     def header(self) -> DataFrame:
         h = self.tables.raw_salesorderheader
+        # Literals typed like the column (timestamp without zone), so the
+        # comparison needs no cast and reaches the Parquet scan.
         if self.order_from is not None:
-            h = h.filter(F.col("orderdate") >= F.lit(dt.datetime.combine(self.order_from, dt.time())))
+            h = h.filter(F.col("orderdate") >= _ntz(self.order_from))
         if self.order_until is not None:
-            h = h.filter(F.col("orderdate") < F.lit(dt.datetime.combine(self.order_until, dt.time())))
+            h = h.filter(F.col("orderdate") < _ntz(self.order_until))
         return h
 
     def dims(self) -> dict[str, DataFrame]:
