@@ -74,12 +74,11 @@ def snapshot_source_tables(spark: SparkSession, tables: SourceTables, layout: La
 
 
 def insert_missing(spark: SparkSession, batch: DataFrame, path: str, key_cols: list[str],
-                   schema: str, order_cols=None) -> int:
-    """Append the batch rows whose key is not stored yet (one per key); returns rows added."""
+                   schema: str, order_cols=None) -> None:
+    """Append the batch rows whose key is not stored yet (one per key)."""
     stored = read_table_or_empty(spark, path, schema)
     new_rows = rows_to_insert(batch, stored, key_cols, order_cols).select(*stored.columns)
     append_table(new_rows, path)
-    return spark.read.parquet(path).count() - stored.count()
 
 
 def extend_calendar(spark: SparkSession, layout: Layout, calendar: DataFrame) -> None:
@@ -172,10 +171,14 @@ class LakeMartJob:
         replace_table(LAKE.ingest_landing_files(self.landing, self.layout.lake), self.layout.manifest)
 
     def _copied_landing(self) -> DataFrame:
-        """Landing rows that reached the lake (the manifest says copied)."""
-        manifest = self.spark.read.parquet(self.layout.manifest).where(F.col("status") == "copied") \
+        """Landing rows whose copy did not fail.
+
+        An anti-join against the failed paths only: that set is small, so
+        Spark broadcasts it and the file bytes are never shuffled.
+        """
+        failed = self.spark.read.parquet(self.layout.manifest).where(F.col("status") != "copied") \
             .select(F.col("path").alias("_mp"))
-        return self.landing.join(manifest, self.landing.path == manifest._mp, "left_semi")
+        return self.landing.join(failed, self.landing.path == failed._mp, "left_anti")
 
     def stage_sensors(self) -> None:
         lay = self.layout

@@ -41,25 +41,27 @@ def _parsed_files(files: DataFrame) -> DataFrame:
                         records.alias("records"))
 
 
-def read_sensor_csvs(files: DataFrame) -> DataFrame:
+def read_sensor_csvs(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per data record of every readable sensor file, columns lined up by header name.
 
     Values are the text as written (untrimmed); empty cells are null.
-    ``line_no`` numbers a file's records from 1, blank lines skipped.
+    ``line_no`` numbers a file's records from 1, blank lines skipped.  File
+    columns named in ``keep`` (such as ``modified_at``) are carried along.
     """
     parsed = _parsed_files(files).where(F.col("decoded") & (F.size("records") > 0))
-    with_header = parsed.select("path", csv_fields(F.get(F.col("records"), 0)).alias("header"),
+    with_header = parsed.select("path", *keep, csv_fields(F.get(F.col("records"), 0)).alias("header"),
                                 F.slice("records", 2, 1 << 30).alias("data"))
     # Header positions are resolved once per file, fields once per record.
     positions = with_header.select(
-        "path", "data", *[F.array_position("header", F.lit(c)).alias(f"_at_{c}") for c in SENSOR_COLUMNS])
+        "path", *keep, "data",
+        *[F.array_position("header", F.lit(c)).alias(f"_at_{c}") for c in SENSOR_COLUMNS])
     # explode_outer: a plain explode makes Spark infer a size(array) > 0 filter
     # that re-evaluates the whole parse below the projection.
     exploded = positions.select("*", F.posexplode_outer("data").alias("pos", "record")) \
         .where(F.col("pos").isNotNull()).drop("data")
     split = exploded.select("*", csv_fields(F.col("record")).alias("fields"))
     return split.select(
-        "path", (F.col("pos") + 1).cast("int").alias("line_no"),
+        "path", (F.col("pos") + 1).cast("int").alias("line_no"), *keep,
         *[F.when(F.col(f"_at_{c}") > 0, F.get(F.col("fields"), (F.col(f"_at_{c}") - 1).cast("int")))
           .alias(c) for c in SENSOR_COLUMNS])
 
@@ -198,11 +200,9 @@ def zone_keys_over_batches(files: DataFrame) -> DataFrame:
     order.  That equals numbering every zone by (first month seen, name), which
     is computed here directly: one aggregation and one distributed numbering.
     """
-    readings = read_sensor_csvs(files)
-    months = files.select(F.col("path").alias("_p"),
-                          F.date_format("modified_at", "yyyy-MM").alias("month"))
-    acc = _accepted(readings).select("path", "zone_id")
-    first = (acc.join(months, acc.path == months._p, "inner")
-             .groupBy(F.col("zone_id").alias("zone_name")).agg(F.min("month").alias("first_month")))
+    readings = read_sensor_csvs(files, keep=("modified_at",))
+    first = (_accepted(readings)
+             .groupBy(F.col("zone_id").alias("zone_name"))
+             .agg(F.min(F.date_format("modified_at", "yyyy-MM")).alias("first_month")))
     return consecutive_ids(first, ["first_month", "zone_name"], "zone_id", start=1) \
         .select("zone_name", "zone_id", "first_month")
