@@ -262,3 +262,20 @@ def sales_rejects_by_key(spark: SparkSession, base: str) -> DataFrame:
     return S.rejected_sales(cands).groupBy("reject_key").agg(
         F.count(F.lit(1)).alias("rejected_rows"),
         F.sum("totalpenjualan").cast("decimal(38,4)").alias("rejected_sales"))
+
+
+def _key_violations_sql() -> str:
+    dims = [("dim_product", "productid", DIM_PRODUCT_SQL), ("dim_customer", "customerid", DIM_CUSTOMER_SQL),
+            ("dim_store", "storeid", DIM_STORE_SQL), ("dim_vendor", "vendorid", DIM_VENDOR_SQL),
+            ("dim_employee", "employeeid", DIM_EMPLOYEE_SQL), ("dim_date", "datekey", "SELECT datekey FROM cal")]
+    primary = [f"SELECT '{t}' AS table_name, '{k}' AS column_name, 'primary' AS kind, "
+               f"CAST({k} AS BIGINT) AS key_value, count(*) AS row_count FROM ({q}) GROUP BY {k} HAVING count(*) > 1"
+               for t, k, q in dims]
+    foreign = [f"SELECT 'fact_sales', '{k}', 'foreign', CAST({k} AS BIGINT), count(*) FROM cand "
+               f"WHERE {k} IS NOT NULL AND {k} NOT IN (SELECT {k} FROM ({q}) WHERE {k} IS NOT NULL) GROUP BY {k}"
+               for _, k, q in dims]
+    return FACT_SALES_CTE + "\n" + "\nUNION ALL\n".join(primary + foreign)
+
+
+# Primary-key duplicates of the dimensions and fact keys missing from them.
+CHECK_FACT_SALES_KEYS_SQL = _key_violations_sql()
