@@ -273,7 +273,7 @@ class LakeMartJob:
         replace_table(facts.select((F.monotonically_increasing_id() + 1).alias("fact_financial_id"), "*"),
                       lay.warehouse("fact_financial"))
 
-    # Driver ----------------------------------------------------------------
+    # Running the steps -----------------------------------------------------
 
     _AREA_OF = {"stage_sensors": "sensors", "load_sensors": "sensors", "stage_social": "social",
                 "load_social": "social", "stage_financial": "financial", "load_financial": "financial"}

@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Python passes handle whole files (lake copy, DOCX/PDF text): keep Arrow
+    # batches to a few hundred files so a batch of large files fits in memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
