@@ -328,6 +328,21 @@ def build_lake_marts(spark: SparkSession, landing: DataFrame, layout: Layout, as
 # Full refresh
 # --------------------------------------------------------------------------
 
+def create_tables(spark: SparkSession, layout: Layout) -> None:
+    """Create every warehouse and staging table that does not exist yet, with its schema.
+
+    Existing tables are left as they are (``ignore`` mode); the sentiment
+    dimension gets its three seed members if they are missing.
+    """
+    for name, schema in WAREHOUSE_TABLES.items():
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(layout.warehouse(name))
+    for name, schema in STAGING_TABLES.items():
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(layout.staging(name))
+    seeds = spark.createDataFrame(list(SENTIMENT_SEEDS), DIM_SENTIMENT_CATEGORY)
+    insert_missing(spark, seeds, layout.warehouse("dim_sentiment_category"), ["category_name"],
+                   DIM_SENTIMENT_CATEGORY)
+
+
 def reset_tables(spark: SparkSession, layout: Layout) -> None:
     """Empty every warehouse and staging table by replacing it with an empty typed table."""
     for name, schema in WAREHOUSE_TABLES.items():

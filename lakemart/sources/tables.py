@@ -46,3 +46,28 @@ class SourceTables:
         if name.startswith("_"):
             raise AttributeError(name)
         return self[name]
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str,
+                    lower_bound: int, upper_bound: int, num_partitions: int,
+                    properties: dict | None = None) -> DataFrame:
+    """Read a database table in ``num_partitions`` parallel ranges of ``partition_column``.
+
+    Without bounds a JDBC read is one task over one connection; the range
+    split lets every executor read its slice.
+    """
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                           upperBound=upper_bound, numPartitions=num_partitions,
+                           properties=properties or {})
+
+
+def run_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
+            params: dict | None = None) -> DataFrame:
+    """Run SQL with named parameters (``:name``) over DataFrames registered as views.
+
+    Parameters are bound by Spark, never pasted into the text; the result is
+    a lazy DataFrame in the same Catalyst plan as its inputs.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=params or {})

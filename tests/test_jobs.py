@@ -51,3 +51,23 @@ def test_refresh_reports_every_table(spark, sf_small, tmp_path):
     assert len(out) == 13
     assert out["dim_sentiment_category"][0] >= 3
     assert out["dim_date"][0] >= 5844
+
+
+def test_create_tables_is_idempotent(spark, tmp_path):
+    layout = Layout(str(tmp_path / "new"))
+    J.create_tables(spark, layout)
+    J.create_tables(spark, layout)
+    seeds = sorted(tuple(r) for r in spark.read.parquet(layout.warehouse("dim_sentiment_category")).collect())
+    assert seeds == [(1, "Positive"), (2, "Negative"), (3, "Neutral")]
+    assert spark.read.parquet(layout.warehouse("fact_sales")).count() == 0
+
+
+def test_union_by_name_and_parameterized_sql(spark):
+    from lakemart.operators.sets import union_by_name
+    from lakemart.sources.tables import run_sql
+    a = spark.createDataFrame([(1, "x")], "id long, a string")
+    b = spark.createDataFrame([(2, 3.0)], "id long, b double")
+    stacked = union_by_name([a, b])
+    assert sorted(stacked.columns) == ["a", "b", "id"] and stacked.count() == 2
+    out = run_sql(spark, "SELECT id FROM t WHERE id > :low", {"t": stacked}, {"low": 1}).collect()
+    assert [r.id for r in out] == [2]
