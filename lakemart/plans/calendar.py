@@ -49,8 +49,10 @@ def calendar_through_latest_year(dates: DataFrame, column: str,
 
 def calendar_for_dates(*frames: DataFrame, as_of: dt.date | None = None,
                        start: dt.date = CALENDAR_START, min_end: dt.date = CALENDAR_END) -> DataFrame:
-    """Calendar through 31 December of the latest year among single-date-column frames.
+    """Calendar covering every date of single-date-column frames.
 
+    It runs from ``start`` (or 1 January of the earliest year, if earlier)
+    through 31 December of the latest year, and at least to ``min_end``.
     Each frame holds one column of dates; ``as_of`` (a run date) also counts.
     """
     spark = frames[0].sparkSession
@@ -60,4 +62,20 @@ def calendar_for_dates(*frames: DataFrame, as_of: dt.date | None = None,
         dates = one if dates is None else dates.unionByName(one)
     if as_of is not None:
         dates = dates.unionByName(spark.createDataFrame([(as_of,)], "d date"))
-    return calendar_through_latest_year(dates, "d", start, min_end)
+    return calendar_covering(dates, "d", start, min_end)
+
+
+def calendar_covering(dates: DataFrame, column: str, start: dt.date = CALENDAR_START,
+                      min_end: dt.date = CALENDAR_END) -> DataFrame:
+    """Calendar from the earlier of ``start`` and the first year of the data to its last year.
+
+    Both ends come from one aggregate of the data, so no date is outside it.
+    """
+    bounds = dates.agg(F.min(F.year(F.col(column))).alias("first_year"),
+                       F.max(F.year(F.col(column))).alias("latest_year"))
+    first = F.make_date(F.least(F.coalesce(F.col("first_year"), F.lit(start.year)), F.lit(start.year)),
+                        F.lit(1), F.lit(1))
+    first = F.when(F.col("first_year") < F.lit(start.year), first).otherwise(F.lit(start))
+    end = F.make_date(F.greatest(F.coalesce(F.col("latest_year"), F.lit(min_end.year)),
+                                 F.lit(min_end.year)), F.lit(12), F.lit(31))
+    return dim_date(bounds, first, end)

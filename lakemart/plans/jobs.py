@@ -27,7 +27,8 @@ from lakemart.plans import lake as LAKE
 from lakemart.plans import sales as SALES
 from lakemart.plans import sensors as SENS
 from lakemart.plans import social as SOC
-from lakemart.plans.calendar import CALENDAR_END, CALENDAR_START, calendar_through_latest_year
+from lakemart.plans.calendar import (CALENDAR_END, CALENDAR_START, calendar_covering,
+                                     calendar_through_latest_year)
 from lakemart.schemas import (DIM_COMPANY, DIM_DATE, DIM_SENTIMENT_CATEGORY, DIM_WAREHOUSE_ZONE,
                               FACT_FINANCIAL, FACT_SALES, FACT_SOCIAL_MEDIA_SENTIMENT,
                               FACT_WAREHOUSE_TEMPERATURE, SENTIMENT_SEEDS, STAGING_TABLES,
@@ -230,8 +231,7 @@ class LakeMartJob:
                                       STAGING_TABLES["financial_reports_summary"])
         dates = dates.unionByName(summary.select(F.col("date").alias("d"))) \
             .unionByName(records.select(F.make_date("report_year", F.lit(1), F.lit(1)).alias("d")))
-        extend_calendar(self.spark, lay, calendar_through_latest_year(dates, "d", CALENDAR_START,
-                                                                      CALENDAR_END))
+        extend_calendar(self.spark, lay, calendar_covering(dates, "d", CALENDAR_START, CALENDAR_END))
 
     def load_sensors(self) -> None:
         if self.status.get("sensors") == "empty":

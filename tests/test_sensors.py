@@ -140,3 +140,40 @@ def test_facts_cover_every_summary_row(spark, sf_mid):
     assert Q.load_temperature_facts(spark, sf_mid).count() == Q.stage_sensor_summary(spark, sf_mid).count()
     n1 = Q.zone_temperature(spark, sf_mid).collect()
     assert all(r.zone_name == "N1" for r in n1)
+
+
+def _python_summary(base):
+    """Brute force: checks with strptime, exact Decimal means, half-even rounding."""
+    import re
+    from decimal import ROUND_HALF_EVEN
+    ts_shape = re.compile(r"\d{4}-\d{2}-\d{2} \d{1,2}:\d{2}:\d{2}")
+    number = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+    groups = {}
+    for (_, _), (ts, zone, temp, hum, _, _) in _python_readings(base).items():
+        if ts is None or not ts_shape.fullmatch(ts):
+            continue
+        try:
+            day = dt.datetime.strptime(ts, "%Y-%m-%d %H:%M:%S").date()
+        except ValueError:
+            continue
+        if zone is None:
+            continue
+        g = groups.setdefault((day, zone), ([], []))
+        if temp is not None and number.fullmatch(temp):
+            g[0].append(Decimal(temp))
+        if hum is not None and number.fullmatch(hum):
+            g[1].append(Decimal(hum))
+
+    def mean(values):
+        if not values:
+            return None
+        return float((sum(values) / len(values)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
+    return {k: (mean(t), mean(h)) for k, (t, h) in groups.items()}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_daily_summary_matches_python(spark, data_root, sf):
+    base = os.path.join(data_root, sf)
+    got = {(r.date, r.zone_id): (r.avg_temperature_c, r.avg_humidity_percent)
+           for r in Q.stage_sensor_summary(spark, base).collect()}
+    assert got == _python_summary(base)
