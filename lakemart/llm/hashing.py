@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FILTER_BITS = 27  # 2**27 bits: 16 MB on every executor, whatever the corpus size
+FILTER_BITS = 26  # 2**26 bits: 8 MB on every executor, whatever the corpus size
 _BASE = 0x9E3779B97F4A7C15
 _IS_GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -85,9 +85,9 @@ def repeated_filter(rows: DataFrame, hash_col: str, owner_col: str, bits: int =
              .where("low < high")
              .groupBy(F.shiftright(slot, 6).cast("int").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits"))
-             .toPandas())
+             .toArrow())
     table = np.zeros(1 << (bits - 6), np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table.view(np.uint64)
 
 
