@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.components import connected_components
@@ -26,6 +26,7 @@ from lakemart.llm.hashing import in_filter, mix, repeated_filter, window_hashes,
 NGRAM = 5
 PERCENT = 80
 FIRST_PART = 0.35  # of the hash range that the first pass compares
+MOST_PAIRS_PER_CELL = 16  # with more, components are merged before all pairs are listed
 
 
 def ngram_set(text: str, ngram: int = NGRAM) -> np.ndarray:
@@ -94,27 +95,29 @@ def _links(texts: DataFrame, ngram: int, percent: int) -> DataFrame:
     sets = (texts.mapInPandas(candidates, "set_key long, size int, grams array<long>")
             .dropDuplicates(["set_key"]).checkpoint())
     columns = _rare_columns(sets, percent).checkpoint()
-    links = None
+    enough = MOST_PAIRS_PER_CELL * columns.count()
+    links, before = None, float("inf")
     groups = sets.select("set_key", F.col("set_key").alias("component"))
     while True:
-        open_ = columns.join(groups, "set_key")
-        per_gram = open_.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram").agg(
-            F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("within"))
-        left = per_gram.agg(F.sum(F.col("all") * F.col("all") - F.col("within")) / 2).first()[0] or 0
-        last = left <= 4 * columns.count()
-        pairs = _all_pairs(open_, percent) if last else _closest_pairs(open_, percent)
-        found = _verified(pairs, sets, percent).checkpoint()
-        grown = found if links is None else links.union(found)
-        if last:
-            return grown
-        if found.isEmpty():
-            return grown.union(_verified(_all_pairs(open_, percent), sets, percent))
-        links = grown
-        merged = connected_components(links)
-        groups = (sets.select("set_key").join(merged, F.col("set_key") == F.col("node"), "left")
+        cells = columns.join(groups, "set_key")
+        left = _pairs_left(cells)
+        if left <= enough or left > 0.9 * before:
+            found = _verified(_overlapping_pairs(cells, percent), sets, percent)
+            return found if links is None else links.union(found)
+        found = _verified(_closest_pairs(cells, percent), sets, percent).checkpoint()
+        links = found if links is None else links.union(found)
+        before = left
+        groups = (sets.select("set_key").join(connected_components(links), F.col("set_key") == F.col("node"), "left")
                   .select("set_key", F.coalesce("component", "set_key").alias("component")).checkpoint())
 
 
+def _pairs_left(cells: DataFrame) -> float:
+    """Pairs of cells in one column that belong to different components."""
+    per_gram = (cells.groupBy("gram", "component").agg(F.count("*").cast("double").alias("n"))
+                .groupBy("gram").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("within")))
+    return per_gram.agg(F.sum(F.col("all") * F.col("all") - F.col("within")) / 2).first()[0] or 0.0
+
+
 def _rare_columns(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest n-grams of each set that also stand in another: ``(gram, set_key, size)``.
 
@@ -125,31 +128,43 @@ def _rare_columns(sets: DataFrame, percent: int) -> DataFrame:
     counts = cells.groupBy("gram").agg(F.count("*").alias("uses"))
     ranked = (cells.join(counts, "gram").groupBy("set_key", "size")
               .agg(F.array_sort(F.collect_list(F.struct("uses", "gram"))).alias("grams")))
-    needed = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
-    return (ranked.select("set_key", "size", F.explode(F.slice("grams", F.lit(1), needed)).alias("g"))
+    return (ranked.select("set_key", "size", F.explode(F.slice("grams", F.lit(1), _width("size", percent))).alias("g"))
             .where("g.uses > 1").select("g.gram", "set_key", "size"))
 
 
-def _close_sizes(a: str, b: str, percent: int):
+def _width(size: str, percent: int) -> Column:
+    """How many of its rarest n-grams a set of that size is compared by."""
+    return F.floor(F.col(size) * (100 - percent) / 100).cast("int") + 1
+
+
+def _close_sizes(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _closest_pairs(open_: DataFrame, percent: int) -> DataFrame:
+def _closest_pairs(cells: DataFrame, percent: int) -> DataFrame:
     """For each set, the one head of a column in another component that it shares most columns with."""
-    heads = open_.groupBy("gram").agg(F.min(F.struct(F.xxhash64("component"), "set_key", "size", "component")).alias("head"))
-    shared = (open_.join(heads, "gram").where(F.col("component") != F.col("head.component"))
+    heads = cells.groupBy("gram").agg(F.min(F.struct(F.xxhash64("component"), "set_key", "size", "component")).alias("head"))
+    shared = (cells.join(heads, "gram").where(F.col("component") != F.col("head.component"))
               .where(_close_sizes("size", "head.size", percent))
               .groupBy("set_key", F.col("head.set_key").alias("other")).agg(F.count("*").alias("overlap")))
     return (shared.groupBy("set_key").agg(F.max(F.struct("overlap", "other")).alias("best"))
             .select(F.col("set_key").alias("a"), F.col("best.other").alias("b")))
 
 
-def _all_pairs(open_: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a column."""
-    a, b = open_.alias("a"), open_.alias("b")
-    return (a.join(b, "gram").where("a.component <> b.component and a.set_key < b.set_key")
-            .where(_close_sizes("a.size", "b.size", percent))
-            .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct())
+def _overlapping_pairs(cells: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components whose shared columns leave room for the threshold.
+
+    Of the set whose columns end first in the common order, all n-grams up to
+    there are compared; the pair can share no more than those found and the rest.
+    """
+    a, b = cells.alias("a"), cells.alias("b")
+    shared = (a.join(b, "gram").where("a.component <> b.component and a.set_key < b.set_key")
+              .where(_close_sizes("a.size", "b.size", percent))
+              .groupBy(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b"))
+              .agg(F.count("*").alias("overlap"), F.first("a.size").alias("size_a"), F.first("b.size").alias("size_b")))
+    wanted = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
+    rest = F.greatest(F.col("size_a") - _width("size_a", percent), F.col("size_b") - _width("size_b", percent))
+    return shared.where(F.col("overlap") + rest >= wanted).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
