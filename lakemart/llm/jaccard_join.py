@@ -9,12 +9,14 @@ itself, kept small in three steps that lose no link:
 2. Of the others, only the rarest n-grams are columns, as many as a size-derived
    bound asks for: two sets that reach the threshold share one of them.
 3. Documents of one component needn't be compared again.  So each round joins
-   every document with the one it shares most columns with, and merges what
+   every document with a few others that it shares columns with, and merges what
    they link; only pairs between different components are left for the last.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,7 +28,9 @@ from lakemart.llm.hashing import in_filter, mix, repeated_filter, window_hashes,
 NGRAM = 5
 PERCENT = 80
 FIRST_PART = 0.35  # of the hash range that the first pass compares
-MOST_PAIRS_PER_CELL = 16  # with more, components are merged before all pairs are listed
+HEADS_A_ROUND = 8
+LEAST_YIELD = 0.05  # of compared pairs that must link for another such round to be worth it
+MOST_PAIRS_PER_CELL = 1  # with more, components are merged before all pairs are listed
 
 
 def ngram_set(text: str, ngram: int = NGRAM) -> np.ndarray:
@@ -96,75 +100,76 @@ def _links(texts: DataFrame, ngram: int, percent: int) -> DataFrame:
             .dropDuplicates(["set_key"]).checkpoint())
     columns = _rare_columns(sets, percent).checkpoint()
     enough = MOST_PAIRS_PER_CELL * columns.count()
-    links, before = None, float("inf")
+    links, linked = None, 1.0
     groups = sets.select("set_key", F.col("set_key").alias("component"))
-    while True:
+    for turn in count():
         cells = columns.join(groups, "set_key")
-        left = _pairs_left(cells)
-        if left <= enough or left > 0.9 * before:
-            found = _verified(_overlapping_pairs(cells, percent), sets, percent)
+        if linked < LEAST_YIELD or _pairs_left(cells) <= enough:
+            found = _verified(_remaining_pairs(cells, percent), sets, percent)
             return found if links is None else links.union(found)
-        found = _verified(_closest_pairs(cells, percent), sets, percent).checkpoint()
+        pairs = _closest_pairs(cells, percent, turn).checkpoint()
+        found = _verified(pairs, sets, percent).checkpoint()
+        linked = found.count() / max(1, pairs.count())
         links = found if links is None else links.union(found)
-        before = left
         groups = (sets.select("set_key").join(connected_components(links), F.col("set_key") == F.col("node"), "left")
                   .select("set_key", F.coalesce("component", "set_key").alias("component")).checkpoint())
 
 
 def _pairs_left(cells: DataFrame) -> float:
     """Pairs of cells in one column that belong to different components."""
-    per_gram = (cells.groupBy("gram", "component").agg(F.count("*").cast("double").alias("n"))
-                .groupBy("gram").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("within")))
-    return per_gram.agg(F.sum(F.col("all") * F.col("all") - F.col("within")) / 2).first()[0] or 0.0
+    per_gram = (cells.groupBy("gram", "component")
+                .agg(F.count("*").cast("double").alias("n"), F.sum(F.col("leads").cast("double")).alias("m"))
+                .groupBy("gram").agg((F.sum("n") * F.sum("m") - F.sum(F.col("n") * F.col("m"))).alias("pairs")))
+    return per_gram.agg(F.sum("pairs")).first()[0] or 0.0
 
 
 def _rare_columns(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest n-grams of each set that also stand in another: ``(gram, set_key, size)``.
+    """The rarest n-grams of each set that also stand in another: ``(gram, set_key, size, leads)``.
 
     A set may miss ``(100 - percent)`` of a hundred of its n-grams in a similar
     one; of one more than that, in an order common to all sets, one is shared.
+    In a pair of similar sets the smaller may miss only about half as many;
+    ``leads`` marks the columns by which a set meets larger ones.
     """
     cells = sets.select("set_key", "size", F.explode("grams").alias("gram"))
     counts = cells.groupBy("gram").agg(F.count("*").alias("uses"))
     ranked = (cells.join(counts, "gram").groupBy("set_key", "size")
               .agg(F.array_sort(F.collect_list(F.struct("uses", "gram"))).alias("grams")))
-    return (ranked.select("set_key", "size", F.explode(F.slice("grams", F.lit(1), _width("size", percent))).alias("g"))
-            .where("g.uses > 1").select("g.gram", "set_key", "size"))
-
-
-def _width(size: str, percent: int) -> Column:
-    """How many of its rarest n-grams a set of that size is compared by."""
-    return F.floor(F.col(size) * (100 - percent) / 100).cast("int") + 1
+    misses = F.floor(F.col("size") * (100 - percent) / 100).cast("int")
+    misses_larger = F.floor(F.col("size") * (100 - percent) / (100 + percent)).cast("int")
+    return (ranked.select("set_key", "size", F.posexplode(F.slice("grams", F.lit(1), misses + 1)).alias("place", "g"))
+            .where("g.uses > 1").select("g.gram", "set_key", "size", (F.col("place") <= misses_larger).alias("leads")))
 
 
 def _close_sizes(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _closest_pairs(cells: DataFrame, percent: int) -> DataFrame:
-    """For each set, the one head of a column in another component that it shares most columns with."""
-    heads = cells.groupBy("gram").agg(F.min(F.struct(F.xxhash64("component"), "set_key", "size", "component")).alias("head"))
-    shared = (cells.join(heads, "gram").where(F.col("component") != F.col("head.component"))
-              .where(_close_sizes("size", "head.size", percent))
-              .groupBy("set_key", F.col("head.set_key").alias("other")).agg(F.count("*").alias("overlap")))
-    return (shared.groupBy("set_key").agg(F.max(F.struct("overlap", "other")).alias("best"))
-            .select(F.col("set_key").alias("a"), F.col("best.other").alias("b")))
+def _closest_pairs(cells: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs of each set with a few random heads of its columns that lie in other components.
 
-
-def _overlapping_pairs(cells: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components whose shared columns leave room for the threshold.
-
-    Of the set whose columns end first in the common order, all n-grams up to
-    there are compared; the pair can share no more than those found and the rest.
+    For each of ``HEADS_A_ROUND`` orders, which differ from round to round, a
+    column's head is its first set; a set meets the head that it shares most
+    columns with.
     """
-    a, b = cells.alias("a"), cells.alias("b")
-    shared = (a.join(b, "gram").where("a.component <> b.component and a.set_key < b.set_key")
-              .where(_close_sizes("a.size", "b.size", percent))
-              .groupBy(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b"))
-              .agg(F.count("*").alias("overlap"), F.first("a.size").alias("size_a"), F.first("b.size").alias("size_b")))
-    wanted = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
-    rest = F.greatest(F.col("size_a") - _width("size_a", percent), F.col("size_b") - _width("size_b", percent))
-    return shared.where(F.col("overlap") + rest >= wanted).select("a", "b")
+    orders = range(turn * HEADS_A_ROUND, (turn + 1) * HEADS_A_ROUND)
+    heads = (cells.groupBy("gram")
+             .agg(*[F.min(F.struct(F.xxhash64("set_key", F.lit(i)), "set_key", "size", "component")).alias(f"head{i}") for i in orders])
+             .select("gram", F.posexplode(F.array(*[f"head{i}" for i in orders])).alias("order", "head")))
+    shared = (cells.join(heads, "gram").where(F.col("component") != F.col("head.component"))
+              .where(_close_sizes("size", "head.size", percent))
+              .groupBy("set_key", "order", F.col("head.set_key").alias("other")).agg(F.count("*").alias("overlap")))
+    return (shared.groupBy("set_key", "order").agg(F.max(F.struct("overlap", "other")).alias("best"))
+            .select(F.least("set_key", "best.other").alias("a"), F.greatest("set_key", "best.other").alias("b")).distinct())
+
+
+def _remaining_pairs(cells: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share a column by which the smaller set leads."""
+    a, b = cells.where("leads").alias("a"), cells.alias("b")
+    return (a.join(b, "gram").where("a.component <> b.component")
+            .where("a.size < b.size or (a.size = b.size and a.set_key < b.set_key)")
+            .where(_close_sizes("a.size", "b.size", percent))
+            .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct())
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
