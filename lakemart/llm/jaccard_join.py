@@ -30,7 +30,7 @@ PERCENT = 80
 FIRST_PART = 0.35  # of the hash range that the first pass compares
 HEADS_A_ROUND = 8
 LEAST_YIELD = 0.05  # of compared pairs that must link for another such round to be worth it
-MOST_PAIRS_PER_CELL = 1  # with more, components are merged before all pairs are listed
+MOST_PAIRS_PER_CELL = 4  # with more, components are merged before all pairs are listed
 
 
 def ngram_set(text: str, ngram: int = NGRAM) -> np.ndarray:
