@@ -16,12 +16,6 @@ def date_key(col: Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def date_from_key(col: Column) -> Column:
-    """Integer ``yyyyMMdd`` -> date."""
-    k = col.cast("int")
-    return F.make_date(F.floor(k / 10000).cast("int"), (F.floor(k / 100) % 100).cast("int"),
-                       (k % 100).cast("int"))
-
 
 def year_start_key(year_col: Column) -> Column:
     """Report year -> date key of 1 January of that year."""
@@ -36,8 +30,3 @@ def reading_timestamp(col: Column) -> Column:
     """
     shaped = col.rlike(READING_TS_PATTERN)
     return F.when(shaped, col.try_cast("timestamp_ntz"))
-
-
-def date_parts(col: Column) -> dict[str, Column]:
-    """Day, month and year of a date, as the calendar dimension stores them."""
-    return {"day": F.dayofmonth(col), "month": F.month(col), "year": F.year(col)}

@@ -58,10 +58,6 @@ def line_total_rate(qty: Column, price: Column, discount_rate: Column) -> Column
     return (gross * keep).cast("decimal(38,8)")
 
 
-# Scale words of Indonesian amounts, first present wins: triliun 10^12,
-# miliar 10^9, juta 10^6.
-IDR_SCALE_WORDS = (("triliun", 10 ** 12), ("miliar", 10 ** 9), ("juta", 10 ** 6))
-
 
 def parse_idr_amount(col: Column) -> Column:
     """``IDR 1,2 Triliun`` -> 1200000000000 (bigint).

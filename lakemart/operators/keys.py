@@ -33,14 +33,6 @@ def extend_dimension(dim: DataFrame, names: DataFrame, name_col: str, id_col: st
         .select(id_col, name_col)
 
 
-def lookup_keys(df: DataFrame, dim: DataFrame, name_col: str, id_col: str,
-                df_name_col: str | None = None) -> DataFrame:
-    """Replace a natural key by its surrogate id (left join; unknown names give null)."""
-    left = df_name_col or name_col
-    d = dim.select(F.col(name_col).alias("_lk_name"), F.col(id_col).alias("_lk_id"))
-    return df.join(d, df[left] == d["_lk_name"], "left").drop("_lk_name") \
-        .withColumnRenamed("_lk_id", id_col)
-
 
 def first_per_key(df: DataFrame, key_cols: list[str], order_cols: list[Column] | None = None) -> DataFrame:
     """One row per key: the smallest by ``order_cols``, then by the row's values.

@@ -26,10 +26,11 @@ def _ordered_columns(cols) -> list[Column]:
 def global_positions(df: DataFrame, order_cols, name: str = "position") -> DataFrame:
     """Add ``name``: the 0-based position of each row in the total order ``order_cols``.
 
-    ``order_cols`` must order rows totally (no ties), or positions of tied rows
-    may differ between evaluations; materialize the result before reusing it.
-    Cost: one range shuffle, plus a per-partition count (one row per
-    partition) joined back by broadcast.
+    Range partitioning samples its bounds, so two evaluations may cut the rows
+    differently: the partitioned rows are checkpointed, and both the positions
+    inside partitions and the partition sizes come from that one copy.  Carry
+    only the columns that the ranking needs.  Cost: one range shuffle, one
+    checkpoint, and a count per partition joined back by broadcast.
     """
     order = _ordered_columns(order_cols)
     # The sort key columns go to the exchange; sortWithinPartitions keeps them
@@ -39,7 +40,7 @@ def global_positions(df: DataFrame, order_cols, name: str = "position") -> DataF
     # and the row's position inside the partition in the lower 33 bits.
     local = ranged.select("*", F.spark_partition_id().alias(_PID),
                           (F.monotonically_increasing_id()
-                           - F.spark_partition_id().cast("long") * F.lit(1 << 33)).alias(_LOCAL))
+                           - F.spark_partition_id().cast("long") * F.lit(1 << 33)).alias(_LOCAL)).checkpoint()
     per_partition = local.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rk_n"))
     # One row per partition: a single-task window over it is bounded by the
     # partition count, not by the data.

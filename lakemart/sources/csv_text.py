@@ -4,6 +4,7 @@ File contents arrive as one text value per file, so CSV is parsed with
 built-in regular expressions and higher-order array functions instead of
 Python: comma separator, double-quote quoting (a quoted field may hold commas
 and line breaks; ``""`` inside it is one quote), LF, CRLF or CR line ends.
+A quote that doesn't stand first in its field is an ordinary character.
 Patterns use possessive runs so long fields never make the regex engine
 backtrack or recurse per character.
 """
@@ -13,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One record: quoted runs or unquoted non-break runs, up to a line end.
-RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r\n|\n|\r|$)'
+# One field: a quoted part with what follows it, or text that doesn't begin with a quote.
+FIELD = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^",\r\n][^,\r\n]*+)?+'
+# One record, up to a line end.
+RECORD_PATTERN = rf'({FIELD}(?:,{FIELD})*+)(?:\r\n|\n|\r|$)'
 # One field, matched after a leading comma added to the record.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+FIELD_PATTERN = rf',({FIELD})'
+QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 
 def csv_records(text: Column) -> Column:
@@ -26,10 +30,9 @@ def csv_records(text: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove enclosing double quotes and undouble inner quotes; empty -> null."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    value = F.when(quoted, inner).otherwise(field)
+    """Remove the double quotes around a field and undouble those inside; empty -> null."""
+    inner = F.regexp_replace(F.regexp_extract(field, QUOTED_PATTERN, 1), '""', '"')
+    value = F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, QUOTED_PATTERN, 2))).otherwise(field)
     return F.when(field != "", value)
 
 

@@ -214,7 +214,7 @@ def extract_texts(files: DataFrame, kind_col: str = "ext", carry: tuple[str, ...
                     errors.append(None)
                 except Exception as exc:  # unreadable file: reported per row
                     texts.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500] or "unreadable")
+                    errors.append(f"{type(exc).__name__}: {exc}")
             out = pd.DataFrame({"path": pdf["path"], "text": texts, "error": errors})
             for c in carry:
                 out[c] = pdf[c].values

@@ -14,12 +14,12 @@ LANDING_SCHEMA = "path string, modified_at timestamp_ntz, size_bytes bigint, con
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """A directory tree of raw files as a landing table, via Spark's ``binaryFile`` source.
 
-    ``path`` is the file's decoded URI.  Spark's file listing skips empty
+    ``path`` is the file's path as Spark lists it.  Spark's file listing skips empty
     files and names starting with ``_`` or ``.``; a landing table built by
     other means keeps them.
     """
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return raw.select(F.url_decode(F.col("path")).alias("path"),
+    return raw.select("path",
                       F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
                       F.col("length").alias("size_bytes"), "content")
 

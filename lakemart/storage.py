@@ -103,12 +103,3 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) ->
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "FAILFAST")
             .csv(path))
-
-
-def empty_like(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_row_ids(df: DataFrame, name: str, base: int = 1) -> DataFrame:
-    """Distinct (not dense) row ids; materialize before reusing them."""
-    return df.select((F.lit(base) + F.monotonically_increasing_id()).alias(name), "*")

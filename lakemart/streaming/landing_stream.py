@@ -97,7 +97,7 @@ def stream_lake_ingest(spark: SparkSession, source_dir: str, lake_root: str, out
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         meta = batch.select("path", F.col("modified_at").cast("timestamp_ntz").alias("modified_at"),
-                            "size_bytes", "content", file_name(F.col("path")).alias("file_name")) \
+                            "size_bytes", file_name(F.col("path")).alias("file_name")) \
             .withColumn("file_type", file_type(F.col("file_name")))
         earlier = _read_parts(spark, manifest_root, MANIFEST_SCHEMA) \
             .where(F.col("batch_id") < batch_id) \
@@ -110,7 +110,8 @@ def stream_lake_ingest(spark: SparkSession, source_dir: str, lake_root: str, out
                            F.lit("_"), F.col("rank").cast("string"), ext)
         planned = ranked.withColumn("lake_name", F.when(F.col("rank") == 1, F.col("file_name"))
                                     .otherwise(renamed)) \
-            .withColumn("lake_path", F.concat_ws("/", "file_type", "lake_name"))
+            .withColumn("lake_path", F.concat_ws("/", "file_type", "lake_name")) \
+            .join(batch.select("path", "content"), "path")
         replace_table(copy_files_to_lake(planned, lake_root), _batch_path(manifest_root, batch_id))
 
     run_until_caught_up(landing_stream(spark, source_dir), handle, f"{out_root}/checkpoint")
