@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.hashing import in_filter, repeated_filter, window_hashes, word_hashes, word_starts
@@ -35,9 +35,14 @@ def _window_seeds(words: np.ndarray, window: int, seed: int) -> np.ndarray:
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Ids and texts; the text's hash tells apart rows that share an id."""
+    """Ids and texts; ``text_key`` tells apart rows that share an id."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    return docs.select(F.col(id_col).cast("bigint").alias("id"), _text_key(text_col).alias("text_key"), text.alias("text"))
+
+
+def _text_key(text_col: str) -> Column:
+    """24 bits of the text's hash: short, as every repeated window carries them through a shuffle."""
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).bitwiseAND(F.lit(0xFFFFFF)).cast("int")
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -70,12 +75,13 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 at = np.flatnonzero(in_filter(shared.value, _window_seeds(words, window, seed)))
                 if len(at):
                     edge = window_hashes(words, window).view(np.int64)
-                    parts.append(pd.DataFrame({"edge": edge[at], "before": np.where(at > 0, edge[at - 1], 0),
+                    # A byte of the edge before is enough to notice most branches; paths also end where the first document changes.
+                    parts.append(pd.DataFrame({"edge": edge[at], "before": np.where(at > 0, edge[at - 1], 0).astype(np.int8),
                                                "id": id_, "text_key": key, "at": at.astype(np.int32)}))
             if parts:
                 yield pd.concat(parts)
 
-    uses = rows.mapInPandas(edges, "edge long, before long, id long, text_key long, at int")
+    uses = rows.mapInPandas(edges, "edge long, before tinyint, id long, text_key int, at int")
     paths = (uses.groupBy("edge").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
                                       F.min("before").alias("before"), F.max("before").alias("other"))
              .where("first_id < last_id")
@@ -99,7 +105,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                               for s, e in zip(starts, ends)])
             yield pd.DataFrame({"id": batch["id"], "text_key": batch["text_key"], "spans": spans})
 
-    return per_text.mapInPandas(compact, "id long, text_key long, spans array<struct<start:int,length:int,first_id:long>>")
+    return per_text.mapInPandas(compact, "id long, text_key int, spans array<struct<start:int,length:int,first_id:long>>")
 
 
 def cut_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -112,11 +118,22 @@ def cut_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spans = repeated_spans(docs, id_col, text_col, window, seed) \
         .select(F.col("id").alias("_span_id"), F.col("text_key").alias("_span_key"),
-                F.col("spans.start").alias("_starts"), F.col("spans.length").alias("_lengths"))
+                F.col("spans.start").alias("_starts"), F.col("spans.length").alias("_lengths")).checkpoint()
     kept = docs.drop("n_words", "n_removed")
-    key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    joined = kept.join(spans, (F.col(id_col).cast("bigint") == F.col("_span_id")) & (key == F.col("_span_key")), "left") \
+    # Only texts that have spans go through the join; the others stay where they are.
+    table = repeated_filter(spans.select("_span_id", F.explode(F.array(F.lit(0), F.lit(1))).alias("side")), "_span_id", "side")
+    marked = docs.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def has_spans(ids: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(marked.value, ids.fillna(-1).to_numpy(np.int64).view(np.uint64)))
+
+    split = kept.withColumn("_joins", has_spans(F.col(id_col).cast("bigint")))
+    found = split.where("_joins").drop("_joins").join(
+        spans, (F.col(id_col).cast("bigint") == F.col("_span_id")) & (_text_key(text_col) == F.col("_span_key")), "left") \
         .drop("_span_id", "_span_key")
+    others = split.where("not _joins").drop("_joins").select("*", *[F.lit(None).cast("array<int>").alias(c) for c in ("_starts", "_lengths")])
+    joined = found.union(others)
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(text: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
