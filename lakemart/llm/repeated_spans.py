@@ -20,6 +20,7 @@ from lakemart.llm.hashing import in_filter, repeated_filter, window_hashes, word
 
 WINDOW = 13
 SEED = 7
+FILTER_BITS = 28  # of the table of repeated seeds: 32 MB, so that few windows pass by chance
 
 
 def _window_seeds(words: np.ndarray, window: int, seed: int) -> np.ndarray:
@@ -64,7 +65,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pd.DataFrame({"seed": np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64),
                                 "id": np.repeat(batch["id"].to_numpy(np.int64), [len(f) for f in found])})
 
-    table = repeated_filter(rows.select("id", "text").mapInPandas(seeds, "seed long, id long"), "seed", "id")
+    table = repeated_filter(rows.select("id", "text").mapInPandas(seeds, "seed long, id long"), "seed", "id", FILTER_BITS)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def edges(batches):
@@ -77,16 +78,18 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     edge = window_hashes(words, window).view(np.int64)
                     # A byte of the edge before is enough to notice most branches; paths also end where the first document changes.
                     parts.append(pd.DataFrame({"edge": edge[at], "before": np.where(at > 0, edge[at - 1], 0).astype(np.int8),
-                                               "id": id_, "text_key": key, "at": at.astype(np.int32)}))
+                                               "id": id_, "place": at << 24 | key}))
             if parts:
                 yield pd.concat(parts)
 
-    uses = rows.mapInPandas(edges, "edge long, before tinyint, id long, text_key int, at int")
+    uses = rows.mapInPandas(edges, "edge long, before tinyint, id long, place long")
     paths = (uses.groupBy("edge").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
                                       F.min("before").alias("before"), F.max("before").alias("other"))
              .where("first_id < last_id")
              .select("edge", "first_id", (F.col("before") != F.col("other")).alias("branches")))
-    later = uses.drop("before").join(paths, "edge").where("first_id < id")
+    later = (uses.drop("before").join(paths, "edge").where("first_id < id")
+             .select("id", F.col("place").bitwiseAND(F.lit(0xFFFFFF)).cast("int").alias("text_key"),
+                     F.shiftright("place", 24).cast("int").alias("at"), "first_id", "branches"))
     # Within a text, a run of unbranched edges with the same first document is one path.
     per_text = (later.groupBy("id", "text_key")
                 .agg(F.array_sort(F.collect_set(F.struct("at", "first_id", "branches"))).alias("uses"))
