@@ -20,7 +20,7 @@ from lakemart.llm.hashing import in_filter, repeated_filter, window_hashes, word
 
 WINDOW = 13
 SEED = 7
-FILTER_BITS = 28  # of the table of repeated seeds: 32 MB, so that few windows pass by chance
+FILTER_BITS = 27  # of the table of repeated seeds: 16 MB, so that few windows pass by chance
 
 
 def _window_seeds(words: np.ndarray, window: int, seed: int) -> np.ndarray:
@@ -70,7 +70,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def edges(batches):
         for batch in batches:
-            parts = []
+            parts, size = [], 0
             for id_, key, text in zip(batch["id"], batch["text_key"], batch["text"]):
                 words = word_hashes(text.encode())
                 at = np.flatnonzero(in_filter(shared.value, _window_seeds(words, window, seed)))
@@ -79,6 +79,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     # A byte of the edge before is enough to notice most branches; paths also end where the first document changes.
                     parts.append(pd.DataFrame({"edge": edge[at], "before": np.where(at > 0, edge[at - 1], 0).astype(np.int8),
                                                "id": id_, "place": at << 24 | key}))
+                    size += len(at)
+                if size > 100_000:  # a batch may hold thousands of long texts
+                    yield pd.concat(parts)
+                    parts, size = [], 0
             if parts:
                 yield pd.concat(parts)
 
