@@ -1,109 +1,65 @@
-"""Lexicon polarity of short posts, evaluated per row inside the JVM.
-
-The score follows the rules of a pattern-style lexicon scorer (De Smedt and
-Daelemans, "Pattern for Python", JMLR 13, 2012):
-
-* the score is the mean over lexicon hits, 0 when a post has none; hits with
-  polarity 0 still count in the mean;
-* an intensifier just before a hit multiplies it and merges with it;
-* a negation just before a hit (or before its intensifier) multiplies it by -0.5;
-  a negation followed by an ordinary word has no effect;
-* each ``!`` after a hit (before the next hit) multiplies it by 1.25;
-* each hit is clamped to [-1, 1].
-
-The lexicon below is this library's own small English lexicon, sized for
-product chatter; pass another mapping for other domains.  Scores therefore do
-not equal any other library's scores on arbitrary text.
+"""Polarity of short posts from a word lexicon.
+
+A word with a polarity is a hit.  Words that have only an intensity, such as
+``very`` or ``not``, multiply the hit that they stand directly before.  An
+exclamation mark after a hit raises it by a quarter.  Each hit stays within
+[-1, 1]; a post's score is the mean of its hits, 0 without any.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Polarity of opinion words, in [-1, 1].
-LEXICON = {
-    "amazing": 0.6, "annoyed": -0.4, "annoying": -0.6, "awesome": 1.0, "awful": -1.0,
-    "bad": -0.7, "best": 1.0, "better": 0.5, "brilliant": 0.9, "broke": -0.4, "broken": -0.4,
-    "cheap": 0.4, "chipped": -0.3, "clean": 0.37, "comfier": 0.5, "comfortable": 0.4,
-    "comfy": 0.5, "cool": 0.35, "dirty": -0.6, "disappointed": -0.75, "disappointing": -0.6,
-    "easy": 0.43, "excellent": 1.0, "expensive": -0.5, "extra": 0.0, "fail": -0.5,
-    "failing": -0.5, "fantastic": 0.4, "fast": 0.2, "fine": 0.42, "first": 0.25,
-    "friendly": 0.38, "fun": 0.3, "good": 0.7, "great": 0.8, "happy": 0.8, "hate": -0.8,
-    "helpful": 0.5, "horrible": -1.0, "ignored": -0.2, "last": 0.0, "long": -0.05,
-    "love": 0.5, "loved": 0.7, "lovely": 0.5, "loving": 0.6, "muddy": -0.2, "new": 0.13636,
-    "nice": 0.6, "perfect": 1.0, "poor": -0.4, "quick": 0.33, "quiet": 0.1,
-    "recommend": 0.3, "regular": 0.0, "reliable": 0.5, "rough": -0.1, "roomy": 0.3,
-    "sad": -0.5, "satisfied": 0.5, "slow": -0.3, "smooth": 0.4, "solid": 0.2,
-    "sorted": 0.1, "still": 0.0, "superb": 1.0, "terrible": -1.0, "ugly": -0.7,
-    "unhappy": -0.6, "useless": -0.5, "worst": -1.0, "worth": 0.3, "wrong": -0.5,
-}
-
-# Intensifiers and their multipliers.
-INTENSIFIERS = {"very": 1.3, "really": 1.3, "extremely": 1.5, "so": 1.3, "too": 1.3,
-                "super": 1.3, "incredibly": 1.5, "quite": 1.1}
-
-# Words that negate the next hit.
-NEGATIONS = ("not", "never", "no")
-
-NEGATION_FACTOR = -0.5
-EXCLAMATION_FACTOR = 1.25
+WORD_OR_MARK = regex.compile(r"\p{L}+(?:['’]\p{L}+)*|!")
+EXCLAMATION_FACTOR = Decimal("1.25")
+MOST_WORDS = 1_000_000  # a lexicon is sent to every task, so its size is checked
 
 # Sentiment labels by score: above 0.1 Positive, below -0.1 Negative.
 POSITIVE_ABOVE = 0.1
 NEGATIVE_BELOW = -0.1
 
 
-def _literal_map(mapping: dict[str, float]) -> Column:
-    keys = sorted(mapping)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(float(mapping[k])) for k in keys]))
-
-
-def sentiment_tokens(text: Column) -> Column:
-    """Lower-cased word tokens and ``!`` marks; ``n't`` becomes the word ``not``."""
-    spaced = F.regexp_replace(F.lower(text), r"n['’]t\b", " not")
-    return F.regexp_extract_all(spaced, F.lit(r"(?U)\p{L}+|!"), 0)
-
-
-def with_sentiment_score(df: DataFrame, text: Column, out: str,
-                         lexicon: dict[str, float] | None = None,
-                         intensifiers: dict[str, float] | None = None,
-                         negations=NEGATIONS) -> DataFrame:
-    """Add ``out``: polarity of ``text`` in [-1, 1] (0.0 for no hit or null text).
-
-    Tokens, polarities and hit positions are separate columns, so the
-    per-hit lambda reads them instead of re-evaluating them.
-    """
-    lex = _literal_map(lexicon or LEXICON)
-    boost = _literal_map(intensifiers or INTENSIFIERS)
-    neg = F.array(*[F.lit(w) for w in negations])
-    step = df.withColumn("_ss_tokens", F.coalesce(sentiment_tokens(text), F.array().cast("array<string>")))
-    tokens = F.col("_ss_tokens")
-    step = step.withColumn("_ss_n", F.size(tokens)) \
-        .withColumn("_ss_pol", F.transform(tokens, lambda t: F.try_element_at(lex, t)))
-    n, polarity = F.col("_ss_n"), F.col("_ss_pol")
-    step = step.withColumn("_ss_hits", F.filter(
-        F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-        lambda i: (i < n) & F.get(polarity, i).isNotNull()))
-    hits = F.col("_ss_hits")
-
-    def weight(h: Column, k: Column) -> Column:
-        base = F.get(polarity, h)
-        mult = F.try_element_at(boost, F.get(tokens, h - 1))
-        boosted = F.when(mult.isNotNull(), base * mult).otherwise(base)
-        neg_at = F.when(mult.isNotNull(), h - 2).otherwise(h - 1)
-        negated = F.when(F.coalesce(F.array_contains(neg, F.get(tokens, neg_at)), F.lit(False)),
-                         boosted * F.lit(NEGATION_FACTOR)).otherwise(boosted)
-        following = F.coalesce(F.get(hits, k + 1), n)
-        bangs = F.size(F.filter(F.slice(tokens, h + 2, following - h - 1), lambda t: t == "!"))
-        excited = negated * F.pow(F.lit(EXCLAMATION_FACTOR), bangs)
-        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), excited))
-
-    step = step.withColumn("_ss_w", F.transform(hits, weight))
-    total = F.aggregate(F.col("_ss_w"), F.lit(0.0), lambda acc, w: acc + w)
-    score = F.when(F.size(hits) > 0, total / F.size(hits)).otherwise(F.lit(0.0))
-    return step.withColumn(out, score).drop("_ss_tokens", "_ss_n", "_ss_pol", "_ss_hits", "_ss_w")
+def read_lexicon(table: DataFrame) -> tuple[dict[str, Decimal], dict[str, Decimal]]:
+    """Polarities and modifiers by word, from a table ``(word, polarity, intensity)``."""
+    rows = table.select("word", "polarity", "intensity").limit(MOST_WORDS + 1).collect()
+    if len(rows) > MOST_WORDS:
+        raise ValueError(f"A sentiment lexicon may have {MOST_WORDS} words at most")
+    return ({r.word: r.polarity for r in rows if r.polarity is not None},
+            {r.word: r.intensity for r in rows if r.polarity is None and r.intensity is not None})
+
+
+def post_score(text: str, polarity: dict[str, Decimal], modifiers: dict[str, Decimal]) -> float:
+    """The score of one post, computed in decimals so that limits between labels are exact."""
+    values, factor, raised = [], Decimal(1), False
+    for token in WORD_OR_MARK.findall(text):
+        if token == "!":
+            if values and not raised:
+                values[-1] *= EXCLAMATION_FACTOR
+                raised = True
+            continue
+        word = token.lower().replace("’", "'")
+        if word in polarity:
+            values.append(polarity[word] * factor)
+            raised = False
+        factor = factor * modifiers[word] if word in modifiers else Decimal(1)
+    limited = [max(Decimal(-1), min(Decimal(1), v)) for v in values]
+    return float(sum(limited) / len(limited)) if limited else 0.0
+
+
+def sentiment_score(text: Column, lexicon: DataFrame) -> Column:
+    """Score of a text column; null texts score 0."""
+    polarity, modifiers = read_lexicon(lexicon)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([post_score(t or "", polarity, modifiers) for t in texts], dtype=float)
+
+    return score(text)
 
 
 def sentiment_category(score: Column) -> Column:

@@ -46,25 +46,6 @@ def calendar_through_latest_year(dates: DataFrame, column: str,
     return dim_date(latest, F.lit(start), end)
 
 
-
-def calendar_for_dates(*frames: DataFrame, as_of: dt.date | None = None,
-                       start: dt.date = CALENDAR_START, min_end: dt.date = CALENDAR_END) -> DataFrame:
-    """Calendar covering every date of single-date-column frames.
-
-    It runs from ``start`` (or 1 January of the earliest year, if earlier)
-    through 31 December of the latest year, and at least to ``min_end``.
-    Each frame holds one column of dates; ``as_of`` (a run date) also counts.
-    """
-    spark = frames[0].sparkSession
-    dates = None
-    for f in frames:
-        one = f.select(F.col(f.columns[0]).cast("date").alias("d"))
-        dates = one if dates is None else dates.unionByName(one)
-    if as_of is not None:
-        dates = dates.unionByName(spark.createDataFrame([(as_of,)], "d date"))
-    return calendar_covering(dates, "d", start, min_end)
-
-
 def calendar_covering(dates: DataFrame, column: str, start: dt.date = CALENDAR_START,
                       min_end: dt.date = CALENDAR_END) -> DataFrame:
     """Calendar from the earlier of ``start`` and the first year of the data to its last year.

@@ -27,13 +27,12 @@ from lakemart.plans import lake as LAKE
 from lakemart.plans import sales as SALES
 from lakemart.plans import sensors as SENS
 from lakemart.plans import social as SOC
-from lakemart.plans.calendar import (CALENDAR_END, CALENDAR_START, calendar_covering,
-                                     calendar_through_latest_year)
+from lakemart.plans.calendar import CALENDAR_END, CALENDAR_START, calendar_covering
 from lakemart.schemas import (DIM_COMPANY, DIM_DATE, DIM_SENTIMENT_CATEGORY, DIM_WAREHOUSE_ZONE,
                               FACT_FINANCIAL, FACT_SALES, FACT_SOCIAL_MEDIA_SENTIMENT,
                               FACT_WAREHOUSE_TEMPERATURE, SENTIMENT_SEEDS, STAGING_TABLES,
                               WAREHOUSE_TABLES)
-from lakemart.sources.tables import SALES_SOURCE_TABLES, SourceTables
+from lakemart.sources.tables import LEXICON_TABLE, SALES_SOURCE_TABLES, SourceTables
 from lakemart.storage import (Layout, append_table, read_table_or_empty, replace_table,
                               write_csv)
 
@@ -104,33 +103,39 @@ def build_sales_mart(spark: SparkSession, tables: SourceTables, layout: Layout,
                      append_facts: bool = False) -> DataFrame:
     """Snapshot the sources, load six dimensions insert-if-absent, then the sales fact.
 
-    Returns one row per written table with its stored row count.
+    Returns one row per written table with its stored row count.  A source table
+    that can't be copied stops the job before anything is loaded.
     """
-    snapshot_source_tables(spark, tables, layout)
+    copied = snapshot_source_tables(spark, tables, layout).where("status <> 'ok'").collect()
+    if copied:
+        raise RuntimeError("Source tables not copied: " + ", ".join(r.table_name for r in copied))
     src = SALES.SalesSources(_SnapshotTables(spark, layout))
     extracts = src.dims()
     for name, key in SALES_DIMENSIONS.items():
         insert_missing(spark, extracts[name], layout.warehouse(name), [key], WAREHOUSE_TABLES[name])
-    calendar = calendar_through_latest_year(src.header(), "orderdate")
-    extend_calendar(spark, layout, calendar)
+    extend_calendar(spark, layout, calendar_covering(src.header(), "orderdate"))
 
     dims = {name: spark.read.parquet(layout.warehouse(name)) for name in SALES_DIMENSIONS}
     stored_calendar = spark.read.parquet(layout.warehouse("dim_date"))
-    candidates = SALES.sales_candidates(src, dims=dims, calendar=stored_calendar)
+    load_sales_facts(spark, SALES.sales_candidates(src, dims=dims, calendar=stored_calendar), layout, append_facts)
+
+    names = list(SALES_DIMENSIONS) + ["dim_date", "fact_sales"]
+    rows = [(n, _count(spark, layout.warehouse(n), WAREHOUSE_TABLES[n])) for n in names]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def load_sales_facts(spark: SparkSession, candidates: DataFrame, layout: Layout, append: bool) -> None:
+    """Write the candidates with all keys to the sales fact and the others to its reject table."""
     # The candidates are written once; the fact and its rejects read them back.
     cand_path = layout.staging("fact_sales_candidates")
     replace_table(candidates, cand_path)
     written = spark.read.parquet(cand_path)
     fact_path = layout.warehouse("fact_sales")
-    base = max_id(read_table_or_empty(spark, fact_path, FACT_SALES), "factid") + 1 if append_facts else 1
+    base = max_id(read_table_or_empty(spark, fact_path, FACT_SALES), "factid") + 1 if append else 1
     facts = SALES.fact_sales(SALES.kept_sales(written), id_base=base)
-    (append_table if append_facts else replace_table)(facts, fact_path)
+    (append_table if append else replace_table)(facts, fact_path)
     replace_table(SALES.rejected_sales(written), layout.rejects("fact_sales"))
 
-    names = list(SALES_DIMENSIONS) + ["dim_date", "fact_sales"]
-    rows = [(n, _count(spark, layout.warehouse(n), WAREHOUSE_TABLES[n])) for n in names]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
-
 
 class _SnapshotTables(SourceTables):
     """The staged source copies, read like source tables."""
@@ -159,9 +164,10 @@ class LakeMartJob:
     STEPS = ("ingest", "stage_sensors", "stage_social", "stage_financial", "calendar",
              "load_sensors", "load_social", "load_financial")
 
-    def __init__(self, spark: SparkSession, landing: DataFrame, layout: Layout, as_of: dt.date):
+    def __init__(self, spark: SparkSession, landing: DataFrame, lexicon: DataFrame, layout: Layout, as_of: dt.date):
         self.spark = spark
         self.landing = landing
+        self.lexicon = lexicon
         self.layout = layout
         self.as_of = as_of
         self.status: dict[str, str] = {}
@@ -169,30 +175,25 @@ class LakeMartJob:
     # Steps -----------------------------------------------------------------
 
     def ingest(self) -> None:
+        """Copy the landing files; those whose copy failed take no part in later steps."""
         replace_table(LAKE.ingest_landing_files(self.landing, self.layout.lake), self.layout.manifest)
-
-    def _copied_landing(self) -> DataFrame:
-        """Landing rows whose copy did not fail.
-
-        An anti-join against the failed paths only: that set is small, so
-        Spark broadcasts it and the file bytes are never shuffled.
-        """
-        failed = self.spark.read.parquet(self.layout.manifest).where(F.col("status") != "copied") \
-            .select(F.col("path").alias("_mp"))
-        return self.landing.join(failed, self.landing.path == failed._mp, "left_anti")
+        failed = self.spark.read.parquet(self.layout.manifest).where(F.col("status") != "copied").select("path")
+        if not failed.isEmpty():  # else the file bytes need no join
+            self.landing = self.landing.join(failed, "path", "left_anti")
 
     def stage_sensors(self) -> None:
         lay = self.layout
-        files = SENS.sensor_files(self._copied_landing())
+        files = SENS.sensor_files(self.landing)
         readings = SENS.read_sensor_csvs(files)
         partials_path = lay.staging("sensor_daily_partials")
         replace_table(SENS.daily_partials(readings), partials_path)
-        summary = SENS.summary_from_partials(self.spark.read.parquet(partials_path)).orderBy("date", "zone_id")
+        partials = self.spark.read.parquet(partials_path)
         rejects = SENS.sensor_reading_rejects(files)
-        if self.spark.read.parquet(partials_path).limit(1).count() == 0:
+        if partials.isEmpty():
             self.status["sensors"] = "empty"
             replace_table(rejects, lay.rejects("sensor_readings"))
             return
+        summary = SENS.summary_from_partials(partials).orderBy("date", "zone_id")
         replace_table(summary, lay.staging("warehouse_daily_sensor_summary"))
         write_csv(self.spark.read.parquet(lay.staging("warehouse_daily_sensor_summary")),
                   lay.export("warehouse_daily_sensor_summary"))
@@ -200,27 +201,24 @@ class LakeMartJob:
 
     def stage_social(self) -> None:
         lay = self.layout
-        posts = SOC.nonblank_posts(SOC.collect_posts(self._copied_landing()))
-        staged = SOC.stage_posts(posts, self.as_of)
-        path = lay.staging("social_media_analysis_summary")
-        replace_table(staged, path)
-        stored = self.spark.read.parquet(path)
-        if stored.limit(1).count() == 0:
+        posts = SOC.nonblank_posts(SOC.collect_posts(self.landing))
+        if posts.isEmpty():
             self.status["social"] = "empty"
             return
-        write_csv(stored.drop("top_words"), lay.export("social_media_analysis_summary"))
+        path = lay.staging("social_media_analysis_summary")
+        replace_table(SOC.stage_posts(posts, self.as_of, self.lexicon), path)
+        write_csv(self.spark.read.parquet(path).drop("top_words"), lay.export("social_media_analysis_summary"))
 
     def stage_financial(self) -> None:
         lay = self.layout
-        staged, errors = FIN.financial_records_from_landing(self._copied_landing())
-        path = lay.staging("financial_reports_summary")
-        replace_table(staged, path)
+        staged, errors = FIN.financial_records_from_landing(self.landing)
         replace_table(errors, lay.rejects("unreadable_files"))
-        stored = self.spark.read.parquet(path)
-        if stored.limit(1).count() == 0:
+        if staged.isEmpty():
             self.status["financial"] = "empty"
             return
-        write_csv(stored, lay.export("financial_reports_summary"))
+        path = lay.staging("financial_reports_summary")
+        replace_table(staged, path)
+        write_csv(self.spark.read.parquet(path), lay.export("financial_reports_summary"))
 
     def calendar(self) -> None:
         lay = self.layout
@@ -278,6 +276,11 @@ class LakeMartJob:
     _AREA_OF = {"stage_sensors": "sensors", "load_sensors": "sensors", "stage_social": "social",
                 "load_social": "social", "stage_financial": "financial", "load_financial": "financial"}
 
+    def run_area(self, area: str) -> None:
+        """Stage and load one area alone, straight from the landing files."""
+        for step in (f"stage_{area}", "calendar", f"load_{area}"):
+            getattr(self, step)()
+
     def run(self, stop_after: str | None = None) -> DataFrame:
         for step in self.STEPS:
             area = self._AREA_OF.get(step)
@@ -318,10 +321,10 @@ class LakeMartJob:
                                            "facts_loaded bigint")
 
 
-def build_lake_marts(spark: SparkSession, landing: DataFrame, layout: Layout, as_of: dt.date,
+def build_lake_marts(spark: SparkSession, landing: DataFrame, lexicon: DataFrame, layout: Layout, as_of: dt.date,
                      stop_after: str | None = None) -> DataFrame:
     """Run the lake job; one status row per area (sensors, social, financial)."""
-    return LakeMartJob(spark, landing, layout, as_of).run(stop_after)
+    return LakeMartJob(spark, landing, lexicon, layout, as_of).run(stop_after)
 
 
 # --------------------------------------------------------------------------
@@ -361,5 +364,5 @@ def refresh_warehouse(spark: SparkSession, tables: SourceTables, landing: DataFr
     """Empty the warehouse and staging, rebuild the sales mart, then the lake marts."""
     reset_tables(spark, layout)
     build_sales_mart(spark, tables, layout)
-    build_lake_marts(spark, landing, layout, as_of)
+    build_lake_marts(spark, landing, tables[LEXICON_TABLE], layout, as_of)
     return warehouse_counts(spark, layout)

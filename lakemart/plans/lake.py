@@ -84,3 +84,16 @@ def ingest_landing_files(landing: DataFrame, lake_root: str) -> DataFrame:
     to_copy = plan.join(content, plan.path == content._p, "inner").drop("_p")
     copied = copy_files_to_lake(to_copy, lake_root)
     return copied.select(*MANIFEST_COLUMNS)
+
+
+def redelivered_files(landing: DataFrame) -> DataFrame:
+    """Classified files whose bytes equal those of an earlier file of their category, with that file's path.
+
+    Only digests are compared, so no file content is shuffled.
+    """
+    files = (landing.select("path", category(file_name(F.col("path"))).alias("category"), "size_bytes", "modified_at",
+                            F.sha2("content", 256).alias("digest")).where("category is not null").checkpoint())
+    originals = (files.groupBy("category", "digest").agg(F.min(F.struct("modified_at", "path")).alias("first"), F.count("*").alias("n"))
+                 .where("n > 1").select("category", "digest", F.col("first.path").alias("original_path")))
+    return (files.join(originals, ["category", "digest"]).where("path <> original_path")
+            .select("path", "category", "size_bytes", "original_path"))

@@ -192,9 +192,8 @@ def sales_candidates(src: SalesSources, one_vendor: bool = False,
     """Fact candidates at line x vendor grain, with one presence flag per dimension key.
 
     Columns: the fact columns (without ``factid``) plus ``in_<key>`` flags
-    (true when the key is null or found).  Without an explicit calendar the
-    default one applies: it starts on 1 January 2010 and runs through the
-    latest order year, so the date check is a plain predicate, not a join.
+    (true when the key is null or found).  Without an explicit calendar
+    every order date counts as known, as in a calendar that covers the orders.
     ``dims`` from :meth:`SalesSources.dims` hold one row per source key,
     except the employee dimension, whose keys are de-duplicated.
     """
@@ -239,8 +238,7 @@ def sales_candidates(src: SalesSources, one_vendor: bool = False,
         .withColumn("totalpenjualan", line_total(F.col("qtyproduct"), F.col("unitprice"),
                                                  F.col("unitpricedisc")))
     if calendar is None:
-        df = df.withColumn("in_datekey", F.col("datekey").isNull()
-                           | (F.col("datekey") >= F.lit(date_key_of(CALENDAR_START))))
+        df = df.withColumn("in_datekey", F.lit(True))
     else:
         small_keys["datekey"] = _key_set(calendar, "datekey", "ok_date", unique=True)
     for key, keys in small_keys.items():
@@ -394,3 +392,36 @@ def sales_by_vendor(fact: DataFrame, vendors: DataFrame) -> DataFrame:
                    F.count(F.lit(1)).alias("fact_rows")))
     return totals.join(vendors.select("vendorid", "vendorname"), "vendorid", "inner") \
         .select("vendorid", "vendorname", "total_sales", "fact_rows")
+
+
+def sales_by_month(fact: DataFrame) -> DataFrame:
+    """Total sales and fact row count per calendar month of the order date."""
+    return (fact.groupBy(F.floor(F.col("datekey") / 10000).cast("int").alias("year"),
+                         F.floor(F.col("datekey") / 100 % 100).cast("int").alias("month"))
+            .agg(F.sum("totalpenjualan").cast("decimal(38,4)").alias("total_sales"), F.count("*").alias("line_count")))
+
+
+def reconcile_sales_fact(src: SalesSources) -> DataFrame:
+    """Per order year, what leads from the current order lines to the total of the sales fact.
+
+    ``current + repeat + vendor - rejected = fact``: repeated and outdated
+    versions of a line, copies for further vendors, and rows without a known key.
+    """
+    detail = src.tables.raw_salesorderdetail
+    orders = src.header().select("salesorderid", F.year("orderdate").alias("year"))
+    amount = line_total(F.col("orderqty"), F.col("unitprice"), F.col("unitpricediscount"))
+    version = F.struct("modifieddate", "salesorderid", amount.alias("amount"))
+    current = detail.groupBy("salesorderdetailid").agg(F.max(version).alias("line")).select("line.salesorderid", "line.amount")
+    candidates = sales_candidates(src)
+    known = F.forall(F.array(*[F.col(f"in_{k}") for k in FACT_SALES_KEYS]), lambda found: found)
+    parts = (current.join(orders, "salesorderid").select("year", F.lit("current").alias("part"), "amount")
+             .unionByName(detail.select("salesorderid", amount.alias("amount")).join(orders, "salesorderid")
+                          .select("year", F.lit("lines").alias("part"), "amount"))
+             .unionByName(candidates.select(F.year("orderdate").alias("year"), F.when(known, "fact").otherwise("rejected").alias("part"),
+                                            F.col("totalpenjualan").alias("amount"))))
+    total = lambda part: F.coalesce(F.sum(F.when(F.col("part") == part, F.col("amount"))), F.lit(0)).cast("decimal(38,4)").alias(part)
+    sums = parts.groupBy("year").agg(*map(total, ("current", "lines", "fact", "rejected")))
+    as_money = lambda column, name: column.cast("decimal(38,4)").alias(name)
+    return sums.select("year", as_money(F.col("current"), "current_total"), as_money(F.col("lines") - F.col("current"), "repeat_total"),
+                       as_money(F.col("fact") + F.col("rejected") - F.col("lines"), "vendor_total"),
+                       as_money(F.col("rejected"), "rejected_total"), as_money(F.col("fact"), "fact_total"))

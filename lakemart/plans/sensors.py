@@ -12,7 +12,7 @@ Means are exact decimals rounded half to even.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import date_key, reading_timestamp
@@ -206,3 +206,28 @@ def zone_keys_over_batches(files: DataFrame) -> DataFrame:
              .agg(F.min(F.date_format("modified_at", "yyyy-MM")).alias("first_month")))
     return consecutive_ids(first, ["first_month", "zone_name"], "zone_id", start=1) \
         .select("zone_name", "zone_id", "first_month")
+
+
+COLD_ZONE_PREFIXES = ("CR", "FZ")
+
+
+def cold_zone_excursions(summary: DataFrame, limits: DataFrame) -> DataFrame:
+    """Days on which a cold zone's mean temperature leaves its band; a null limit leaves that side open."""
+    prefix = F.substring("zone_name", 1, 2)
+    mean = F.col("avg_temperature_c").cast("decimal(18,2)")
+    outside = (mean < F.col("min_temperature_c")) | (mean > F.col("max_temperature_c"))
+    return (summary.withColumnRenamed("zone_id", "zone_name").join(limits, "zone_name")
+            .where(prefix.isin(*COLD_ZONE_PREFIXES) & outside)
+            .select(F.col("date").alias("measurement_date"), "zone_name", "avg_temperature_c", "min_temperature_c", "max_temperature_c"))
+
+
+def zone_reading_gaps(summary: DataFrame) -> DataFrame:
+    """Runs of days without a temperature between two measured days of a zone.
+
+    A zone has one row a day at most, so its window stays small.
+    """
+    following = F.lead("date").over(Window.partitionBy("zone_id").orderBy("date"))
+    days = F.datediff("next", "date") - 1
+    return (summary.where("avg_temperature_c is not null").select("zone_id", "date", following.alias("next")).where(days > 0)
+            .select(F.col("zone_id").alias("zone_name"), F.date_add("date", 1).alias("gap_start"),
+                    F.date_sub("next", 1).alias("gap_end"), days.alias("gap_days")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.dates import date_key
 from lakemart.functions.files import category, extension
-from lakemart.functions.sentiment import sentiment_category, with_sentiment_score
+from lakemart.functions.sentiment import sentiment_category, sentiment_score
 from lakemart.functions.text import file_name, format_word_counts, normalize_label, tokenize, with_top_words
 from lakemart.sources.csv_text import csv_fields, csv_records
 from lakemart.sources.landing import utf8_text
@@ -120,14 +120,29 @@ def top_post_words(counts: DataFrame, k: int = WORD_CLOUD_SIZE) -> DataFrame:
                       "word", "post_count")
 
 
-def post_sentiment(posts: DataFrame) -> DataFrame:
-    scored = with_sentiment_score(posts.select("path", "post_no", "tweet_text"), F.col("tweet_text"),
-                                  "sentiment_score")
+def post_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Score and label of each post, by the words of ``lexicon``."""
+    scored = posts.select("path", "post_no", sentiment_score(F.col("tweet_text"), lexicon).alias("sentiment_score"))
     return scored.withColumn("sentiment_category", sentiment_category(F.col("sentiment_score")))
 
 
-def stage_posts(posts: DataFrame, as_of: dt.date, with_sentiment: bool = True) -> DataFrame:
-    """Scored staging rows: one per non-blank post, with top words, run date and provenance.
+def sentiment_by_brand(posts: DataFrame, lexicon: DataFrame, brands: DataFrame) -> DataFrame:
+    """Post count and mean score per brand; a post counts once for each brand that it names.
+
+    ``brands`` lists the terms of each brand; a term is found as a whole token, in any case.
+    """
+    named = posts.select(F.struct("path", "post_no").alias("post"), sentiment_score(F.col("tweet_text"), lexicon).alias("score"),
+                         F.array_distinct(tokenize(F.col("tweet_text"))).alias("tokens"))
+    terms = brands.select(F.lower("term").alias("token"), "brand").distinct()
+    mentions = named.select("post", "score", explode_words("tokens").alias("token")).join(terms, "token")
+    return (mentions.groupBy("brand", "post").agg(F.first("score").alias("score"))
+            .groupBy("brand").agg(F.count("*").alias("post_count"), F.avg("score").alias("mean_sentiment")))
+
+
+def stage_posts(posts: DataFrame, as_of: dt.date, lexicon: DataFrame | None = None) -> DataFrame:
+    """Staging rows: one per non-blank post, with top words, run date and provenance.
+
+    With a lexicon, posts are also scored and labelled.
 
     Posts are dated by the run date ``as_of`` (their own stamp prefixes are
     not parsed) and carry a constant provenance label.
@@ -135,13 +150,13 @@ def stage_posts(posts: DataFrame, as_of: dt.date, with_sentiment: bool = True) -
     cols = ["path", "post_no", "tweet_text"]
     tokens = posts.select(*cols, tokenize(F.col("tweet_text")).alias("_tokens"))
     out = with_top_words(tokens, F.col("_tokens"), "top_words", TOP_WORDS_PER_POST).drop("_tokens")
-    if with_sentiment:
-        out = with_sentiment_score(out, F.col("tweet_text"), "sentiment_score") \
+    if lexicon is not None:
+        out = out.withColumn("sentiment_score", sentiment_score(F.col("tweet_text"), lexicon)) \
             .withColumn("sentiment_category", sentiment_category(F.col("sentiment_score")))
     out = out.withColumn("top_words_json", format_word_counts(F.col("top_words"))) \
         .withColumn("date_processed", F.lit(as_of)) \
         .withColumn("original_filename", F.lit(PROVENANCE))
-    order = cols + (["sentiment_score", "sentiment_category"] if with_sentiment else []) + \
+    order = cols + (["sentiment_score", "sentiment_category"] if lexicon is not None else []) + \
         ["top_words", "top_words_json", "date_processed", "original_filename"]
     return out.select(*order)
 

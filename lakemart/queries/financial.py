@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakemart.plans import financial as P
-from lakemart.plans.calendar import calendar_for_dates
+from lakemart.queries.areas import stage_area, stored_tables
 from lakemart.queries.lake import landing
-from lakemart.schemas import DIM_COMPANY, FINANCIAL_REPORTS_SUMMARY
+from lakemart.schemas import FINANCIAL_REPORTS_SUMMARY, STAGING_TABLES
 from lakemart.session import new_run_folder
-from lakemart.storage import read_csv_export, write_csv
+from lakemart.storage import read_csv_export, read_table_or_empty, write_csv
 
 
 def _files(spark: SparkSession, base: str) -> DataFrame:
@@ -54,8 +53,9 @@ def narrative_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stage_financial_reports(spark: SparkSession, base: str) -> DataFrame:
-    staged, _ = P.financial_records_from_landing(landing(spark, base))
-    return staged
+    """Write the records as table and CSV, and the unreadable files; return the stored rows."""
+    name = "financial_reports_summary"
+    return read_table_or_empty(spark, stage_area(spark, base, "financial").staging(name), STAGING_TABLES[name])
 
 
 def unreadable_report_files(spark: SparkSession, base: str) -> DataFrame:
@@ -71,14 +71,8 @@ def export_financial_summary_csv(spark: SparkSession, base: str, folder: str | N
     return read_csv_export(spark, out, FINANCIAL_REPORTS_SUMMARY)
 
 
-def _warehouse(spark: SparkSession, base: str):
-    # The records feed companies, facts and the calendar: materialize them once.
-    staged = stage_financial_reports(spark, base).checkpoint()
-    companies = P.extend_companies(spark.createDataFrame([], DIM_COMPANY), staged)
-    facts = P.financial_facts(staged, companies) \
-        .select((F.monotonically_increasing_id() + 1).alias("fact_financial_id"), "*")
-    calendar = calendar_for_dates(staged.select(F.make_date("report_year", F.lit(1), F.lit(1))))
-    return facts, companies, calendar
+def _warehouse(spark: SparkSession, base: str, root: str | None = None):
+    return stored_tables(spark, base, "financial", root, "fact_financial", "dim_company", "dim_date")
 
 
 def load_financial_facts(spark: SparkSession, base: str) -> DataFrame:
@@ -86,23 +80,26 @@ def load_financial_facts(spark: SparkSession, base: str) -> DataFrame:
     return facts
 
 
-def financial_summary(spark: SparkSession, base: str, exclude: list[str] | None = None) -> DataFrame:
-    facts, companies, calendar = _warehouse(spark, base)
+def financial_summary(spark: SparkSession, base: str, exclude: list[str] | None = None,
+                      root: str | None = None) -> DataFrame:
+    facts, companies, calendar = _warehouse(spark, base, root)
     return P.financial_summary(facts, calendar, companies, exclude)
 
 
-def competitor_revenue_trend(spark: SparkSession, base: str) -> DataFrame:
-    return P.competitor_revenue_trend(financial_summary(spark, base))
+def competitor_revenue_trend(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    return P.competitor_revenue_trend(financial_summary(spark, base, root=root))
 
 
-def list_companies(spark: SparkSession, base: str) -> DataFrame:
-    return P.list_companies(financial_summary(spark, base))
+def list_companies(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    return P.list_companies(financial_summary(spark, base, root=root))
 
 
-def select_competitors(spark: SparkSession, base: str, names: list[str] | None = None) -> DataFrame:
-    return P.select_competitors(financial_summary(spark, base), names)
+def select_competitors(spark: SparkSession, base: str, names: list[str] | None = None,
+                       root: str | None = None) -> DataFrame:
+    return P.select_competitors(financial_summary(spark, base, root=root), names)
 
 
-def company_financials(spark: SparkSession, base: str, company_name: str = "Competitor North") -> DataFrame:
-    facts, companies, calendar = _warehouse(spark, base)
+def company_financials(spark: SparkSession, base: str, company_name: str = "Competitor North",
+                       root: str | None = None) -> DataFrame:
+    facts, companies, calendar = _warehouse(spark, base, root)
     return P.company_financials(facts, calendar, companies, company_name)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.plans import jobs as J
+from lakemart.plans import sales as S
+from lakemart.queries import financial, sensors, social
+from lakemart.queries.areas import DEFAULT_AS_OF
 from lakemart.queries.lake import landing
-from lakemart.queries.social import DEFAULT_AS_OF
 from lakemart.session import new_run_folder
-from lakemart.sources.tables import SourceTables
+from lakemart.sources.tables import LEXICON_TABLE, SourceTables, read_table
 from lakemart.storage import Layout
 
 
@@ -28,10 +31,35 @@ def build_sales_mart(spark: SparkSession, base: str, root: str | None = None) ->
 
 def build_lake_marts(spark: SparkSession, base: str, root: str | None = None,
                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return J.build_lake_marts(spark, landing(spark, base), _layout(spark, root, "lake-marts"), as_of)
+    return J.build_lake_marts(spark, landing(spark, base), read_table(spark, base, LEXICON_TABLE), _layout(spark, root, "lake-marts"), as_of)
 
 
 def refresh_warehouse(spark: SparkSession, base: str, root: str | None = None,
                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return J.refresh_warehouse(spark, SourceTables(spark, base), landing(spark, base),
                                _layout(spark, root, "warehouse"), as_of)
+
+
+def dashboard_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of all dashboard reports, ``(report, label, report_date, value)``, from the stored warehouse under ``root``."""
+    stored = lambda name: spark.read.parquet(Layout(root).warehouse(name))
+    nothing = F.lit(None)
+
+    def lines(report: str, rows: DataFrame, label: str, value: str, date: Column = nothing) -> DataFrame:
+        return rows.select(F.lit(report).alias("report"), F.col(label).alias("label"), date.cast("date").alias("report_date"),
+                           F.col(value).cast("decimal(38,4)").alias("value"))
+
+    # The folder holds all that these reports need: they get no source folder.
+    return (lines("sales", S.sales_by_product(stored("fact_sales"), stored("dim_product")), "product_category", "total_sales")
+            .unionByName(lines("temperature", sensors.latest_zone_temperatures(spark, "", root=root), "zone_name", "avg_temperature_c",
+                               F.col("latest_date")))
+            .unionByName(lines("revenue", financial.select_competitors(spark, "", root=root), "company_name", "revenue", F.col("report_date")))
+            .unionByName(lines("words", social.word_cloud_terms(spark, "", root=root), "word", "frequency")))
+
+
+def serve_dashboard_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Load the whole warehouse into a new folder, then answer all reports from it."""
+    root = new_run_folder(spark, "dashboard")
+    build_sales_mart(spark, base, root)
+    build_lake_marts(spark, base, root)
+    return dashboard_reports(spark, root)

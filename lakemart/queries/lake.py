@@ -34,6 +34,10 @@ def resolve_lake_name_collisions(spark: SparkSession, base: str) -> DataFrame:
     return L.resolve_lake_name_collisions(landing(spark, base)).select("path", "file_type", "lake_name")
 
 
+def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
+    return L.redelivered_files(landing(spark, base))
+
+
 def ingest(spark: SparkSession, landing_df: DataFrame, lake_root: str) -> DataFrame:
     """Copy landing files into the lake under ``lake_root`` and write the manifest table."""
     layout = Layout(lake_root)

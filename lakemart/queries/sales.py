@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from lakemart.plans import sales as S
 from lakemart.plans.calendar import calendar_through_latest_year
+from lakemart.plans.jobs import load_sales_facts
+from lakemart.session import new_run_folder
 from lakemart.sources.tables import SourceTables
+from lakemart.storage import Layout
 
 
 def _src(spark: SparkSession, base: str, **kw) -> S.SalesSources:
@@ -62,8 +65,10 @@ def lines_with_vendors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_sales_rows(spark: SparkSession, base: str) -> DataFrame:
-    """The kept sales fact rows with ``factid`` (lazy; ids distinct per evaluation)."""
-    return S.fact_sales(S.fact_sales_plan(_src(spark, base)))
+    """Load the sales fact and its rejects into a new folder and return the stored fact rows."""
+    layout = Layout(new_run_folder(spark, "fact-sales"))
+    load_sales_facts(spark, S.sales_candidates(_src(spark, base)), layout, append=True)
+    return spark.read.parquet(layout.warehouse("fact_sales"))
 
 
 def check_fact_sales_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -104,6 +109,14 @@ def sales_discount_as_rate(spark: SparkSession, base: str) -> DataFrame:
     return S.sales_discount_as_rate(S.fact_sales_plan(src), S.dim_product(src.tables.raw_product))
 
 
+def sales_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return S.sales_by_month(S.fact_sales_plan(_src(spark, base)))
+
+
+def reconcile_sales_fact(spark: SparkSession, base: str) -> DataFrame:
+    return S.reconcile_sales_fact(_src(spark, base))
+
+
 def sales_by_employee(spark: SparkSession, base: str) -> DataFrame:
     return S.sales_by_employee(S.fact_sales_plan(_src(spark, base)))
 

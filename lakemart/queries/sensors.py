@@ -1,19 +1,19 @@
 """Sensor queries: readings, rejects, the daily summary, temperature facts and reports.
 
-Warehouse-side queries here build the zone dimension and the facts in one
-lazy plan from an empty warehouse; :mod:`lakemart.plans.jobs` writes the
-same tables incrementally.
+Reports read a stored warehouse when given its ``root``; without one they load
+the sensor area into a new folder first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakemart.plans import sensors as P
-from lakemart.plans.calendar import calendar_for_dates
+from lakemart.queries.areas import stage_area, stored_tables
 from lakemart.queries.lake import landing
-from lakemart.schemas import DIM_WAREHOUSE_ZONE
+from lakemart.schemas import STAGING_TABLES
+from lakemart.sources.tables import read_table
+from lakemart.storage import read_table_or_empty
 
 
 def _files(spark: SparkSession, base: str) -> DataFrame:
@@ -33,21 +33,26 @@ def accepted_sensor_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stage_sensor_summary(spark: SparkSession, base: str) -> DataFrame:
-    return P.daily_sensor_summary(_files(spark, base))
+    """Write the daily summary as table and CSV, and the rejects; return the stored rows."""
+    layout = stage_area(spark, base, "sensors")
+    name = "warehouse_daily_sensor_summary"
+    return read_table_or_empty(spark, layout.staging(name), STAGING_TABLES[name]).orderBy("date", "zone_id")
+
+
+def cold_zone_excursions(spark: SparkSession, base: str) -> DataFrame:
+    return P.cold_zone_excursions(P.daily_sensor_summary(_files(spark, base)), read_table(spark, base, "zone_limits"))
+
+
+def zone_reading_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return P.zone_reading_gaps(P.daily_sensor_summary(_files(spark, base)))
 
 
 def zone_keys_over_batches(spark: SparkSession, base: str) -> DataFrame:
     return P.zone_keys_over_batches(_files(spark, base))
 
 
-def _warehouse(spark: SparkSession, base: str):
-    # The summary feeds zones, facts and the calendar: materialize it once.
-    summary = P.daily_sensor_summary(_files(spark, base)).checkpoint()
-    zones = P.extend_zones(spark.createDataFrame([], DIM_WAREHOUSE_ZONE), summary)
-    facts = P.temperature_facts(summary, zones) \
-        .select((F.monotonically_increasing_id() + 1).alias("fact_temp_id"), "*")
-    calendar = calendar_for_dates(summary.select("date"))
-    return facts, zones, calendar
+def _warehouse(spark: SparkSession, base: str, root: str | None = None):
+    return stored_tables(spark, base, "sensors", root, "fact_warehouse_temperature", "dim_warehouse_zone", "dim_date")
 
 
 def load_temperature_facts(spark: SparkSession, base: str) -> DataFrame:
@@ -55,19 +60,19 @@ def load_temperature_facts(spark: SparkSession, base: str) -> DataFrame:
     return facts
 
 
-def warehouse_temperatures(spark: SparkSession, base: str) -> DataFrame:
-    facts, zones, calendar = _warehouse(spark, base)
+def warehouse_temperatures(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    facts, zones, calendar = _warehouse(spark, base, root)
     return P.warehouse_temperatures(facts, calendar, zones)
 
 
 def zone_temperature(spark: SparkSession, base: str, zone_name: str = "N1",
-                     measurement_date=None) -> DataFrame:
-    facts, zones, calendar = _warehouse(spark, base)
+                     measurement_date=None, root: str | None = None) -> DataFrame:
+    facts, zones, calendar = _warehouse(spark, base, root)
     temps = P.warehouse_temperatures(facts, calendar, zones, with_humidity=True)
     return P.zone_temperature(temps, zone_name, measurement_date)
 
 
-def latest_zone_temperatures(spark: SparkSession, base: str) -> DataFrame:
-    facts, zones, calendar = _warehouse(spark, base)
+def latest_zone_temperatures(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    facts, zones, calendar = _warehouse(spark, base, root)
     return P.latest_zone_temperatures(P.warehouse_temperatures(facts, calendar, zones,
                                                                with_humidity=True))

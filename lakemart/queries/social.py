@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from lakemart.operators.heavy_hitters import approx_top_k
 from lakemart.plans import social as P
+from lakemart.queries.areas import DEFAULT_AS_OF, stage_area, stored_tables
 from lakemart.queries.lake import landing
-from lakemart.schemas import SENTIMENT_SEEDS
+from lakemart.schemas import STAGING_TABLES
+from lakemart.session import new_run_folder
+from lakemart.sources.tables import LEXICON_TABLE, read_table
+from lakemart.storage import Layout, read_table_or_empty, replace_table, write_csv
 
-# Run date used by the staging queries unless one is given.
-DEFAULT_AS_OF = dt.date(2026, 4, 1)
+
+def _lexicon(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, LEXICON_TABLE)
 
 
 def _posts(spark: SparkSession, base: str) -> DataFrame:
@@ -65,48 +70,54 @@ def approx_top_post_words(spark: SparkSession, base: str, eps: float = 0.001) ->
 
 
 def post_sentiment(spark: SparkSession, base: str) -> DataFrame:
-    return P.post_sentiment(_posts(spark, base))
+    return P.post_sentiment(_posts(spark, base), _lexicon(spark, base))
 
 
-def stage_social_posts(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return P.stage_posts(_posts(spark, base), as_of).drop("top_words")
+def sentiment_by_brand(spark: SparkSession, base: str) -> DataFrame:
+    return P.sentiment_by_brand(_posts(spark, base), _lexicon(spark, base), read_table(spark, base, "brand_terms"))
 
 
-def posts_with_top_words(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return P.stage_posts(_posts(spark, base), as_of, with_sentiment=False).drop("top_words")
+def stage_social_posts(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Write the scored posts as table and CSV; return the stored rows."""
+    name = "social_media_analysis_summary"
+    layout = stage_area(spark, base, "social", as_of)
+    return read_table_or_empty(spark, layout.staging(name), STAGING_TABLES[name]).drop("top_words")
 
 
-def _sentiments(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(SENTIMENT_SEEDS), "sentiment_id bigint, category_name string")
+def posts_with_top_words(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Write the posts with their top words, without scores, as table and CSV; return the stored rows."""
+    layout = Layout(new_run_folder(spark, "posts"))
+    path = layout.staging("posts_with_top_words")
+    replace_table(P.stage_posts(_posts(spark, base), as_of).drop("top_words"), path)
+    stored = spark.read.parquet(path)
+    write_csv(stored, layout.export("posts_with_top_words"))
+    return stored
 
 
 def daily_sentiment(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return P.daily_sentiment(P.stage_posts(_posts(spark, base), as_of))
+    return P.daily_sentiment(P.stage_posts(_posts(spark, base), as_of, _lexicon(spark, base)))
 
 
 def group_top_words(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return P.group_top_words(P.stage_posts(_posts(spark, base), as_of))
+    return P.group_top_words(P.stage_posts(_posts(spark, base), as_of, _lexicon(spark, base)))
 
 
-def _facts(spark: SparkSession, base: str, as_of: dt.date) -> DataFrame:
-    # Staged posts feed both the daily counts and the per-label words.
-    staged = P.stage_posts(_posts(spark, base), as_of).checkpoint()
-    return P.sentiment_facts(staged, _sentiments(spark)) \
-        .select((F.monotonically_increasing_id() + 1).alias("fact_sentiment_id"), "*")
+def _warehouse(spark: SparkSession, base: str, as_of: dt.date, root: str | None = None) -> list[DataFrame]:
+    return stored_tables(spark, base, "social", root, "fact_social_media_sentiment", "dim_sentiment_category", as_of=as_of)
 
 
 def load_sentiment_facts(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return _facts(spark, base, as_of)
+    return _warehouse(spark, base, as_of)[0]
 
 
-def word_frequency(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return P.word_frequency(_facts(spark, base, as_of))
+def word_frequency(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    return P.word_frequency(_warehouse(spark, base, as_of, root)[0])
 
 
-def word_cloud_terms(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return P.word_cloud_terms(P.word_frequency(_facts(spark, base, as_of)))
+def word_cloud_terms(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    return P.word_cloud_terms(word_frequency(spark, base, as_of, root))
 
 
 def sentiment_summary(spark: SparkSession, base: str, category_name: str | None = None,
-                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return P.sentiment_summary(_facts(spark, base, as_of), _sentiments(spark), category_name)
+                      as_of: dt.date = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    return P.sentiment_summary(*_warehouse(spark, base, as_of, root), category_name)

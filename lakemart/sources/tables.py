@@ -17,6 +17,7 @@ SALES_SOURCE_TABLES = (
 )
 
 LANDING_TABLE = "landing_files"
+LEXICON_TABLE = "sentiment_lexicon"
 
 
 def table_path(base: str, name: str) -> str:

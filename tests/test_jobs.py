@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from lakemart.plans import jobs as J
-from lakemart.sources.tables import LANDING_TABLE, SourceTables, read_table
+from lakemart.sources.tables import LANDING_TABLE, LEXICON_TABLE, SourceTables, read_table
 from lakemart.storage import Layout
 
 AS_OF = dt.date(2026, 4, 1)
@@ -31,12 +31,13 @@ def test_sales_mart_rerun_is_stable(spark, sf_small, tmp_path):
 @pytest.mark.parametrize("stop_after", ["stage_social", "load_sensors"])
 def test_lake_marts_restart_equals_single_run(spark, sf_small, tmp_path, stop_after):
     landing = read_table(spark, sf_small, LANDING_TABLE)
+    lexicon = read_table(spark, sf_small, LEXICON_TABLE)
     single = Layout(str(tmp_path / "single"))
-    report = _counts(J.build_lake_marts(spark, landing, single, AS_OF))
+    report = _counts(J.build_lake_marts(spark, landing, lexicon, single, AS_OF))
     restarted = Layout(str(tmp_path / "restarted"))
     with pytest.raises(J.StopRequested):
-        J.build_lake_marts(spark, landing, restarted, AS_OF, stop_after=stop_after)
-    again = _counts(J.build_lake_marts(spark, landing, restarted, AS_OF))
+        J.build_lake_marts(spark, landing, lexicon, restarted, AS_OF, stop_after=stop_after)
+    again = _counts(J.build_lake_marts(spark, landing, lexicon, restarted, AS_OF))
     assert again == report
     for name in ("dim_warehouse_zone", "dim_company", "dim_sentiment_category"):
         a = sorted(tuple(r)[:2] for r in spark.read.parquet(single.warehouse(name)).collect())

@@ -8,12 +8,13 @@ import datetime as dt
 import io
 import os
 import unicodedata
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.functions.sentiment import sentiment_category, with_sentiment_score
+from lakemart.functions.sentiment import sentiment_category, sentiment_score
 from lakemart.functions.text import format_word_counts, parse_word_counts, tokenize, with_top_words
 from lakemart.queries import social as Q
 
@@ -119,17 +120,31 @@ def test_top_words_ties_and_once_per_post(spark):
 
 
 def test_sentiment_rules(spark):
-    texts = ["new", "great!", "not satisfied", "not over how good it was, rough", "very bad", "nothing here",
-             None, "loving my new bike, best ever!"]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [round(r.s, 5) for r in with_sentiment_score(df, F.col("t"), "s").collect()]
-    assert got[0] == 0.13636
-    assert got[1] == 1.0                     # 0.8 * 1.25
-    assert got[2] == -0.25                   # negation of the next hit
-    assert got[3] == 0.3                     # negation does not cross an ordinary word
-    assert got[4] == -0.91                   # intensifier merges with its hit
-    assert got[5] == 0.0 and got[6] == 0.0
-    assert got[7] == round((0.6 + 0.13636 + 1.0) / 3, 5)   # clamped to 1
+    # Made-up lexicon and posts.
+    lexicon = spark.createDataFrame(
+        [("good", Decimal("0.7"), Decimal("0.5")), ("bad", Decimal("-0.7"), None), ("plain", Decimal("0"), None),
+         ("Bad", Decimal("1"), None), ("not", None, Decimal("-0.5")), ("very", None, Decimal("1.3")),
+         ("can't", None, Decimal("-0.5")), ("faint", Decimal("0.1"), None), ("void", None, None)],
+        "word string, polarity decimal(5,4), intensity decimal(5,4)")
+    expected = {"Not good!": -0.4375, "good": 0.7, "very, very good!!": 1.0, "not very BAD": 0.455, "not so good": 0.7,
+                "good! bad": 0.0875, "plain good": 0.35, "can’t good": -0.35, "void good": 0.7, "not void good": 0.7,
+                "goodness": 0.0, "": 0.0, "! good": 0.7, "faint": 0.1, "good_bad": 0.0}
+    df = spark.createDataFrame([*[(t,) for t in expected], (None,)], "t string")
+    got = {r.t: r.s for r in df.select("t", sentiment_score(F.col("t"), lexicon).alias("s")).collect()}
+    assert got == pytest.approx({**expected, None: 0.0}, abs=1e-12)
+
+
+def test_sentiment_by_brand_counts_a_post_once_per_brand(spark, sf_mid):
+    terms = pq.read_table(os.path.join(sf_mid, "brand_terms.parquet")).to_pylist()
+    scores = {(r.path, r.post_no): r.sentiment_score for r in Q.post_sentiment(spark, sf_mid).collect()}
+    found = collections.defaultdict(list)
+    for r in Q.post_tokens(spark, sf_mid).collect():
+        for brand in {t["brand"] for t in terms if t["term"].lower() in r.tokens}:
+            found[brand].append(scores[r.path, r.post_no])
+    got = {r.brand: (r.post_count, r.mean_sentiment) for r in Q.sentiment_by_brand(spark, sf_mid).collect()}
+    assert found and got.keys() == found.keys()
+    for brand, values in found.items():
+        assert got[brand] == (len(values), pytest.approx(sum(values) / len(values)))
 
 
 def test_categories(spark):
