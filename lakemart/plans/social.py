@@ -27,6 +27,7 @@ from lakemart.sources.landing import utf8_text
 LINE_BREAK_PATTERN = "\r\n|[\n\r\u000b\u000c\u001c\u001d\u001e\u0085\u2028\u2029]"
 
 POST_TEXT_COLUMN = "tweet_text"
+STAMP_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 PROVENANCE = "aggregated_from_multiple_files"
 TOP_WORDS_PER_POST = 10
 TOP_WORDS_PER_GROUP = 50
@@ -65,19 +66,25 @@ def read_post_text_lines(landing: DataFrame) -> DataFrame:
         .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "text")
 
 
-def read_post_csv_column(landing: DataFrame, column: str = POST_TEXT_COLUMN) -> DataFrame:
-    """Non-empty ``tweet_text`` values of social CSV files; files without the column add nothing."""
+def read_post_csv_column(landing: DataFrame, column: str = POST_TEXT_COLUMN, stamp_column: str | None = None) -> DataFrame:
+    """Non-empty ``tweet_text`` values of social CSV files; files without the column add nothing.
+
+    With ``stamp_column`` each row also has that column's value as ``stamp``, null where the file lacks it.
+    """
     text = utf8_text(F.col("content"))
     files = social_files(landing, "csv").select("path", csv_records(text).alias("records")) \
         .where(F.size("records") > 0)
-    located = files.select("path", F.array_position(csv_fields(F.get(F.col("records"), 0)), F.lit(column))
-                           .alias("at"), F.slice("records", 2, 1 << 30).alias("data")) \
+    header = csv_fields(F.get(F.col("records"), 0))
+    places = {"at": column, **({"stamp_at": stamp_column} if stamp_column else {})}
+    located = files.select("path", *[F.array_position(header, F.lit(name)).alias(at) for at, name in places.items()],
+                           F.slice("records", 2, 1 << 30).alias("data")) \
         .where(F.col("at") > 0)
-    exploded = located.select("path", "at", F.posexplode_outer("data").alias("pos", "record")) \
+    exploded = located.select("path", *places, F.posexplode_outer("data").alias("pos", "record")) \
         .where(F.col("pos").isNotNull())
-    value = F.get(csv_fields(F.col("record")), (F.col("at") - 1).cast("int"))
-    return exploded.select("path", (F.col("pos") + 1).cast("int").alias("record_no"),
-                           value.alias("tweet_text")).where(F.col("tweet_text").isNotNull())
+    cell = lambda at: F.get(csv_fields(F.col("record")), (F.col(at) - 1).cast("int"))
+    return exploded.select("path", (F.col("pos") + 1).cast("int").alias("record_no"), cell("at").alias("tweet_text"),
+                           *([cell("stamp_at").alias("stamp")] if stamp_column else [])) \
+        .where(F.col("tweet_text").isNotNull())
 
 
 def collect_posts(landing: DataFrame) -> DataFrame:
@@ -88,6 +95,18 @@ def collect_posts(landing: DataFrame) -> DataFrame:
     return lines.unionByName(cells)
 
 
+def posts_with_written_dates(landing: DataFrame) -> DataFrame:
+    """The posts with ``written_date``, the day on which each was written; null without a valid stamp.
+
+    A text line opens with its stamp, followed by `` - ``; a CSV record has it in ``created_at``.
+    """
+    lines = read_post_text_lines(landing).select("path", F.col("line_no").alias("post_no"), F.col("text").alias("tweet_text"),
+                                                 F.regexp_extract("text", rf"\A({STAMP_PATTERN}) - ", 1).alias("stamp"))
+    cells = read_post_csv_column(landing, stamp_column="created_at").select(
+        "path", F.col("record_no").alias("post_no"), "tweet_text", F.regexp_extract("stamp", rf"\A({STAMP_PATTERN})\z", 1).alias("stamp"))
+    return lines.unionByName(cells).withColumn("written_date", F.col("stamp").try_cast("timestamp_ntz").cast("date")).drop("stamp")
+
+
 def nonblank_posts(posts: DataFrame) -> DataFrame:
     """Drop null and white-space-only posts; keep duplicates and the text as is."""
     return posts.where(F.col("tweet_text").isNotNull() & F.col("tweet_text").rlike(r"(?U)\S"))
@@ -126,6 +145,15 @@ def post_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return scored.withColumn("sentiment_category", sentiment_category(F.col("sentiment_score")))
 
 
+def sentiment_by_written_date(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Post count, mean score and number of positive and negative posts per ``written_date``; undated posts form one row."""
+    scored = posts.select("written_date", sentiment_score(F.col("tweet_text"), lexicon).alias("score"))
+    label = sentiment_category(F.col("score"))
+    return scored.groupBy("written_date").agg(
+        F.count("*").alias("post_count"), F.avg("score").alias("mean_sentiment"),
+        F.count_if(label == "Positive").alias("positive_count"), F.count_if(label == "Negative").alias("negative_count"))
+
+
 def sentiment_by_brand(posts: DataFrame, lexicon: DataFrame, brands: DataFrame) -> DataFrame:
     """Post count and mean score per brand; a post counts once for each brand that it names.
 

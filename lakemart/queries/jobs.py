@@ -8,15 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.plans import jobs as J
+from lakemart.plans import key_checks as K
 from lakemart.plans import sales as S
+from lakemart.plans.calendar import dim_date
 from lakemart.queries import financial, sensors, social
-from lakemart.queries.areas import DEFAULT_AS_OF
+from lakemart.queries.areas import DEFAULT_AS_OF, stored_tables
 from lakemart.queries.lake import landing
 from lakemart.session import new_run_folder
 from lakemart.sources.tables import LEXICON_TABLE, SourceTables, read_table
 from lakemart.storage import Layout
 
 
+# Fact and dimension of each lake area.
+AREA_TABLES = {"sensors": ("fact_warehouse_temperature", "dim_warehouse_zone"),
+               "social": ("fact_social_media_sentiment", "dim_sentiment_category"),
+               "financial": ("fact_financial", "dim_company")}
+
+
 def _layout(spark: SparkSession, root: str | None, purpose: str) -> Layout:
     return Layout(root or new_run_folder(spark, purpose))
 
@@ -34,6 +42,14 @@ def build_lake_marts(spark: SparkSession, base: str, root: str | None = None,
     return J.build_lake_marts(spark, landing(spark, base), read_table(spark, base, LEXICON_TABLE), _layout(spark, root, "lake-marts"), as_of)
 
 
+def check_lake_fact_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Load the three lake areas into new folders and list their key violations against the standard calendar."""
+    tables = {"dim_date": dim_date(spark)}
+    for area, names in AREA_TABLES.items():
+        tables.update(zip(names, stored_tables(spark, base, area, None, *names)))
+    return K.check_lake_fact_keys(tables)
+
+
 def refresh_warehouse(spark: SparkSession, base: str, root: str | None = None,
                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return J.refresh_warehouse(spark, SourceTables(spark, base), landing(spark, base),

@@ -261,6 +261,43 @@ FROM fact f JOIN raw_store s ON f.storeid = s.businessentityid
 GROUP BY f.storeid, s.name
 """
 
+SALES_BY_MONTH_SQL = FACT_SALES_CTE + """
+SELECT CAST(datekey // 10000 AS INTEGER) AS year, CAST(datekey // 100 % 100 AS INTEGER) AS month,
+       CAST(sum(totalpenjualan) AS DECIMAL(38,4)) AS total_sales, count(*) AS line_count
+FROM fact GROUP BY 1, 2
+"""
+
+RECONCILE_SALES_FACT_SQL = FACT_SALES_CTE + """,
+lines AS (
+  SELECT *, CAST(orderqty * (unitprice - unitpricediscount) AS DECIMAL(38,4)) AS amount FROM raw_salesorderdetail
+),
+versions AS (
+  SELECT *, row_number() OVER (PARTITION BY salesorderdetailid ORDER BY modifieddate DESC NULLS LAST,
+                               salesorderid DESC NULLS LAST, amount DESC NULLS LAST) AS version
+  FROM lines
+),
+parts AS (
+  SELECT year(h.orderdate) AS year, 'lines' AS part, v.amount FROM versions v JOIN raw_salesorderheader h USING (salesorderid)
+  UNION ALL
+  SELECT year(h.orderdate), 'current', v.amount FROM versions v JOIN raw_salesorderheader h USING (salesorderid) WHERE version = 1
+  UNION ALL
+  SELECT year(orderdate), 'candidates', totalpenjualan FROM cand
+  UNION ALL
+  SELECT year(orderdate), 'fact', totalpenjualan FROM fact
+),
+sums AS (
+  SELECT year, coalesce(sum(amount) FILTER (part = 'current'), 0) AS current_total,
+         coalesce(sum(amount) FILTER (part = 'lines'), 0) AS lines_total,
+         coalesce(sum(amount) FILTER (part = 'candidates'), 0) AS candidates_total,
+         coalesce(sum(amount) FILTER (part = 'fact'), 0) AS fact_total
+  FROM parts GROUP BY year
+)
+SELECT year, CAST(current_total AS DECIMAL(38,4)) AS current_total, CAST(lines_total - current_total AS DECIMAL(38,4)) AS repeat_total,
+       CAST(candidates_total - lines_total AS DECIMAL(38,4)) AS vendor_total,
+       CAST(candidates_total - fact_total AS DECIMAL(38,4)) AS rejected_total, CAST(fact_total AS DECIMAL(38,4)) AS fact_total
+FROM sums
+"""
+
 SALES_BY_VENDOR_SQL = FACT_SALES_CTE + """
 SELECT f.vendorid, v.name AS vendorname, CAST(sum(f.totalpenjualan) AS DECIMAL(38,4)) AS total_sales,
        count(*) AS fact_rows

@@ -73,6 +73,10 @@ def post_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return P.post_sentiment(_posts(spark, base), _lexicon(spark, base))
 
 
+def sentiment_by_written_date(spark: SparkSession, base: str) -> DataFrame:
+    return P.sentiment_by_written_date(P.nonblank_posts(P.posts_with_written_dates(landing(spark, base))), _lexicon(spark, base))
+
+
 def sentiment_by_brand(spark: SparkSession, base: str) -> DataFrame:
     return P.sentiment_by_brand(_posts(spark, base), _lexicon(spark, base), read_table(spark, base, "brand_terms"))
 

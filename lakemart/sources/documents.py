@@ -118,9 +118,14 @@ def _shown_strings(content: bytes) -> list[bytes]:
         elif c == 0x25:  # "%" comment to end of line
             while i < n and content[i] not in (0x0A, 0x0D):
                 i += 1
-        elif c == 0x3C and content[i + 1:i + 2] != b"<":  # hex string: skipped
+        elif content[i:i + 2] == b"<<":  # a dictionary, not a string
+            i += 2
+        elif c == 0x3C:  # "<" opens a string of hex digits; a missing last digit is 0
             end = content.find(b">", i)
-            i = n if end < 0 else end + 1
+            end = n if end < 0 else end
+            digits = b"".join(content[i + 1:end].split()).decode("ascii")
+            pending.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
+            i = end + 1
         elif chr(c).isalpha() or c in (0x27, 0x22):
             j = i + 1
             if c not in (0x27, 0x22):
@@ -140,8 +145,8 @@ def pdf_text(data: bytes) -> str:
 
     Each shown string (``Tj``, ``'``, ``"`` or a ``TJ`` array) is one text
     line; a page's text is its non-empty lines in drawing order, each followed
-    by a newline, and pages are concatenated with no separator.  Strings are
-    read as Latin-1.
+    by a newline, and pages are concatenated with no separator.  Strings, literal
+    or in hex digits, are read as Latin-1.  Other stream filters raise an error.
     """
     if not data.startswith(b"%PDF-"):
         raise ValueError("not a PDF file")
@@ -154,7 +159,12 @@ def pdf_text(data: bytes) -> str:
         if not m:
             return b""
         raw = m.group(1)
-        return zlib.decompress(raw) if b"/FlateDecode" in body[:m.start()] else raw
+        filters = re.search(rb"/Filter\s*(\[[^\]]*\]|/\w+)", body[:m.start()])
+        for name in re.findall(rb"/(\w+)", filters.group(1)) if filters else []:
+            if name not in (b"FlateDecode", b"Fl"):
+                raise ValueError(f"unsupported PDF stream filter {name.decode()}")
+            raw = zlib.decompress(raw)
+        return raw
 
     def pages_under(num: int, seen: set[int]) -> list[int]:
         if num in seen or num not in objects:

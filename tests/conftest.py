@@ -59,7 +59,7 @@ def _norm(v):
             return "NaN"
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6) if v == v else "NaN"
+        return v.normalize() if v == v else "NaN"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

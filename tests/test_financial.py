@@ -8,6 +8,7 @@ import io
 import re
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakemart.functions.numbers import parse_idr_amount
@@ -61,6 +62,14 @@ def test_amount_rule(spark):
     assert got == [1_200_000_000_000, 12_000_000_000_000, 2_010_000, None, None, 250_000_000_000]
 
 
+def test_pdf_hex_strings_and_filters():
+    page = _pdf([["shown"]])
+    assert pdf_text(page.replace(b"(shown)", b"<73 68 6F77 6e>")) == "shown\n"
+    assert pdf_text(page.replace(b"(shown)", b"<4>")) == "@\n"
+    with pytest.raises(ValueError, match="LZWDecode"):
+        pdf_text(page.replace(b"<< /Length", b"<< /Filter [/LZWDecode] /Length"))
+
+
 def test_docx_and_pdf_text():
     assert docx_text(_docx(["one", "", "two &amp; three"])) == "one\n\ntwo & three"
     assert pdf_text(_pdf([["a", "", "b (x)"], ["c"]])) == "a\nb (x)\nc\n"

@@ -13,9 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakemart.plans import jobs as J
+from lakemart.plans import key_checks as K
 from lakemart.plans import sensors as P
+from lakemart.plans import social as SOC
+from lakemart.plans.calendar import dim_date
 from lakemart.queries import financial, jobs, lake, sales, sensors, social
-from lakemart.sources.tables import SourceTables
+from lakemart.schemas import WAREHOUSE_TABLES
+from lakemart.sources.tables import LEXICON_TABLE, SourceTables, read_table
 from lakemart.storage import Layout
 
 DAY = dt.date(2024, 2, 27)
@@ -102,3 +106,31 @@ def test_failed_source_copy_stops_the_sales_mart(spark, sf_small, tmp_path):
     with pytest.raises(RuntimeError, match="raw_store"):
         J.build_sales_mart(spark, WithoutStores(spark, sf_small), layout)
     assert not os.path.exists(layout.warehouse("fact_sales"))
+
+
+def test_lake_key_violations_are_counted_exactly(spark):
+    rows = {"fact_warehouse_temperature": [(1, 20240227, 1, 2.0, None), (2, 20240227, 1, 2.0, None), (2, 20240228, 7, 2.0, None), (3, 20990101, None, 2.0, None)],
+            "dim_warehouse_zone": [(1, "N1"), (1, "N1"), (2, "n1")]}
+    tables = {name: spark.createDataFrame(rows.get(name, []), WAREHOUSE_TABLES[name]) for name in K.LAKE_IDS}
+    tables["dim_date"] = dim_date(spark)
+    assert sorted(tuple(r) for r in K.check_lake_fact_keys(tables).collect()) == [
+        ("dim_warehouse_zone", "zone_id", "primary", "1", 2), ("dim_warehouse_zone", "zone_name", "unique", "N1", 2),
+        ("fact_warehouse_temperature", "datekey", "foreign", "20990101", 1), ("fact_warehouse_temperature", "fact_temp_id", "primary", "2", 2),
+        ("fact_warehouse_temperature", "zone_id", "foreign", "7", 1)]
+
+
+def test_posts_are_dated_by_their_own_stamp(spark, sf_mid):
+    """The posts are made up for the test."""
+    text = "2024-03-01 10:00:00 - a\n2024-02-30 10:00:00 - b\n 2024-03-01 10:00:00 - c\nd 2024-03-01 10:00:00 - d\n2024-03-02 23:59:59 - e\n\n"
+    cells = "created_at,tweet_text\n2024-03-01 00:00:00,x\n2024-03-01 00:00:00 ,y\n2024-03-01,z\n2024-03-01 00:00:00,\n"
+    files = spark.createDataFrame([("a/tweets_2020-01-01.txt", None, text.encode()), ("a/tweets.csv", None, cells.encode()),
+                                   ("b/tweets.csv", None, b"tweet_text\nno stamp\n")], "path string, modified_at timestamp_ntz, content binary")
+    posts = SOC.nonblank_posts(SOC.posts_with_written_dates(files))
+    got = {r.written_date: r.post_count for r in SOC.sentiment_by_written_date(posts, read_table(spark, sf_mid, LEXICON_TABLE)).collect()}
+    assert got == {dt.date(2024, 3, 1): 2, dt.date(2024, 3, 2): 1, None: 6}
+
+
+def test_written_dates_cover_all_posts(spark, sf_mid):
+    days = social.sentiment_by_written_date(spark, sf_mid).collect()
+    assert sum(r.post_count for r in days) == social.nonblank_posts(spark, sf_mid).count()
+    assert len(days) > 1 and all(r.positive_count + r.negative_count <= r.post_count for r in days)

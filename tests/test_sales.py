@@ -33,6 +33,8 @@ CASES = [
     (Q.sales_by_employee, Q.SALES_BY_EMPLOYEE_SQL),
     (Q.sales_by_store, Q.SALES_BY_STORE_SQL),
     (Q.sales_by_vendor, Q.SALES_BY_VENDOR_SQL),
+    (Q.sales_by_month, Q.SALES_BY_MONTH_SQL),
+    (Q.reconcile_sales_fact, Q.RECONCILE_SALES_FACT_SQL),
     (Q.check_fact_sales_keys, Q.CHECK_FACT_SALES_KEYS_SQL),
 ]
 
