@@ -49,6 +49,12 @@ def word_starts(data: bytes) -> np.ndarray:
     return _word_edges(np.frombuffer(data, np.uint8))[0::2]
 
 
+def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Byte offsets where the words of ``data`` start and end."""
+    edges = _word_edges(np.frombuffer(data, np.uint8))
+    return edges[0::2], edges[1::2]
+
+
 def word_hashes(data: bytes) -> np.ndarray:
     """One hash for each word of UTF-8 ``data``, in order."""
     codes = np.frombuffer(data, np.uint8)

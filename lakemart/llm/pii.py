@@ -4,7 +4,8 @@ A word that stands near one person's mail address or number again and again,
 and nearly nowhere else, discloses that person even after the number is gone.
 Corpus counts tell: the pointwise information between a word and an identifier,
 and the share of the word's documents that hold the identifier.  Words beyond
-both thresholds are reported next to the identifiers and can be removed with them.
+both thresholds are reported wherever they stand, in any document, and can be
+removed with the identifiers.  Case and ASCII punctuation don't tell words apart.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.hashing import in_filter, mix, repeated_filter, word_hashes
+from lakemart.llm.hashing import in_filter, repeated_filter, word_hashes, word_spans
 
 KINDS = ("email", "ip", "card", "phone", "term")
 NEAR = 5  # words on either side of an identifier
@@ -29,7 +30,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+GAPS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -64,17 +66,43 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _key(text: str) -> int:
-    """A hash of an identifier or word as it stands."""
-    return int(mix(np.array([mix(word_hashes(text.encode())).sum()], np.uint64)).view(np.int64)[0])
+def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word, in code points."""
+    data = text.encode().translate(PLAIN)
+    starts, ends = word_spans(data)
+    if len(data) != len(text):
+        points = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+        starts, ends = points[starts] - 1, points[ends - 1]
+    return word_hashes(data).view(np.int64), starts, ends
+
+
+def _inside(found: list[tuple[int, int, int]], starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """For each identifier the range of words that it touches."""
+    return [(int(np.searchsorted(ends, s, "right")), int(np.searchsorted(starts, e))) for _, s, e in found]
+
+
+def _neighbours(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
+    """The words near each identifier of a text, each pair once."""
+    if not found:
+        return []
+    words, starts, ends = _words(text)
+    ranges, free = _inside(found, starts, ends), np.ones(len(words), bool)
+    for low, high in ranges:
+        free[low:high] = False
+    places, pairs = np.flatnonzero(free), set()
+    for (_, start, end), (low, high) in zip(found, ranges):
+        entity = int(word_hashes(text[start:end].encode().translate(PLAIN, GAPS)).view(np.int64)[0])
+        before, after = np.searchsorted(places, [low, high])
+        pairs |= {(entity, int(words[i])) for i in places[max(0, before - NEAR):before].tolist() + places[after:after + NEAR].tolist()}
+    return [{"entity": entity, "word": word} for entity, word in pairs]
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, text_key, spans)``: personal data of every row as an array of ``(kind, start, end)``.
 
     Positions are code points, the end exclusive; order is by kind, then start.
-    Kinds are direct identifiers, all of them reported, and ``term``: words near
-    an identifier that disclose it by the corpus counts.  A null or empty text
+    Kinds are direct identifiers, all of them reported, and ``term``: every
+    occurrence of a word that discloses an identifier by the corpus counts.  A null or empty text
     has no spans; ``text_key`` tells apart rows that share an id.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -82,27 +110,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def search(batches):
         for batch in batches:
-            out = []
-            for text_ in batch["text"]:
-                found = identifiers(text_)
-                near = []
-                for _, start, end in found:
-                    entity = _key(text_[start:end])
-                    # Words of any length are rare; look a little further than the usual ones reach.
-                    left, right = max(0, start - 40 * NEAR), end + 40 * NEAR
-                    before = [m for m in WORD.finditer(text_, left, start)][-NEAR:]
-                    after = [m for _, m in zip(range(NEAR), WORD.finditer(text_, end, right))]
-                    near += [{"entity": entity, "word": _key(m[0]), "start": m.start(), "end": m.end()}
-                             for m in before + after if not any(m.start() < e and s < m.end() for _, s, e in found)]
-                out.append(([{"kind": k, "start": s, "end": e} for k, s, e in found], near))
-            yield pd.DataFrame({"id": batch["id"], "text_key": batch["text_key"], "found": [f for f, _ in out], "near": [n for _, n in out]})
+            found = [identifiers(t) for t in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"], "text_key": batch["text_key"],
+                                "found": [[{"kind": k, "start": s, "end": e} for k, s, e in f] for f in found],
+                                "near": [_neighbours(t, f) for t, f in zip(batch["text"], found)]})
 
     spans = "array<struct<kind:int,start:int,end:int>>"
-    found = rows.mapInPandas(search, f"id long, text_key long, found {spans}, "
-                             "near array<struct<entity:long,word:long,start:int,end:int>>").checkpoint()
-    near = found.select("id", "text_key", F.explode("near").alias("n")).select("id", "text_key", "n.*")
-    terms = _disclosing(near, rows)
-    extra = (near.join(terms, ["entity", "word"]).groupBy("id", "text_key")
+    found = rows.mapInPandas(search, f"id long, text_key long, found {spans}, near array<struct<entity:long,word:long>>").checkpoint()
+    terms = _disclosing(found.select("id", "text_key", F.explode("near").alias("n")).select("id", "text_key", "n.*"), rows)
+    extra = (_occurrences(terms, rows).groupBy("id", "text_key")
              .agg(F.collect_set(F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end")).alias("terms")))
     both = F.array_sort(F.concat("found", F.coalesce("terms", F.array().cast(spans))))
     names = F.array(*map(F.lit, KINDS))
@@ -110,28 +126,54 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return found.drop("near").join(extra, ["id", "text_key"], "left").select("id", "text_key", named.alias("spans"))
 
 
-def _disclosing(near: DataFrame, rows: DataFrame) -> DataFrame:
-    """``(entity, word)`` pairs in which the word gives the identifier away."""
-    pairs = (near.select("id", "entity", "word").distinct().groupBy("entity", "word").agg(F.count("*").alias("together"))
-             .where(F.col("together") >= LEAST_DOCUMENTS).checkpoint())
-    wanted = repeated_filter(pairs.select("word", F.explode(F.array(F.lit(0), F.lit(1))).alias("side")), "word", "side", bits=22)
-    shared = rows.sparkSession.sparkContext.broadcast(wanted)
+def _marked(words: DataFrame) -> np.ndarray:
+    """Bit table of the hashes in column ``word``."""
+    return repeated_filter(words.select("word", F.explode(F.array(F.lit(0), F.lit(1))).alias("side")), "word", "side", bits=22)
+
 
-    def occurrences(batches):
+def _documents_with(words: DataFrame, rows: DataFrame) -> DataFrame:
+    """``(word, documents)``: how many rows hold each of ``words``; a few others may be counted too."""
+    shared = rows.sparkSession.sparkContext.broadcast(_marked(words))
+
+    def count(batches):
         for batch in batches:
-            for text in batch["text"]:
-                words = np.unique(word_hashes(text.encode()))
-                keys = mix(mix(words))
-                keys = keys[in_filter(shared.value, keys)]
-                if len(keys):
-                    yield pd.DataFrame({"word": keys.view(np.int64)})
-
-    in_documents = rows.select("text").mapInPandas(occurrences, "word long").groupBy("word").agg(F.count("*").alias("documents"))
-    holders = near.select("id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("holders"))
+            held = [np.unique(word_hashes(t.encode().translate(PLAIN))) for t in batch["text"]]
+            word, n = np.unique(np.concatenate([h[in_filter(shared.value, h)] for h in held]), return_counts=True) if held else ([], [])
+            if len(word):
+                yield pd.DataFrame({"word": word.view(np.int64), "n": n})
+
+    return rows.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("documents"))
+
+
+def _disclosing(near: DataFrame, rows: DataFrame) -> DataFrame:
+    """The words that give an identifier away."""
+    pairs = (near.distinct().groupBy("entity", "word").agg(F.count("*").alias("together"))
+             .where(F.col("together") >= LEAST_DOCUMENTS).checkpoint())
+    holders = near.select("id", "text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("holders"))
     share = F.col("together") / F.col("documents")
     bits = F.log2(share * F.lit(max(1, rows.count())) / F.col("holders"))
-    return (pairs.join(in_documents, "word").join(holders, "entity")
-            .where((share >= LEAST_SHARE) & (bits >= LEAST_BITS)).select("entity", "word"))
+    return (pairs.join(_documents_with(pairs, rows), "word").join(holders, "entity")
+            .where((share >= LEAST_SHARE) & (bits >= LEAST_BITS)).select("word").distinct().checkpoint())
+
+
+def _occurrences(terms: DataFrame, rows: DataFrame) -> DataFrame:
+    """``(id, text_key, word, start, end)``: where the words of ``terms`` stand outside identifiers, in all rows."""
+    shared = rows.sparkSession.sparkContext.broadcast(_marked(terms))
+
+    def search(batches):
+        for batch in batches:
+            out = []
+            for id_, key, text in zip(batch["id"], batch["text_key"], batch["text"]):
+                hit = in_filter(shared.value, word_hashes(text.encode().translate(PLAIN)))
+                if hit.any():
+                    words, starts, ends = _words(text)
+                    for low, high in _inside(identifiers(text), starts, ends):
+                        hit[low:high] = False
+                    out += [(id_, key, int(words[i]), int(starts[i]), int(ends[i])) for i in np.flatnonzero(hit)]
+            if out:
+                yield pd.DataFrame(out, columns=["id", "text_key", "word", "start", "end"])
+
+    return rows.mapInPandas(search, "id long, text_key long, word long, start int, end int").join(terms, "word", "left_semi")
 
 
 def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
