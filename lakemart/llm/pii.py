@@ -1,9 +1,12 @@
 """Personal data: patterns for direct identifiers, and words that give them away.
 
-A word that stands near one person's mail address or number again and again,
-and nearly nowhere else, discloses that person even after the number is gone.
-Corpus counts tell: the pointwise information between a word and an identifier,
-and the share of the word's documents that hold the identifier.  Words beyond
+A word that stands near one person's mail addresses or numbers again and again,
+and nearly nowhere else, discloses that person even after the numbers are gone.
+Corpus counts tell: the pointwise information between a word and the person's
+identifiers, and the share of the word's documents that hold one near it.  Each
+identifier may be held by a single document: those near the same word count
+together, unless there are too many for one person, as near the word "phone".
+A name that a mail address spells out needs no second document.  Words beyond
 both thresholds are reported wherever they stand, in any document, and can be
 removed with the identifiers.  Case and ASCII punctuation don't tell words apart.
 """
@@ -22,8 +25,9 @@ from lakemart.llm.hashing import in_filter, repeated_filter, word_hashes, word_s
 
 KINDS = ("email", "ip", "card", "phone", "term")
 NEAR = 5  # words on either side of an identifier
-LEAST_DOCUMENTS = 3
-LEAST_SHARE = 0.5  # of a word's documents that hold the identifier
+MOST_ALIKE = 5  # identifiers of one kind that a person may have
+LEAST_NAME = 3  # bytes of a name in a mail address
+LEAST_SHARE = 0.5  # of a word's documents that hold the identifiers near it
 LEAST_BITS = 6.0
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -82,19 +86,31 @@ def _inside(found: list[tuple[int, int, int]], starts: np.ndarray, ends: np.ndar
 
 
 def _neighbours(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
-    """The words near each identifier of a text, each pair once."""
+    """The words near each identifier of a text, and the names in its mail addresses (``named``), each pair once.
+
+    ``first_word`` and ``first_entity`` are 1 once for every word and identifier, so that their sums count documents.
+    """
     if not found:
         return []
     words, starts, ends = _words(text)
     ranges, free = _inside(found, starts, ends), np.ones(len(words), bool)
     for low, high in ranges:
         free[low:high] = False
-    places, pairs = np.flatnonzero(free), set()
-    for (_, start, end), (low, high) in zip(found, ranges):
+    places, pairs = np.flatnonzero(free), {}
+    for (kind, start, end), (low, high) in zip(found, ranges):
         entity = int(word_hashes(text[start:end].encode().translate(PLAIN, GAPS)).view(np.int64)[0])
         before, after = np.searchsorted(places, [low, high])
-        pairs |= {(entity, int(words[i])) for i in places[max(0, before - NEAR):before].tolist() + places[after:after + NEAR].tolist()}
-    return [{"entity": entity, "word": word} for entity, word in pairs]
+        for i in places[max(0, before - NEAR):before].tolist() + places[after:after + NEAR].tolist():
+            pairs.setdefault((kind, entity, int(words[i])), False)
+        if kind == KINDS.index("email"):
+            at = text.index("@", start)
+            pairs |= {(kind, entity, int(words[i])): True for i in range(low, high) if ends[i] <= at and ends[i] - starts[i] >= LEAST_NAME}
+    seen, out = set(), []
+    for (kind, entity, word), named in pairs.items():
+        out.append({"kind": kind, "entity": entity, "word": word, "named": named,
+                    "first_word": int(("word", word) not in seen), "first_entity": int(("entity", entity) not in seen)})
+        seen |= {("word", word), ("entity", entity)}
+    return out
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -116,8 +132,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                 "near": [_neighbours(t, f) for t, f in zip(batch["text"], found)]})
 
     spans = "array<struct<kind:int,start:int,end:int>>"
-    found = rows.mapInPandas(search, f"id long, text_key long, found {spans}, near array<struct<entity:long,word:long>>").checkpoint()
-    terms = _disclosing(found.select("id", "text_key", F.explode("near").alias("n")).select("id", "text_key", "n.*"), rows)
+    found = rows.mapInPandas(search, f"id long, text_key long, found {spans}, "
+                             "near array<struct<kind:int,entity:long,word:long,named:boolean,first_word:int,first_entity:int>>").checkpoint()
+    terms = _disclosing(found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.*"), rows)
     extra = (_occurrences(terms, rows).groupBy("id", "text_key")
              .agg(F.collect_set(F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end")).alias("terms")))
     both = F.array_sort(F.concat("found", F.coalesce("terms", F.array().cast(spans))))
@@ -146,14 +163,27 @@ def _documents_with(words: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _disclosing(near: DataFrame, rows: DataFrame) -> DataFrame:
-    """The words that give an identifier away."""
-    pairs = (near.distinct().groupBy("entity", "word").agg(F.count("*").alias("together"))
-             .where(F.col("together") >= LEAST_DOCUMENTS).checkpoint())
-    holders = near.select("id", "text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("holders"))
+    """The words that give a person away.
+
+    Where the identifiers near a word are too many for one person, the one that
+    most of its documents hold stands alone.  Copies of one text are no second
+    document.
+    """
+    pairs = near.groupBy("word", "kind", "entity").agg(
+        F.count("*").alias("held"), F.sum("first_word").alias("documents"), F.max("named").alias("named"),
+        F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+    holders = near.groupBy("entity").agg(F.sum("first_entity").alias("holders"))
+    most_alike = F.greatest(*[F.count_if(F.col("kind") == k) for k in range(KINDS.index("term"))])
+    whole = F.struct(F.sum("documents").alias("together"), F.sum("holders").alias("holders"))
+    single = F.max(F.struct(F.col("held").alias("together"), "holders"))
+    words = (pairs.join(holders, "entity").groupBy("word")
+             .agg(F.when(most_alike <= MOST_ALIKE, whole).otherwise(single).alias("near"),
+                  F.max("named").alias("named"), F.min("low").alias("low"), F.max("high").alias("high"))
+             .where("named or low < high").select("word", "near.*").checkpoint())
     share = F.col("together") / F.col("documents")
     bits = F.log2(share * F.lit(max(1, rows.count())) / F.col("holders"))
-    return (pairs.join(_documents_with(pairs, rows), "word").join(holders, "entity")
-            .where((share >= LEAST_SHARE) & (bits >= LEAST_BITS)).select("word").distinct().checkpoint())
+    return (words.join(_documents_with(words, rows), "word")
+            .where((share >= LEAST_SHARE) & (bits >= LEAST_BITS)).select("word").checkpoint())
 
 
 def _occurrences(terms: DataFrame, rows: DataFrame) -> DataFrame:
