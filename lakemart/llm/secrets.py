@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: ``head`` then ``value``; matches whose value is shorter than ``least`` are dropped."""
+    """A kind of secret: ``head`` then ``value``; matches whose value is shorter than ``least`` are dropped.
+
+    ``rest`` follows the value and belongs to the secret, but isn't needed to tell that there is one.
+    """
 
     kind: str
     head: str
     value: str
     least: int
+    rest: str = ""
 
 
 ASSIGNMENT = "".join(f"[{c.upper()}{c}]" if c.isalpha() else c for c in "(password|passwd|secret|token|api_?key)")
@@ -36,8 +40,11 @@ RULES = (
     Rule("access", "", "AKIA[A-Z0-9]+", 20),
     Rule("hex", "", "[0-9a-f]+", 24),
 )
+KEY_LINE = "([A-Z]+ )*PRIVATE KEY( BLOCK)?-----"
+# Up to the END line; of a key without one, the lines that are surely its own.
+KEY_BODY = rf"((-?[\x00-,.-\x7F])*-----END {KEY_LINE}|([\x09-\x0D\x20]*[A-Za-z0-9+/=]{{16,}})*)"
 MORE_RULES = (
-    Rule("private_key", "-----BEGIN ([A-Z]+ )*", "PRIVATE KEY-----", 16),
+    Rule("private_key", "", f"-----BEGIN {KEY_LINE}", 16, KEY_BODY),
     Rule("github", "gh[pousr]_", "[A-Za-z0-9]+", 36),
     Rule("slack", "xox[abprs]-", "[A-Za-z0-9-]+", 10),
 )
@@ -198,7 +205,7 @@ class SecretScanner:
         self.rules = tuple(rules)
         self.search = Automaton([self._sign(r) for r in self.rules], search=True)
         self.heads = [Automaton([r.head], search=False) for r in self.rules]
-        self.whole = [Automaton([r.head + r.value], search=False) for r in self.rules]
+        self.whole = [Automaton([r.head + r.value + r.rest], search=False) for r in self.rules]
         self.first = [re.compile(b"[" + b"".join(re.escape(bytes([b])) for b in range(128) if self._can_start(w, b)) + b"]") for w in self.whole]
 
     @staticmethod
