@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm import jaccard_join, packing, pii, quality_model, repeated_spans
+from lakemart.llm.queries import tokenizer
 from lakemart.session import new_run_folder
 from lakemart.sources.tables import read_table
 
@@ -41,7 +42,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut documents to the context length and deal them into batches."""
-    return packing.pack_documents(docs, with_text=True).withColumnRenamed("id", "doc_id")
+    return packing.pack_documents(docs, tokenizer("piece_bpe_32k.model"), with_text=True).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -1,6 +1,6 @@
 """Packing of documents into batches for training with little padding.
 
-Texts are cut into pieces of at most ``context`` words.  The histogram of piece
+Texts are cut into pieces of at most ``context`` tokens.  The histogram of piece
 lengths, which has at most ``context`` entries, decides the length buckets: dynamic
 programming finds the boundaries with the least padding.  Inside a bucket,
 batches fill up to a token budget.
@@ -8,16 +8,22 @@ batches fill up to a token budget.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakemart.llm.piece_encoding import PieceEncoder
+
 CONTEXT = 2048
 BUCKETS = 12
 BUDGET = 65536
 SHARD = 50_000  # pieces that are dealt into batches together
-WORDS = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
+WORD = re.compile(r"[^\x20\x09-\x0D]")
 
 
 def best_boundaries(lengths: list[int], counts: list[int], buckets: int) -> list[int]:
@@ -46,32 +52,67 @@ def best_boundaries(lengths: list[int], counts: list[int], buckets: int) -> list
     return bounds[::-1]
 
 
-def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", context: int = CONTEXT,
+def cut_text(encoder: PieceEncoder, text: str, context: int) -> Iterator[tuple[str, int]]:
+    """Consecutive parts of a text, cut where tokens end, and how many tokens each has on its own: at most ``context``.
+
+    Only a single character that takes more tokens than that stays whole.
+    """
+    n = encoder.count(text)
+    if n <= context:
+        yield text, n
+        return
+    data, ends = text.encode(), encoder.encode(text)[2]
+    # Tokens of single bytes may end inside a character, where no text can be cut.
+    ends = ends[[e == len(data) or data[e] & 0xC0 != 0x80 for e in ends.tolist()]]
+    ends = np.unique(ends[ends > 0])
+    start = first = 0
+    while start < len(data):
+        last = min(first + context, len(ends)) - 1
+        while True:
+            part = data[start:ends[last]].decode()
+            n = encoder.count(part)
+            if n <= context or last == first:
+                break
+            last = max(first, last - (n - context))
+        if n > context and len(part) > 1:  # one token of the whole text that takes more on its own
+            ends = np.insert(ends, first, start + len(part[0].encode()))
+            continue
+        yield part, n
+        start, first = int(ends[last]), last + 1
+
+
+def pack_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", context: int = CONTEXT,
                    buckets: int = BUCKETS, budget: int = BUDGET, with_text: bool = False) -> DataFrame:
-    """``(id, piece, n_words, bucket, batch)`` for every piece of every document, and ``text`` if asked for.
+    """``(id, piece, n_tokens, bucket, batch)`` for every piece of every document, and ``text`` if asked for.
 
-    ``bucket`` is the length to which the pieces of a batch are padded; a batch
-    ``bucket-shard-number`` holds at most ``budget`` padded words, or one piece.  Only the last batch of a
+    ``model_path`` names the SentencePiece model whose tokens count.  ``bucket`` is
+    the length to which the pieces of a batch are padded; a batch
+    ``bucket-shard-number`` holds at most ``budget`` padded tokens, or one piece.  Only the last batch of a
     shard is not full.  Null texts and texts without a word give no piece;
     repeated rows are packed like others.
     """
-    words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORDS), 0)
-    rows = docs.select(F.col(id_col).alias("id"), words.alias("words") if with_text else F.regexp_count(text_col, F.lit(WORDS)).alias("n"))
-    if with_text:
-        rows = rows.withColumn("n", F.size("words"))
-    starts = F.sequence(F.lit(0), F.col("n") - 1, F.lit(context))
-    pieces = rows.where("n > 0").select("*", F.posexplode(starts).alias("piece", "start")).select(
-        "id", "piece", F.least(F.col("n") - F.col("start"), F.lit(context)).cast("int").alias("n_words"),
-        *([F.array_join(F.slice("words", F.col("start") + 1, context), "").alias("text")] if with_text else []))
-    histogram = pieces.groupBy("n_words").count().orderBy("n_words").collect()
+    with open(model_path, "rb") as file:
+        encoder = docs.sparkSession.sparkContext.broadcast(PieceEncoder(file.read()))
+
+    def cut(batches):
+        for batch in batches:
+            out = [(id_, piece, n, part) for id_, text in zip(batch["id"], batch["text"]) if WORD.search(text)
+                   for piece, (part, n) in enumerate(cut_text(encoder.value, text, context))]
+            yield pd.DataFrame(out, columns=["id", "piece", "n_tokens", "text"])[columns]
+
+    columns = ["id", "piece", "n_tokens", *(["text"] if with_text else [])]
+    kind = docs.schema[id_col].dataType.simpleString()
+    pieces = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+              .mapInPandas(cut, f"id {kind}, piece int, n_tokens int" + ", text string" * with_text).checkpoint())
+    histogram = pieces.groupBy("n_tokens").count().orderBy("n_tokens").collect()
     if not histogram:
-        return pieces.select("id", "piece", "n_words", F.lit(0).alias("bucket"), F.lit("").alias("batch"), *(["text"] if with_text else []))
+        return pieces.select("id", "piece", "n_tokens", F.lit(0).alias("bucket"), F.lit("").alias("batch"), *(["text"] if with_text else []))
     bounds = best_boundaries([r[0] for r in histogram], [r[1] for r in histogram], buckets)
     held = {b: sum(r[1] for r in histogram if low < r[0] <= b) for low, b in zip([0, *bounds], bounds)}
-    bucket = F.array_min(F.filter(F.array(*map(F.lit, bounds)), lambda b: b >= F.col("n_words")))
+    bucket = F.array_min(F.filter(F.array(*map(F.lit, bounds)), lambda b: b >= F.col("n_tokens")))
     shards = F.create_map(*[F.lit(x) for b in bounds for x in (b, -(-held[b] // SHARD))])
-    dealt = pieces.withColumn("bucket", bucket).withColumn("shard", F.pmod(F.xxhash64("id", "piece", "n_words"), shards[F.col("bucket")]))
+    dealt = pieces.withColumn("bucket", bucket).withColumn("shard", F.pmod(F.xxhash64("id", "piece", "n_tokens"), shards[F.col("bucket")]))
     place = F.row_number().over(Window.partitionBy("bucket", "shard").orderBy("id", "piece")) - 1
     number = F.floor(place / F.greatest(F.lit(1), F.floor(F.lit(budget) / F.col("bucket"))))
-    return dealt.select("id", "piece", "n_words", "bucket", F.concat_ws("-", "bucket", "shard", number).alias("batch"),
+    return dealt.select("id", "piece", "n_tokens", "bucket", F.concat_ws("-", "bucket", "shard", number).alias("batch"),
                         *(["text"] if with_text else []))

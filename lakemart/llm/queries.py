@@ -37,7 +37,7 @@ def words_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(_words_joined(F.col("text")), 256).alias("kept_sha256"))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
     """A vocabulary file of the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -56,8 +56,8 @@ def _span_report(found: DataFrame, base: tuple[str, ...]) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, base: str) -> DataFrame:
-    """The length bucket and batch of every document, cut to contexts of 2,048 words."""
-    return packing.pack_documents(_documents(spark, base)).withColumnRenamed("id", "doc_id")
+    """The length bucket and batch of every document, cut to contexts of 2,048 tokens."""
+    return packing.pack_documents(_documents(spark, base), tokenizer("piece_bpe_32k.model")).withColumnRenamed("id", "doc_id")
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
@@ -78,7 +78,7 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Exact token counts of documents, and whether they exceed a context of 4,096 tokens."""
-    counted = token_counts.count_tokens(_documents(spark, base), _tokenizer("piece_bpe_32k.model"))
+    counted = token_counts.count_tokens(_documents(spark, base), tokenizer("piece_bpe_32k.model"))
     return counted.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
 
 
@@ -90,7 +90,7 @@ def document_rules(spark: SparkSession, base: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Digests of the SentencePiece ids of every document, their places in the source, and the decoded text."""
-    encoded = piece_encoding.encode_documents(_documents(spark, base), _tokenizer("piece_bpe_32k.model"), digests=True)
+    encoded = piece_encoding.encode_documents(_documents(spark, base), tokenizer("piece_bpe_32k.model"), digests=True)
     return encoded.withColumnRenamed("id", "doc_id")
 
 
