@@ -57,17 +57,17 @@ def cut_text(encoder: PieceEncoder, text: str, context: int) -> Iterator[tuple[s
 
     Only a single character that takes more tokens than that stays whole.
     """
-    n = encoder.count(text)
-    if n <= context:
-        yield text, n
+    data, ends = text.encode(), encoder.ends(text)
+    if len(ends) <= context:
+        yield text, len(ends)
         return
-    data, ends = text.encode(), encoder.encode(text)[2]
     # Tokens of single bytes may end inside a character, where no text can be cut.
-    ends = ends[[e == len(data) or data[e] & 0xC0 != 0x80 for e in ends.tolist()]]
+    ends = ends[np.frombuffer(data + b" ", np.uint8)[ends] & 0xC0 != 0x80]
     ends = np.unique(ends[ends > 0])
     start = first = 0
     while start < len(data):
-        last = min(first + context, len(ends)) - 1
+        # A blank in front mostly takes a token of its own.
+        last = max(first, min(first + context - (data[start] == 32), len(ends)) - 1)
         while True:
             part = data[start:ends[last]].decode()
             n = encoder.count(part)

@@ -98,8 +98,8 @@ class PieceEncoder:
         self.map = CharacterMap(rules.get(2) or bytes(4))
         self.sizes = [1 if self.pieces.is_byte(i) else len(self.pieces.id_to_piece(i).replace("▁", " ").encode())
                       for i in range(self.pieces.vocab_size())]
+        self.lengths = np.array(self.sizes)
         self.words: dict[str, tuple[str, bytes, str, int]] = {}
-        self.counts: dict[str, int] = {}
 
     def normalise(self, text: str) -> tuple[str, np.ndarray | None]:
         """The text as the model sees it, with a space in front, and the source byte where each of its bytes ends.
@@ -150,19 +150,16 @@ class PieceEncoder:
         return ",".join(ids), sum(counts), reach if ends is None else ends[reach], " ".join(decoded)
 
     def count(self, text: str) -> int:
-        """Number of pieces of a text, without the pieces."""
-        if not text:
-            return 0
-        words = WORD.findall(self.normalise(text)[0])
-        try:
-            return sum(map(self.counts.__getitem__, words))
-        except KeyError:
-            if len(self.counts) > MOST_KEPT:
-                self.counts.clear()
-            new = [w for w in dict.fromkeys(words) if w not in self.counts]
-            # A last space would be taken for an empty text, but is one piece.
-            self.counts.update((w, len(ids) or 1) for w, ids in zip(new, self.pieces.encode([w[1:] for w in new], num_threads=1)))
-            return sum(map(self.counts.__getitem__, words))
+        """Number of pieces of a text."""
+        return len(self.pieces.encode(text))
+
+    def ends(self, text: str) -> np.ndarray:
+        """The source byte where each piece ends."""
+        ids = self.pieces.encode(text)
+        if not ids:
+            return np.zeros(0, np.int64)
+        reach, ends = np.cumsum(self.lengths[ids]) - 1, self.normalise(text)[1]
+        return reach if ends is None else ends[reach]
 
 
 def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text",
