@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm import (fingerprints, jaccard_join, packing, pii, piece_encoding, quality_model, quality_rules, repeated_spans,
-                          secrets, token_counts)
+from lakemart.llm import (fingerprints, jaccard_join, lexical_search, packing, pii, piece_encoding, quality_model, quality_rules,
+                          repeated_spans, secrets, token_counts, vector_search)
 from lakemart.sources.tables import read_table
 
 
@@ -97,3 +97,16 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Mail and network addresses, card and phone numbers in documents, and words that give them away."""
     return _span_report(pii.find_personal_data(_documents(spark, base)), pii.KINDS[:-1])
+
+
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that suit each benchmark item's text best."""
+    found = lexical_search.search(_documents(spark, base), read_table(spark, base, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth one."""
+    vectors = read_table(spark, base, "embeddings").select("vec_id", "embedding")
+    found = vector_search.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
