@@ -104,12 +104,13 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [t.encode().split() for t in batch["text"]]
-            found = [find_runs(words, least) for words in texts]
-            yield pd.DataFrame({
-                "id": batch["id"], "n_words": [len(words) for words in texts],
-                "runs": [[dict(zip(("start", "length", "period"), run)) for run in runs] for runs in found],
-                "collapsed": [b" ".join(without_repeats(words, runs)).decode() for words, runs in zip(texts, found)]})
+            found = []
+            for text in batch["text"]:
+                words = text.encode().split()
+                runs = find_runs(words, least)
+                found.append((len(words), [dict(zip(("start", "length", "period"), run)) for run in runs],
+                              b" ".join(without_repeats(words, runs)).decode()))
+            yield pd.DataFrame(found, columns=["n_words", "runs", "collapsed"]).assign(id=batch["id"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
