@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,3 +87,15 @@ def parse_idr_amount(col: Column) -> Column:
 def parse_grouped_int(col: Column) -> Column:
     """``1,234,567`` -> 1234567 (bigint); commas are thousands separators."""
     return F.regexp_replace(col, ",", "").try_cast("bigint")
+
+
+@cache
+def _decimal_digits() -> tuple[str, str]:
+    """Every character that counts as a decimal digit, and the ASCII digit of the same value."""
+    digits = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isdecimal()]
+    return "".join(digits), "".join(str(unicodedata.decimal(c)) for c in digits)
+
+
+def parse_year(col: Column) -> Column:
+    """A year in the digits of any script as an int; anything else is null."""
+    return F.translate(col, *_decimal_digits()).try_cast("int")

@@ -20,16 +20,24 @@ def max_id(dim: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def extend_dimension(dim: DataFrame, names: DataFrame, name_col: str, id_col: str) -> DataFrame:
+def extend_dimension(dim: DataFrame, names: DataFrame, name_col: str, id_col: str, first: str | None = None) -> DataFrame:
     """New dimension rows ``(id_col, name_col)`` for names not yet stored.
 
     New members get ids ``max stored id + 1, + 2, ...`` in ascending code-point
     order of the name (Spark compares strings by UTF-8 bytes, which is
     code-point order); stored ids never change.  Numbering runs through a
     range-partitioned sort, not a single-task window.
+
+    With a column ``first`` of ``names``, members are numbered by the smallest
+    value that they occur with, then by name: several batches loaded at once
+    give the ids of batches loaded one by one.
     """
     fresh = new_members(names, dim, name_col)
-    return consecutive_ids(fresh, [name_col], id_col, start=max_id(dim, id_col) + 1) \
+    order = [name_col]
+    if first:
+        fresh = fresh.join(names.groupBy(name_col).agg(F.min(first).alias("_first")), name_col)
+        order = ["_first", name_col]
+    return consecutive_ids(fresh, order, id_col, start=max_id(dim, id_col) + 1) \
         .select(id_col, name_col)
 
 

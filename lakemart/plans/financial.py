@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.dates import year_start_key
 from lakemart.functions.files import category, extension, report_kind
-from lakemart.functions.numbers import parse_grouped_int, parse_idr_amount
+from lakemart.functions.numbers import parse_grouped_int, parse_idr_amount, parse_year
 from lakemart.functions.text import file_name
 from lakemart.operators.keys import extend_dimension
 from lakemart.sources.documents import extract_texts
@@ -110,21 +110,22 @@ def _competitor_docs(docs: DataFrame) -> DataFrame:
         .where(F.lower("text").contains("competitor"))
 
 
-def competitor_records(docs: DataFrame) -> DataFrame:
+def competitor_records(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One Annual record per match of the loose competitor pattern, left to right.
 
-    ``docs`` are :func:`report_documents` rows (with ``kind``).
+    ``docs`` are :func:`report_documents` rows (with ``kind``); their columns
+    named in ``keep`` (such as ``path``) are carried along.
     """
     d = _competitor_docs(docs)
     groups = [F.regexp_extract_all("text", F.lit(COMPETITOR_PATTERN), i).alias(f"g{i}") for i in (1, 2, 3, 4)]
-    matches = d.select("file_name", F.arrays_zip(*groups).alias("m"))
-    rows = matches.select("file_name", F.inline_outer("m")).where(F.col("g1").isNotNull())
+    matches = d.select("file_name", *keep, F.arrays_zip(*groups).alias("m"))
+    rows = matches.select("file_name", *keep, F.inline_outer("m")).where(F.col("g1").isNotNull())
     return rows.select(F.col("file_name").alias("original_filename"),
                        competitor_name(F.col("g1")).alias("company_name"),
-                       F.col("g2").cast("int").alias("report_year"),
+                       parse_year(F.col("g2")).alias("report_year"),
                        F.lit(REPORT_TYPE).alias("report_type"),
                        parse_grouped_int(F.col("g3")).alias("extracted_revenue"),
-                       parse_grouped_int(F.col("g4")).alias("extracted_net_profit"))
+                       parse_grouped_int(F.col("g4")).alias("extracted_net_profit"), *keep)
 
 
 def competitor_records_strict(docs: DataFrame) -> DataFrame:
@@ -149,12 +150,12 @@ def competitor_records_strict(docs: DataFrame) -> DataFrame:
     return parsed.where((F.col("revenue") != "") & (F.col("income") != "")).select(
         F.col("file_name").alias("original_filename"),
         competitor_name(F.col("name")).alias("company_name"),
-        F.col("year").cast("int").alias("report_year"), F.lit(REPORT_TYPE).alias("report_type"),
+        parse_year(F.col("year")).alias("report_year"), F.lit(REPORT_TYPE).alias("report_type"),
         parse_grouped_int(F.col("revenue")).alias("extracted_revenue"),
         parse_grouped_int(F.col("income")).alias("extracted_net_profit"))
 
 
-def narrative_records(docs: DataFrame, company: str = NARRATIVE_COMPANY) -> DataFrame:
+def narrative_records(docs: DataFrame, company: str = NARRATIVE_COMPANY, keep: tuple[str, ...] = ()) -> DataFrame:
     """One record per narrative report: first fiscal year, gross revenue, net profit (each nullable)."""
     d = docs.where((F.col("kind") == "narrative") & F.col("text").isNotNull())
 
@@ -162,10 +163,10 @@ def narrative_records(docs: DataFrame, company: str = NARRATIVE_COMPANY) -> Data
         return F.nullif(F.regexp_extract("text", pattern, 1), F.lit(""))
 
     return d.select(F.col("file_name").alias("original_filename"), F.lit(company).alias("company_name"),
-                    first(FISCAL_YEAR_PATTERN).cast("int").alias("report_year"),
+                    parse_year(first(FISCAL_YEAR_PATTERN)).alias("report_year"),
                     F.lit(REPORT_TYPE).alias("report_type"),
                     parse_idr_amount(first(GROSS_REVENUE_PATTERN)).alias("extracted_revenue"),
-                    parse_idr_amount(first(NET_PROFIT_PATTERN)).alias("extracted_net_profit"))
+                    parse_idr_amount(first(NET_PROFIT_PATTERN)).alias("extracted_net_profit"), *keep)
 
 
 def stage_financial_records(competitor: DataFrame, narrative: DataFrame) -> DataFrame:
@@ -187,22 +188,21 @@ def financial_records_from_landing(landing: DataFrame) -> tuple[DataFrame, DataF
 # Warehouse side
 # --------------------------------------------------------------------------
 
-def extend_companies(companies: DataFrame, records: DataFrame) -> DataFrame:
-    """New company rows (ids in code-point order of the exact name)."""
-    names = records.select("company_name")
-    fresh = extend_dimension(companies.select("company_id", "company_name"), names,
-                             "company_name", "company_id")
+def extend_companies(companies: DataFrame, records: DataFrame, first: str | None = None) -> DataFrame:
+    """New company rows (ids by the column ``first`` of the records, then in code-point order of the exact name)."""
+    fresh = extend_dimension(companies.select("company_id", "company_name"), records,
+                             "company_name", "company_id", first)
     return fresh.select("company_id", "company_name", F.lit(None).cast("string").alias("industry"),
                         F.current_timestamp().cast("timestamp_ntz").alias("modified_date"))
 
 
-def financial_facts(records: DataFrame, companies: DataFrame) -> DataFrame:
-    """One fact per staged record, dated 1 January of the report year (no row id yet)."""
+def financial_facts(records: DataFrame, companies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One fact per staged record, dated 1 January of the report year (no row id yet), with the columns ``keep``."""
     c = companies.select(F.col("company_name").alias("_cn"), "company_id")
     return records.join(c, records.company_name == c._cn, "inner").select(
         year_start_key(F.col("report_year")).alias("datekey"), "company_id",
         F.col("extracted_revenue").alias("revenue"), F.col("extracted_net_profit").alias("net_profit"),
-        "report_type")
+        "report_type", *keep)
 
 
 def financial_summary(facts: DataFrame, calendar: DataFrame, companies: DataFrame,

@@ -33,7 +33,7 @@ from lakemart.schemas import (DIM_COMPANY, DIM_DATE, DIM_SENTIMENT_CATEGORY, DIM
                               FACT_WAREHOUSE_TEMPERATURE, SENTIMENT_SEEDS, STAGING_TABLES,
                               WAREHOUSE_TABLES)
 from lakemart.sources.tables import LEXICON_TABLE, SALES_SOURCE_TABLES, SourceTables
-from lakemart.storage import (Layout, append_table, read_table_or_empty, replace_table,
+from lakemart.storage import (Layout, append_table, new_version, publish, read_table_or_empty, replace_table,
                               write_csv)
 
 log = logging.getLogger(__name__)
@@ -346,23 +346,25 @@ def create_tables(spark: SparkSession, layout: Layout) -> None:
                    DIM_SENTIMENT_CATEGORY)
 
 
-def reset_tables(spark: SparkSession, layout: Layout) -> None:
-    """Empty every warehouse and staging table by replacing it with an empty typed table."""
-    for name, schema in WAREHOUSE_TABLES.items():
-        replace_table(spark.createDataFrame([], schema), layout.warehouse(name))
-    for name, schema in STAGING_TABLES.items():
-        replace_table(spark.createDataFrame([], schema), layout.staging(name))
-
-
 def warehouse_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     rows = [(n, _count(spark, layout.warehouse(n), s)) for n, s in WAREHOUSE_TABLES.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def refresh_warehouse(spark: SparkSession, tables: SourceTables, landing: DataFrame, layout: Layout,
-                      as_of: dt.date) -> DataFrame:
-    """Empty the warehouse and staging, rebuild the sales mart, then the lake marts."""
-    reset_tables(spark, layout)
+def refresh_warehouse(spark: SparkSession, tables: SourceTables, landing: DataFrame, root: str,
+                      as_of: dt.date, stop_after: str | None = None) -> DataFrame:
+    """Build sales mart and lake marts from nothing in a new folder under ``root``, then publish it.
+
+    Readers go on with the warehouse published before until the new one is
+    complete (see :func:`lakemart.storage.published`).  A refresh that fails or
+    is stopped after a lake step publishes nothing and needs no repair.  Returns
+    the row count of every warehouse table.
+    """
+    layout = new_version(root)
+    create_tables(spark, layout)
     build_sales_mart(spark, tables, layout)
-    build_lake_marts(spark, landing, tables[LEXICON_TABLE], layout, as_of)
+    failed = build_lake_marts(spark, landing, tables[LEXICON_TABLE], layout, as_of, stop_after).where("status = 'failed'").collect()
+    if failed:
+        raise RuntimeError("Lake areas not loaded: " + ", ".join(r.area for r in failed))
+    publish(spark, root, layout)
     return warehouse_counts(spark, layout)

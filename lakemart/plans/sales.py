@@ -17,13 +17,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import date_key
 from lakemart.functions.numbers import line_total, line_total_rate
 from lakemart.functions.text import full_name
+from lakemart.merged_table import MergedTable
 from lakemart.plans.calendar import CALENDAR_START
+from lakemart.schemas import CURRENT_ORDER_LINES
 from lakemart.sources.tables import SourceTables
 
 def date_key_of(day: dt.date) -> int:
@@ -96,6 +98,31 @@ def order_lines(detail: DataFrame) -> DataFrame:
                          F.col("unitpricediscount").alias("unitpricedisc"))
 
 
+def line_versions(detail: DataFrame) -> DataFrame:
+    """Order lines with the time of their last change; a corrected line has a row for each version."""
+    return detail.select("salesorderdetailid", "salesorderid", "productid", F.col("orderqty").alias("qtyproduct"),
+                         "unitprice", F.col("unitpricediscount").alias("unitpricedisc"), "modifieddate")
+
+
+def current_lines_table(spark: SparkSession, path: str, rows_per_part: int = 1 << 22) -> MergedTable:
+    """The stored table of current order lines, one row per line id."""
+    return MergedTable(spark, path, CURRENT_ORDER_LINES, "salesorderdetailid", "modifieddate", rows_per_part)
+
+
+def merge_months(table: MergedTable, versions: DataFrame) -> None:
+    """Merge line versions month by month of their last change, oldest first.
+
+    Each month is a range of ``modifieddate`` that reaches the scan, so a month
+    reads its own row groups only.
+    """
+    first, last = versions.agg(F.min("modifieddate"), F.max("modifieddate")).first()
+    month = first and first.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    while month and month <= last:
+        following = (month + dt.timedelta(days=32)).replace(day=1)
+        table.merge(versions.where((F.col("modifieddate") >= _ntz(month.date())) & (F.col("modifieddate") < _ntz(following.date()))))
+        month = following
+
+
 def order_headers(header: DataFrame, customer: DataFrame) -> DataFrame:
     """Order headers with the customer's store and the salesperson as employee.
 

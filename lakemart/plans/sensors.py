@@ -111,8 +111,8 @@ def _accepted(readings: DataFrame) -> DataFrame:
         .withColumn("reading_ts", ts).withColumn("date", ts.cast("date"))
 
 
-def daily_partials(readings: DataFrame) -> DataFrame:
-    """Exact per (date, zone_id) sums and counts of accepted readings.
+def daily_partials(readings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Exact per (date, zone_id) sums and counts of accepted readings, apart for each value of the columns ``by``.
 
     Partial aggregates add up: the summary of several batches is the summary
     of their summed partials (see the streaming summary).
@@ -120,17 +120,17 @@ def daily_partials(readings: DataFrame) -> DataFrame:
     acc = _accepted(readings)
     temp = parse_measure(F.col("temperature_c"))
     hum = parse_measure(F.col("humidity_percent"))
-    return acc.groupBy("date", "zone_id").agg(
+    return acc.groupBy(*by, "date", "zone_id").agg(
         F.sum(temp).alias("temp_sum"), F.count(temp).alias("temp_n"),
         F.sum(hum).alias("hum_sum"), F.count(hum).alias("hum_n"))
 
 
-def summary_from_partials(partials: DataFrame) -> DataFrame:
+def summary_from_partials(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Daily means (2 places, ties to even) from summed partials."""
-    total = partials.groupBy("date", "zone_id").agg(
+    total = partials.groupBy(*by, "date", "zone_id").agg(
         F.sum("temp_sum").alias("temp_sum"), F.sum("temp_n").alias("temp_n"),
         F.sum("hum_sum").alias("hum_sum"), F.sum("hum_n").alias("hum_n"))
-    return total.select("date", "zone_id",
+    return total.select(*by, "date", "zone_id",
                         mean_half_even(F.col("temp_sum"), F.col("temp_n")).alias("avg_temperature_c"),
                         mean_half_even(F.col("hum_sum"), F.col("hum_n")).alias("avg_humidity_percent"))
 
@@ -148,18 +148,18 @@ def daily_sensor_summary(files: DataFrame) -> DataFrame:
 # Warehouse loads and reports
 # --------------------------------------------------------------------------
 
-def temperature_facts(summary: DataFrame, zones: DataFrame) -> DataFrame:
-    """One fact per summary row: date key, zone id, the two means (no row id yet)."""
+def temperature_facts(summary: DataFrame, zones: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One fact per summary row: date key, zone id, the two means (no row id yet), and the columns ``keep``."""
     z = zones.select(F.col("zone_name").alias("_zn"), F.col("zone_id").alias("_zid"))
     return (summary.join(z, summary.zone_id == z._zn, "inner")
             .select(date_key(F.col("date")).alias("datekey"), F.col("_zid").alias("zone_id"),
-                    "avg_temperature_c", "avg_humidity_percent"))
+                    "avg_temperature_c", "avg_humidity_percent", *keep))
 
 
-def extend_zones(zones: DataFrame, summary: DataFrame) -> DataFrame:
-    """New zone dimension rows for zone names in ``summary`` not yet stored."""
-    names = summary.select(F.col("zone_id").alias("zone_name"))
-    return extend_dimension(zones, names, "zone_name", "zone_id")
+def extend_zones(zones: DataFrame, summary: DataFrame, first: str | None = None) -> DataFrame:
+    """New zone dimension rows for zone names in ``summary`` not yet stored, numbered by the column ``first``, then by name."""
+    names = summary.withColumn("zone_name", F.col("zone_id"))
+    return extend_dimension(zones, names, "zone_name", "zone_id", first)
 
 
 def warehouse_temperatures(facts: DataFrame, calendar: DataFrame, zones: DataFrame,

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import date_key
@@ -51,47 +51,48 @@ def social_files(landing: DataFrame, ext: str) -> DataFrame:
         .where((category(name) == "social") & (extension(name) == ext))
 
 
-def read_post_text_lines(landing: DataFrame) -> DataFrame:
+def read_post_text_lines(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per line of every social text file (undecodable files give none).
 
     A break at the very end does not start another line; empty and
-    white-space lines are kept, untrimmed.
+    white-space lines are kept, untrimmed.  ``keep`` names file columns to carry along.
     """
     text = utf8_text(F.col("content"))
-    files = social_files(landing, "txt").select("path", text.alias("text")).where(F.col("text").isNotNull())
+    files = social_files(landing, "txt").select("path", *keep, text.alias("text")).where(F.col("text").isNotNull())
     parts = F.split(F.col("text"), LINE_BREAK_PATTERN)
     ends_with_break = F.col("text").rlike(f"({LINE_BREAK_PATTERN})$") | (F.col("text") == "")
     lines = F.when(ends_with_break, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return files.select("path", F.posexplode_outer(lines).alias("pos", "text")).where(F.col("pos").isNotNull()) \
-        .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "text")
+    return files.select("path", *keep, F.posexplode_outer(lines).alias("pos", "text")).where(F.col("pos").isNotNull()) \
+        .select("path", *keep, (F.col("pos") + 1).cast("int").alias("line_no"), "text")
 
 
-def read_post_csv_column(landing: DataFrame, column: str = POST_TEXT_COLUMN, stamp_column: str | None = None) -> DataFrame:
+def read_post_csv_column(landing: DataFrame, column: str = POST_TEXT_COLUMN, stamp_column: str | None = None,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-empty ``tweet_text`` values of social CSV files; files without the column add nothing.
 
     With ``stamp_column`` each row also has that column's value as ``stamp``, null where the file lacks it.
     """
     text = utf8_text(F.col("content"))
-    files = social_files(landing, "csv").select("path", csv_records(text).alias("records")) \
+    files = social_files(landing, "csv").select("path", *keep, csv_records(text).alias("records")) \
         .where(F.size("records") > 0)
     header = csv_fields(F.get(F.col("records"), 0))
     places = {"at": column, **({"stamp_at": stamp_column} if stamp_column else {})}
-    located = files.select("path", *[F.array_position(header, F.lit(name)).alias(at) for at, name in places.items()],
+    located = files.select("path", *keep, *[F.array_position(header, F.lit(name)).alias(at) for at, name in places.items()],
                            F.slice("records", 2, 1 << 30).alias("data")) \
         .where(F.col("at") > 0)
-    exploded = located.select("path", *places, F.posexplode_outer("data").alias("pos", "record")) \
+    exploded = located.select("path", *keep, *places, F.posexplode_outer("data").alias("pos", "record")) \
         .where(F.col("pos").isNotNull())
     cell = lambda at: F.get(csv_fields(F.col("record")), (F.col(at) - 1).cast("int"))
-    return exploded.select("path", (F.col("pos") + 1).cast("int").alias("record_no"), cell("at").alias("tweet_text"),
+    return exploded.select("path", *keep, (F.col("pos") + 1).cast("int").alias("record_no"), cell("at").alias("tweet_text"),
                            *([cell("stamp_at").alias("stamp")] if stamp_column else [])) \
         .where(F.col("tweet_text").isNotNull())
 
 
-def collect_posts(landing: DataFrame) -> DataFrame:
-    """Posts from social text lines and CSV columns, stacked into one ``tweet_text`` column."""
-    lines = read_post_text_lines(landing).select("path", F.col("line_no").alias("post_no"),
-                                                 F.col("text").alias("tweet_text"))
-    cells = read_post_csv_column(landing).select("path", F.col("record_no").alias("post_no"), "tweet_text")
+def collect_posts(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Posts from social text lines and CSV columns, stacked into one ``tweet_text`` column; ``keep`` names file columns to carry along."""
+    lines = read_post_text_lines(landing, keep).select("path", *keep, F.col("line_no").alias("post_no"),
+                                                       F.col("text").alias("tweet_text"))
+    cells = read_post_csv_column(landing, keep=keep).select("path", *keep, F.col("record_no").alias("post_no"), "tweet_text")
     return lines.unionByName(cells)
 
 
@@ -167,22 +168,21 @@ def sentiment_by_brand(posts: DataFrame, lexicon: DataFrame, brands: DataFrame)
             .groupBy("brand").agg(F.count("*").alias("post_count"), F.avg("score").alias("mean_sentiment")))
 
 
-def stage_posts(posts: DataFrame, as_of: dt.date, lexicon: DataFrame | None = None) -> DataFrame:
+def stage_posts(posts: DataFrame, as_of: dt.date | Column, lexicon: DataFrame | None = None) -> DataFrame:
     """Staging rows: one per non-blank post, with top words, run date and provenance.
 
     With a lexicon, posts are also scored and labelled.
 
-    Posts are dated by the run date ``as_of`` (their own stamp prefixes are
-    not parsed) and carry a constant provenance label.
+    Posts are dated by the run date ``as_of``, a date or a column of ``posts``
+    (their own stamp prefixes are not parsed), and carry a constant provenance label.
     """
     cols = ["path", "post_no", "tweet_text"]
-    tokens = posts.select(*cols, tokenize(F.col("tweet_text")).alias("_tokens"))
+    tokens = posts.select(*cols, F.lit(as_of).alias("date_processed"), tokenize(F.col("tweet_text")).alias("_tokens"))
     out = with_top_words(tokens, F.col("_tokens"), "top_words", TOP_WORDS_PER_POST).drop("_tokens")
     if lexicon is not None:
         out = out.withColumn("sentiment_score", sentiment_score(F.col("tweet_text"), lexicon)) \
             .withColumn("sentiment_category", sentiment_category(F.col("sentiment_score")))
     out = out.withColumn("top_words_json", format_word_counts(F.col("top_words"))) \
-        .withColumn("date_processed", F.lit(as_of)) \
         .withColumn("original_filename", F.lit(PROVENANCE))
     order = cols + (["sentiment_score", "sentiment_category"] if lexicon is not None else []) + \
         ["top_words", "top_words_json", "date_processed", "original_filename"]

@@ -11,7 +11,7 @@ from lakemart.queries.lake import landing
 from lakemart.schemas import WAREHOUSE_TABLES
 from lakemart.session import new_run_folder
 from lakemart.sources.tables import LEXICON_TABLE, read_table
-from lakemart.storage import Layout, read_table_or_empty
+from lakemart.storage import Layout, published, read_table_or_empty
 
 # Run date of staged posts unless one is given.
 DEFAULT_AS_OF = dt.date(2026, 4, 1)
@@ -33,7 +33,7 @@ def stored_tables(spark: SparkSession, base: str, area: str, root: str | None, *
                   as_of: dt.date = DEFAULT_AS_OF) -> list[DataFrame]:
     """Warehouse tables of an area, from ``root`` if given, else from a load into a new folder."""
     if root:
-        layout = Layout(root)
+        layout = published(spark, root)
     else:
         job = _job(spark, base, area, as_of)
         job.run_area(area)

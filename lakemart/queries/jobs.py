@@ -11,12 +11,14 @@ from lakemart.plans import jobs as J
 from lakemart.plans import key_checks as K
 from lakemart.plans import sales as S
 from lakemart.plans.calendar import dim_date
+from lakemart.plans.lake_batches import LakeBatches
+from lakemart.plans.late_sales import LateSales, last_arrival
 from lakemart.queries import financial, sensors, social
 from lakemart.queries.areas import DEFAULT_AS_OF, stored_tables
 from lakemart.queries.lake import landing
 from lakemart.session import new_run_folder
 from lakemart.sources.tables import LEXICON_TABLE, SourceTables, read_table
-from lakemart.storage import Layout
+from lakemart.storage import Layout, published
 
 
 # Fact and dimension of each lake area.
@@ -50,15 +52,37 @@ def check_lake_fact_keys(spark: SparkSession, base: str) -> DataFrame:
     return K.check_lake_fact_keys(tables)
 
 
+def append_lake_batches(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Load the landing files' months that the warehouse lacks, each as a batch of its own, and report all batches."""
+    batches = LakeBatches(spark, _layout(spark, root, "lake-batches"))
+    batches.load(landing(spark, base), read_table(spark, base, LEXICON_TABLE))
+    return batches.report()
+
+
+def load_late_sales_facts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Load the sales of all months, each line once its dimension rows have arrived, and report rows by order and load month."""
+    tables, sales = SourceTables(spark, base), LateSales(spark, _layout(spark, root, "late-sales"))
+    sales.load(tables, last_arrival(tables))
+    return sales.report()
+
+
+def merge_corrected_order_lines(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Merge the order lines of each month into the stored table of current lines and return that table."""
+    table = S.current_lines_table(spark, _layout(spark, root, "order-lines").warehouse("current_order_lines"))
+    S.merge_months(table, S.line_versions(read_table(spark, base, "raw_salesorderdetail")))
+    return table.read()
+
+
 def refresh_warehouse(spark: SparkSession, base: str, root: str | None = None,
                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return J.refresh_warehouse(spark, SourceTables(spark, base), landing(spark, base),
-                               _layout(spark, root, "warehouse"), as_of)
+                               root or new_run_folder(spark, "warehouse"), as_of)
 
 
 def dashboard_reports(spark: SparkSession, root: str) -> DataFrame:
     """Lines of all dashboard reports, ``(report, label, report_date, value)``, from the stored warehouse under ``root``."""
-    stored = lambda name: spark.read.parquet(Layout(root).warehouse(name))
+    warehouse = published(spark, root)
+    stored = lambda name: spark.read.parquet(warehouse.warehouse(name))
     nothing = F.lit(None)
 
     def lines(report: str, rows: DataFrame, label: str, value: str, date: Column = nothing) -> DataFrame:
@@ -79,3 +103,40 @@ def serve_dashboard_reports(spark: SparkSession, base: str) -> DataFrame:
     build_sales_mart(spark, base, root)
     build_lake_marts(spark, base, root)
     return dashboard_reports(spark, root)
+
+
+# SQL statements of the stored tables (DuckDB dialect).
+
+CURRENT_ORDER_LINES_SQL = """
+SELECT salesorderdetailid, salesorderid, productid, orderqty AS qtyproduct, unitprice, unitpricediscount AS unitpricedisc, modifieddate
+FROM (SELECT DISTINCT ON (salesorderdetailid) * FROM raw_salesorderdetail ORDER BY salesorderdetailid, modifieddate DESC)
+"""
+
+LATE_SALES_SQL = """
+WITH customers AS (
+  SELECT customerid, greatest(strftime(c.modifieddate, '%Y-%m'), strftime(p.modifieddate, '%Y-%m')) AS month
+  FROM raw_customer c JOIN raw_person p ON c.personid = p.businessentityid
+), employees AS (
+  SELECT DISTINCT e.businessentityid AS id
+  FROM raw_employee e JOIN raw_person p USING (businessentityid)
+  JOIN raw_employeedepartmenthistory h ON h.businessentityid = e.businessentityid AND h.enddate IS NULL
+  JOIN raw_department d ON d.departmentid = h.departmentid
+), checked AS (
+  SELECT strftime(h.orderdate, '%Y-%m') AS order_month, d.orderqty * (d.unitprice - d.unitpricediscount) AS amount,
+         [strftime(p.modifieddate, '%Y-%m'), c.month, strftime(s.modifieddate, '%Y-%m'), strftime(v.modifieddate, '%Y-%m')] AS months,
+         (d.productid IS NULL OR p.productid IS NOT NULL) AND (h.customerid IS NULL OR c.customerid IS NOT NULL)
+         AND (rc.storeid IS NULL OR s.businessentityid IS NOT NULL) AND (pv.businessentityid IS NULL OR v.businessentityid IS NOT NULL)
+         AND (h.salespersonid IS NULL OR e.id IS NOT NULL) AS complete
+  FROM raw_salesorderdetail d JOIN raw_salesorderheader h USING (salesorderid)
+  LEFT JOIN raw_customer rc ON rc.customerid = h.customerid
+  LEFT JOIN raw_productvendor pv ON pv.productid = d.productid
+  LEFT JOIN raw_product p ON p.productid = d.productid
+  LEFT JOIN customers c ON c.customerid = h.customerid
+  LEFT JOIN raw_store s ON s.businessentityid = rc.storeid
+  LEFT JOIN raw_vendor v ON v.businessentityid = pv.businessentityid
+  LEFT JOIN employees e ON e.id = h.salespersonid
+)
+SELECT order_month, CASE WHEN complete THEN greatest(order_month, list_max(months)) END AS load_month,
+       count(*) AS fact_rows, CAST(sum(amount) AS DECIMAL(38,4)) AS total_sales
+FROM checked GROUP BY ALL
+"""

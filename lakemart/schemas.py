@@ -15,6 +15,8 @@ DIM_COMPANY = "company_id bigint, company_name string, industry string, modified
 FACT_SALES = ("factid bigint, productid bigint, customerid bigint, storeid bigint, vendorid bigint, "
               "employeeid bigint, datekey int, qtyproduct int, unitprice decimal(19,4), "
               "unitpricedisc decimal(19,4), totalpenjualan decimal(38,4)")
+CURRENT_ORDER_LINES = ("salesorderdetailid bigint, salesorderid bigint, productid bigint, qtyproduct int, "
+                       "unitprice decimal(19,4), unitpricedisc decimal(19,4), modifieddate timestamp_ntz")
 FACT_WAREHOUSE_TEMPERATURE = ("fact_temp_id bigint, datekey int, zone_id bigint, "
                               "avg_temperature_c double, avg_humidity_percent double")
 FACT_SOCIAL_MEDIA_SENTIMENT = ("fact_sentiment_id bigint, datekey int, sentiment_id bigint, "

@@ -9,6 +9,9 @@ Layout under ``root``::
     tables/warehouse/<name>       dimensions and facts (Parquet)
     tables/rejects/<name>         rows a job could not use, with the reason
 
+A root that is refreshed as a whole holds one such layout per refresh under
+``versions/`` and the log ``published``, whose last line names the one to read.
+
 Parquet has no constraints or MERGE, so keys are enforced by the operators
 (insert-if-absent, stable surrogate keys).  Jobs assume one writer, write
 dimensions before facts, and never overwrite a path that the same plan reads.
@@ -16,12 +19,17 @@ dimensions before facts, and never overwrite a path that the same plan reads.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+PUBLISHED = "number int, version string"
+
+
 class Layout:
     """Paths of every table a job writes under one root folder."""
 
@@ -52,6 +60,24 @@ class Layout:
         return f"{self.root}/tables/source/{name}"
 
 
+def new_version(root: str) -> Layout:
+    """A new empty folder under ``root`` for a version of the warehouse that nobody reads yet."""
+    return Layout(f"{root.rstrip('/')}/versions/{uuid.uuid4().hex[:12]}")
+
+
+def publish(spark: SparkSession, root: str, version: Layout) -> None:
+    """Make ``version`` the warehouse that readers of ``root`` find, by appending one line to its log."""
+    number = read_stored(spark, f"{root.rstrip('/')}/published", PUBLISHED).count() + 1
+    line = spark.range(1).select(F.lit(number).alias("number"), F.lit(version.root.rsplit("/", 1)[1]).alias("version"))
+    append_table(line, f"{root.rstrip('/')}/published")
+
+
+def published(spark: SparkSession, root: str) -> Layout:
+    """The last published version under ``root``; ``root`` itself where none was ever published."""
+    last = read_stored(spark, f"{root.rstrip('/')}/published", PUBLISHED).agg(F.max(F.struct("number", "version"))).first()[0]
+    return Layout(f"{root.rstrip('/')}/versions/{last['version']}" if last else root)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the table at ``path``, replacing its schema and rows."""
     writer = df.write.mode("overwrite")
@@ -81,6 +107,14 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType | str
         return spark.createDataFrame([], schema)
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path`` with its declared columns, partition columns included; empty when it was never written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV export with a header line, replacing earlier output.
 

@@ -8,7 +8,7 @@ import pytest
 
 from lakemart.plans import jobs as J
 from lakemart.sources.tables import LANDING_TABLE, LEXICON_TABLE, SourceTables, read_table
-from lakemart.storage import Layout
+from lakemart.storage import Layout, published
 
 AS_OF = dt.date(2026, 4, 1)
 
@@ -45,13 +45,19 @@ def test_lake_marts_restart_equals_single_run(spark, sf_small, tmp_path, stop_af
         assert a == b, name
 
 
-def test_refresh_reports_every_table(spark, sf_small, tmp_path):
-    layout = Layout(str(tmp_path / "full"))
-    out = _counts(J.refresh_warehouse(spark, SourceTables(spark, sf_small),
-                                      read_table(spark, sf_small, LANDING_TABLE), layout, AS_OF))
-    assert len(out) == 13
-    assert out["dim_sentiment_category"][0] >= 3
-    assert out["dim_date"][0] >= 5844
+def test_readers_see_finished_refreshes_only(spark, sf_small, tmp_path):
+    root, tables, landing = str(tmp_path / "full"), SourceTables(spark, sf_small), read_table(spark, sf_small, LANDING_TABLE)
+    early = landing.where("modified_at < timestamp_ntz'2025-01-01'")
+    first = _counts(J.refresh_warehouse(spark, tables, early, root, AS_OF))
+    assert len(first) == 13 and first["dim_sentiment_category"] == (3,) and first["dim_date"][0] >= 5844
+    old = published(spark, root)
+    with pytest.raises(J.StopRequested):
+        J.refresh_warehouse(spark, tables, landing, root, AS_OF, stop_after="load_sensors")
+    assert published(spark, root).root == old.root and _counts(J.warehouse_counts(spark, old)) == first
+    second = _counts(J.refresh_warehouse(spark, tables, landing, root, AS_OF))
+    new = published(spark, root)
+    assert _counts(J.warehouse_counts(spark, new)) == second and second["fact_warehouse_temperature"] > first["fact_warehouse_temperature"]
+    assert spark.read.parquet(old.manifest).count() == early.count() < spark.read.parquet(new.manifest).count() == landing.count()
 
 
 def test_create_tables_is_idempotent(spark, tmp_path):
