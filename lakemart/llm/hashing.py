@@ -8,7 +8,7 @@ having them shipped.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FILTER_BITS = 26  # 2**26 bits: 8 MB on every executor, whatever the corpus size
@@ -16,6 +16,11 @@ _BASE = 0x9E3779B97F4A7C15
 _IS_GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
+def text_key(text_col: str) -> Column:
+    """A hash of a text column that, with the id, tells rows apart; null counts as empty."""
+    return F.xxhash64(F.coalesce(text_col, F.lit("")))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all their bits are usable."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

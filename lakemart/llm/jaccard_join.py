@@ -9,8 +9,13 @@ itself, kept small in three steps that lose no link:
 2. Of the others, only the rarest n-grams are columns, as many as a size-derived
    bound asks for: two sets that reach the threshold share one of them.
 3. Documents of one component needn't be compared again.  So each round joins
-   every document with a few others that it shares columns with, and merges what
-   they link; only pairs between different components are left for the last.
+   every document with one that it shares columns with, and merges what they
+   link; only pairs between different components are left for the last.
+
+Each set also has a parity map: every n-gram flips one of 2,048 bits.  Two maps
+differ in no more bits than their sets differ in n-grams, so most pairs that
+can't reach the threshold drop out without a look at their n-grams: already in
+the join by a map folded to 256 bits, then by the whole one.
 """
 
 from __future__ import annotations
@@ -23,14 +28,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.components import connected_components
-from lakemart.llm.hashing import in_filter, mix, repeated_filter, window_hashes, word_hashes
+from lakemart.llm.hashing import in_filter, mix, repeated_filter, text_key, window_hashes, word_hashes
 
 NGRAM = 5
 PERCENT = 80
 FIRST_PART = 0.35  # of the hash range that the first pass compares
 HEADS_A_ROUND = 8
 LEAST_YIELD = 0.05  # of compared pairs that must link for another such round to be worth it
-MOST_PAIRS_PER_CELL = 4  # with more, components are merged before all pairs are listed
+MOST_PAIRS_PER_CELL = 32  # with more, components are merged again before all pairs are compared
+PARITY = [f"parity{i}" for i in range(4)]  # 64 bits each of the folded map
 
 
 def ngram_set(text: str, ngram: int = NGRAM) -> np.ndarray:
@@ -44,6 +50,12 @@ def _set_key(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams ^ np.uint64(len(grams))).sum()], np.uint64)).view(np.int64)[0])
 
 
+def _parity_map(grams: np.ndarray) -> np.ndarray:
+    """2,048 bits, of which each n-gram flips one, as 64-bit integers; folding keeps the parity."""
+    flips = np.bincount((grams >> np.uint64(8) & np.uint64(2047)).astype(np.int64), minlength=2048) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def similar_document_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
     """``(id, n_shingles, component_id)``: the group of similar documents each row belongs to.
@@ -53,23 +65,24 @@ def similar_document_groups(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Texts that are null or without a word have an empty set and link with
     nothing, not even each other.  Repeated rows stay, with the same group.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    grouped = _grouped(docs, id_col, text_col, ngram, percent)
+    names = grouped.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
+    return grouped.join(names, "component", "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, ngram: int, percent: int) -> DataFrame:
+    """``(id, text_key, n_shingles, component)`` for each row; rows without a word have no component."""
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text_key(text_col).alias("text_key"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def sizes(batches):
         for batch in batches:
             sets = [ngram_set(t, ngram) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in sets], "set_key": [_set_key(s) for s in sets]})
+            yield pd.DataFrame({"id": batch["id"], "text_key": batch["text_key"], "n_shingles": [len(s) for s in sets], "set_key": [_set_key(s) for s in sets]})
 
-    members = texts.mapInPandas(sizes, "id long, n_shingles long, set_key long").checkpoint()
-    links = _links(texts.select("text"), ngram, percent)
-    merged = connected_components(links)
-    names = (members.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first_id"))
-             .join(merged, F.col("set_key") == F.col("node"), "left")
-             .select("set_key", "first_id", F.coalesce("component", "set_key").alias("component")))
-    groups = names.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = names.join(groups, "component").select("set_key", "component_id")
-    return (members.join(named, "set_key", "left")
-            .select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
+    members = texts.mapInPandas(sizes, "id long, text_key long, n_shingles long, set_key long").checkpoint()
+    merged = connected_components(_links(texts.select("text"), ngram, percent))
+    return (members.join(merged, F.col("set_key") == F.col("node"), "left")
+            .select("id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("component")))
 
 
 def _links(texts: DataFrame, ngram: int, percent: int) -> DataFrame:
@@ -93,26 +106,29 @@ def _links(texts: DataFrame, ngram: int, percent: int) -> DataFrame:
                 grams = ngram_set(text, ngram)
                 alone = (~in_filter(shared.value, grams[grams < part])).sum()
                 if len(grams) and 100 * alone <= (100 - percent) * len(grams):
-                    rows.append((_set_key(grams), len(grams), grams.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["set_key", "size", "grams"])
+                    whole = _parity_map(grams)
+                    folded = np.bitwise_xor.reduce(whole.reshape(-1, len(PARITY)))
+                    rows.append((_set_key(grams), len(grams), *folded, whole, grams.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["set_key", "size", *PARITY, "parity", "grams"])
 
-    sets = (texts.mapInPandas(candidates, "set_key long, size int, grams array<long>")
+    sets = (texts.mapInPandas(candidates, f"set_key long, size int, {' long, '.join(PARITY)} long, parity array<long>, grams array<long>")
             .dropDuplicates(["set_key"]).checkpoint())
     columns = _rare_columns(sets, percent).checkpoint()
     enough = MOST_PAIRS_PER_CELL * columns.count()
-    links, linked = None, 1.0
-    groups = sets.select("set_key", F.col("set_key").alias("component"))
+    sketches = sets.select("set_key", *PARITY)
+    groups = sketches.withColumn("component", F.col("set_key"))
+    links = None
     for turn in count():
-        cells = columns.join(groups, "set_key")
-        if linked < LEAST_YIELD or _pairs_left(cells) <= enough:
-            found = _verified(_remaining_pairs(cells, percent), sets, percent)
-            return found if links is None else links.union(found)
+        cells = columns.join(groups, "set_key").checkpoint()
+        if links is not None and (linked < LEAST_YIELD or _pairs_left(cells) <= enough):
+            return links.union(_verified(_remaining_pairs(cells, percent), sets, percent))
         pairs = _closest_pairs(cells, percent, turn).checkpoint()
         found = _verified(pairs, sets, percent).checkpoint()
         linked = found.count() / max(1, pairs.count())
         links = found if links is None else links.union(found)
-        groups = (sets.select("set_key").join(connected_components(links), F.col("set_key") == F.col("node"), "left")
-                  .select("set_key", F.coalesce("component", "set_key").alias("component")).checkpoint())
+        merged = connected_components(links)
+        groups = (sketches.join(merged, F.col("set_key") == F.col("node"), "left")
+                  .select("set_key", *PARITY, F.coalesce("component", "set_key").alias("component")))
 
 
 def _pairs_left(cells: DataFrame) -> float:
@@ -141,53 +157,79 @@ def _rare_columns(sets: DataFrame, percent: int) -> DataFrame:
             .where("g.uses > 1").select("g.gram", "set_key", "size", (F.col("place") <= misses_larger).alias("leads")))
 
 
-def _close_sizes(a: str, b: str, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _may_reach(a: Column, b: Column, differing: Column, percent: int) -> Column:
+    """Whether two sets of sizes ``a`` and ``b`` whose maps have so many differing bits may reach the threshold."""
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (differing * (100 + percent) <= (a + b) * (100 - percent))
+
+
+def _cells_may_reach(a: str, b: str, percent: int) -> Column:
+    """The same of two cells, by their folded maps; ``a`` and ``b`` prefix their columns."""
+    differing = sum((F.bit_count(F.col(a + p).bitwiseXOR(F.col(b + p))) for p in PARITY), F.lit(0))
+    return _may_reach(F.col(a + "size"), F.col(b + "size"), differing, percent)
 
 
 def _closest_pairs(cells: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Pairs of each set with a few random heads of its columns that lie in other components.
+    """A pair of each set with a random head of its columns that lies in another component.
 
     For each of ``HEADS_A_ROUND`` orders, which differ from round to round, a
-    column's head is its first set; a set meets the head that it shares most
-    columns with.
+    column's head is its first set.  A set meets the head of the first order
+    that has a possible one, so that most of a group meet the same; of several
+    in that order it meets the one that it shares most columns with.
     """
     orders = range(turn * HEADS_A_ROUND, (turn + 1) * HEADS_A_ROUND)
+    row = ["set_key", "size", "component", *PARITY]
     heads = (cells.groupBy("gram")
-             .agg(*[F.min(F.struct(F.xxhash64("set_key", F.lit(i)), "set_key", "size", "component")).alias(f"head{i}") for i in orders])
+             .agg(*[F.min(F.struct(F.xxhash64("set_key", F.lit(i)), *row)).alias(f"head{i}") for i in orders])
              .select("gram", F.posexplode(F.array(*[f"head{i}" for i in orders])).alias("order", "head")))
     shared = (cells.join(heads, "gram").where(F.col("component") != F.col("head.component"))
-              .where(_close_sizes("size", "head.size", percent))
+              .where(_cells_may_reach("", "head.", percent))
               .groupBy("set_key", "order", F.col("head.set_key").alias("other")).agg(F.count("*").alias("overlap")))
-    return (shared.groupBy("set_key", "order").agg(F.max(F.struct("overlap", "other")).alias("best"))
-            .select(F.least("set_key", "best.other").alias("a"), F.greatest("set_key", "best.other").alias("b")).distinct())
+    best = shared.groupBy("set_key").agg(F.min(F.struct("order", -F.col("overlap"), "other")).alias("best"))
+    return best.select(F.least("set_key", "best.other").alias("a"), F.greatest("set_key", "best.other").alias("b")).distinct()
 
 
 def _remaining_pairs(cells: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a column by which the smaller set leads."""
+    """Pairs of different components that share a column by which the smaller set leads and may reach the threshold."""
     a, b = cells.where("leads").alias("a"), cells.alias("b")
     return (a.join(b, "gram").where("a.component <> b.component")
             .where("a.size < b.size or (a.size = b.size and a.set_key < b.set_key)")
-            .where(_close_sizes("a.size", "b.size", percent))
+            .where(_cells_may_reach("a.", "b.", percent))
             .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct())
 
 
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with a column of both their sets, as ``<column>_a`` and ``<column>_b``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_key").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold."""
-    a = sets.select(F.col("set_key").alias("a"), F.col("grams").alias("grams_a"))
-    b = sets.select(F.col("set_key").alias("b"), F.col("grams").alias("grams_b"))
+    flipped = F.aggregate(F.zip_with("map_a.parity", "map_b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    likely = (_with_both(pairs, sets.select("set_key", F.struct("size", "parity").alias("map")), "map")
+              .where(_may_reach(F.col("map_a.size"), F.col("map_b.size"), flipped, percent)).select("a", "b"))
     both = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (pairs.join(a, "a").join(b, "b")
+    return (_with_both(likely, sets, "grams")
             .where(100 * both >= percent * (F.size("grams_a") + F.size("grams_b") - both)).select("a", "b"))
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` that stand first in their group of similar documents.
+    """One row of ``docs`` for each group of similar documents: that with the smallest id.
 
-    Of rows with the same smallest id and the same text one stays; rows without
-    an id stay.
+    Of rows with that id but different texts any one stays, always the same; of
+    equal rows one.  Rows without a word and rows without an id all stay.
     """
-    groups = similar_document_groups(docs, id_col, text_col, ngram, percent)
-    later = groups.where("component_id < id").select(F.col("id").alias("_later_id")).distinct()
-    return docs.join(later, F.col(id_col).cast("bigint") == F.col("_later_id"), "left_anti")
+    row = ["id", "text_key"]
+    linked = _grouped(docs, id_col, text_col, ngram, percent).where("component is not null and id is not null") \
+        .groupBy("component", *row).agg(F.count("*").alias("copies")).checkpoint()
+    firsts = linked.groupBy("component").agg(F.min(F.struct(*row)).alias("first"))
+    later = linked.join(firsts, "component").where(F.struct(*row) != F.col("first"))
+    this_row = lambda rows: (F.col(id_col).cast("bigint") == rows["_id"]) & (text_key(text_col) == rows["_text_key"])
+    named = lambda rows: rows.select(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"))
+    later, repeated = named(later), named(linked.where("copies > 1"))
+    kept = docs.join(later, this_row(later), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, this_row(repeated), "left_anti").union(kept.join(repeated, this_row(repeated), "left_semi").dropDuplicates([id_col, text_col]))

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.llm.hashing import text_key
+
 FEATURES = 256
 WIDTH = 4.0  # of the kernel, in standard deviations
 RIDGE = 1e-3
@@ -116,20 +118,21 @@ def fit(labelled: DataFrame) -> QualityModel | None:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
-    """``(id, held_out, score, predicted)`` for every row: the probability of label 1, from the text alone.
+    """``(id, text_key, held_out, score, predicted)`` for every row: the probability of label 1, from the text alone.
 
     ``labels`` has the id column and 0 or 1; rows of fold 0 are never learned
     from, nor are null labels.  A null text counts as empty and gets a score like any other.
-    Without labels every score is 1.
+    Without labels every score is 1.  Repeated rows are all scored; ``text_key``, a hash
+    of the text, tells apart rows that share an id.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def measure(batches):
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "stats": [statistics(t) for t in batch["text"]]})
+            yield pd.DataFrame({"id": batch["id"], "text_key": batch["text_key"], "stats": [statistics(t) for t in batch["text"]]})
 
-    measured = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-                .mapInPandas(measure, f"id {kind}, stats array<double>").withColumn("fold", fold(F.col("id"))).checkpoint())
+    measured = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), text_key(text_col).alias("text_key"))
+                .mapInPandas(measure, f"id {kind}, text_key long, stats array<double>").withColumn("fold", fold(F.col("id"))).checkpoint())
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).where("label is not null")
     model = fit(measured.where("fold <> 0").join(known, "id").select("stats", "label", "fold"))
 
@@ -138,5 +141,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         return pd.Series(model.score(np.stack(stats)) if len(stats) else [], dtype=float)
 
     scored = measured.withColumn("score", score("stats") if model else F.lit(1.0))
-    return scored.select("id", F.coalesce(F.col("fold") == 0, F.lit(False)).alias("held_out"), "score",
+    return scored.select("id", "text_key", F.coalesce(F.col("fold") == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= ACCEPT).cast("int").alias("predicted"))

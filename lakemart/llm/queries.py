@@ -73,7 +73,7 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """A calibrated quality score of every document, learned from ``labels``."""
     scored = quality_model.score_quality(_documents(spark, base), read_table(spark, base, "labels"))
-    return scored.withColumnRenamed("id", "doc_id")
+    return scored.drop("text_key").withColumnRenamed("id", "doc_id")
 
 
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
