@@ -33,9 +33,9 @@ from lakemart.llm.hashing import in_filter, mix, repeated_filter, text_key, wind
 NGRAM = 5
 PERCENT = 80
 FIRST_PART = 0.35  # of the hash range that the first pass compares
-HEADS_A_ROUND = 8
+HEADS_A_ROUND = 2
 LEAST_YIELD = 0.05  # of compared pairs that must link for another such round to be worth it
-MOST_PAIRS_PER_CELL = 32  # with more, components are merged again before all pairs are compared
+MOST_PAIRS_PER_CELL = 2  # with more, components are merged again before all pairs are compared
 PARITY = [f"parity{i}" for i in range(4)]  # 64 bits each of the folded map
 
 
@@ -115,20 +115,20 @@ def _links(texts: DataFrame, ngram: int, percent: int) -> DataFrame:
             .dropDuplicates(["set_key"]).checkpoint())
     columns = _rare_columns(sets, percent).checkpoint()
     enough = MOST_PAIRS_PER_CELL * columns.count()
-    sketches = sets.select("set_key", *PARITY)
+    sketches = sets.select("set_key", "size", *PARITY)
     groups = sketches.withColumn("component", F.col("set_key"))
     links = None
     for turn in count():
-        cells = columns.join(groups, "set_key").checkpoint()
+        groups = groups.checkpoint()
+        cells = columns.join(groups.drop("size"), "set_key")
         if links is not None and (linked < LEAST_YIELD or _pairs_left(cells) <= enough):
             return links.union(_verified(_remaining_pairs(cells, percent), sets, percent))
-        pairs = _closest_pairs(cells, percent, turn).checkpoint()
+        pairs = _closest_pairs(cells, groups, percent, turn).checkpoint()
         found = _verified(pairs, sets, percent).checkpoint()
         linked = found.count() / max(1, pairs.count())
         links = found if links is None else links.union(found)
-        merged = connected_components(links)
-        groups = (sketches.join(merged, F.col("set_key") == F.col("node"), "left")
-                  .select("set_key", *PARITY, F.coalesce("component", "set_key").alias("component")))
+        groups = (sketches.join(connected_components(links), F.col("set_key") == F.col("node"), "left")
+                  .select("set_key", "size", *PARITY, F.coalesce("component", "set_key").alias("component")))
 
 
 def _pairs_left(cells: DataFrame) -> float:
@@ -147,7 +147,8 @@ def _rare_columns(sets: DataFrame, percent: int) -> DataFrame:
     In a pair of similar sets the smaller may miss only about half as many;
     ``leads`` marks the columns by which a set meets larger ones.
     """
-    cells = sets.select("set_key", "size", F.explode("grams").alias("gram"))
+    # Dealt by n-gram once: the counts and the join with them read the same shuffle.
+    cells = sets.select("set_key", "size", F.explode("grams").alias("gram")).repartition("gram")
     counts = cells.groupBy("gram").agg(F.count("*").alias("uses"))
     ranked = (cells.join(counts, "gram").groupBy("set_key", "size")
               .agg(F.array_sort(F.collect_list(F.struct("uses", "gram"))).alias("grams")))
@@ -168,7 +169,7 @@ def _cells_may_reach(a: str, b: str, percent: int) -> Column:
     return _may_reach(F.col(a + "size"), F.col(b + "size"), differing, percent)
 
 
-def _closest_pairs(cells: DataFrame, percent: int, turn: int) -> DataFrame:
+def _closest_pairs(cells: DataFrame, sketches: DataFrame, percent: int, turn: int) -> DataFrame:
     """A pair of each set with a random head of its columns that lies in another component.
 
     For each of ``HEADS_A_ROUND`` orders, which differ from round to round, a
@@ -177,14 +178,16 @@ def _closest_pairs(cells: DataFrame, percent: int, turn: int) -> DataFrame:
     in that order it meets the one that it shares most columns with.
     """
     orders = range(turn * HEADS_A_ROUND, (turn + 1) * HEADS_A_ROUND)
-    row = ["set_key", "size", "component", *PARITY]
-    heads = (cells.groupBy("gram")
-             .agg(*[F.min(F.struct(F.xxhash64("set_key", F.lit(i)), *row)).alias(f"head{i}") for i in orders])
-             .select("gram", F.posexplode(F.array(*[f"head{i}" for i in orders])).alias("order", "head")))
-    shared = (cells.join(heads, "gram").where(F.col("component") != F.col("head.component"))
-              .where(_cells_may_reach("", "head.", percent))
-              .groupBy("set_key", "order", F.col("head.set_key").alias("other")).agg(F.count("*").alias("overlap")))
-    best = shared.groupBy("set_key").agg(F.min(F.struct("order", -F.col("overlap"), "other")).alias("best"))
+    flips = [int(mix(np.array([i + 1], np.uint64)).view(np.int64)[0]) for i in orders]  # keys are random: flipping bits shuffles them
+    head = lambda flip: F.min(F.col("set_key").bitwiseXOR(F.lit(flip))).bitwiseXOR(F.lit(flip))
+    heads = (cells.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.array(*map(head, flips)).alias("heads"))
+             .where("low < high").select("gram", F.posexplode("heads").alias("order", "other")))
+    shared = (cells.select("gram", "set_key").join(heads, "gram").where("set_key <> other")
+              .groupBy("set_key", "order", "other").agg(F.count("*").alias("overlap")))
+    a, b = sketches.alias("a"), sketches.alias("b")
+    best = (shared.join(a, F.col("a.set_key") == shared["set_key"]).join(b, F.col("b.set_key") == F.col("other"))
+            .where("a.component <> b.component").where(_cells_may_reach("a.", "b.", percent))
+            .groupBy("a.set_key").agg(F.min(F.struct("order", -F.col("overlap"), "other")).alias("best")))
     return best.select(F.least("set_key", "best.other").alias("a"), F.greatest("set_key", "best.other").alias("b")).distinct()
 
 
