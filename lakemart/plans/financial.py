@@ -128,31 +128,34 @@ def competitor_records(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
                        parse_grouped_int(F.col("g4")).alias("extracted_net_profit"), *keep)
 
 
-def competitor_records_strict(docs: DataFrame) -> DataFrame:
+def competitor_records_strict(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Block-by-block competitor records: one-line names, no borrowing between blocks.
 
+    ``keep`` names columns of ``docs`` to carry along, and ``place``, the number of the block in its text.
+
     Every header match (scanned left to right) is replaced by marker
     characters, so splitting on the block marker yields exactly the blocks;
     the first Revenue and Net Income inside a block give its figures.
     """
     d = _competitor_docs(docs)
     marked = F.regexp_replace("text", COMPETITOR_HEADER_PATTERN, f"{_BLOCK}$1{_YEAR}$2{_BODY}")
-    pieces = d.select("file_name", F.split(marked, _BLOCK).alias("pieces"))
-    blocks = pieces.select("file_name", F.explode_outer(F.slice("pieces", 2, 1 << 30)).alias("b")) \
+    carried = [c for c in keep if c != "place"]
+    pieces = d.select("file_name", *carried, F.split(marked, _BLOCK).alias("pieces"))
+    blocks = pieces.select("file_name", *carried, F.posexplode_outer(F.slice("pieces", 2, 1 << 30)).alias("place", "b")) \
         .where(F.col("b").isNotNull())
     name = F.substring_index("b", _YEAR, 1)
     year = F.substring_index(F.substring_index("b", _BODY, 1), _YEAR, -1)
     body = F.substring_index("b", _BODY, -1)
     revenue = F.regexp_extract(body, REVENUE_PATTERN, 1)
     income = F.regexp_extract(body, NET_INCOME_PATTERN, 1)
-    parsed = blocks.select("file_name", name.alias("name"), year.alias("year"),
+    parsed = blocks.select("file_name", *carried, "place", name.alias("name"), year.alias("year"),
                            revenue.alias("revenue"), income.alias("income"))
     return parsed.where((F.col("revenue") != "") & (F.col("income") != "")).select(
         F.col("file_name").alias("original_filename"),
         competitor_name(F.col("name")).alias("company_name"),
         parse_year(F.col("year")).alias("report_year"), F.lit(REPORT_TYPE).alias("report_type"),
         parse_grouped_int(F.col("revenue")).alias("extracted_revenue"),
-        parse_grouped_int(F.col("income")).alias("extracted_net_profit"))
+        parse_grouped_int(F.col("income")).alias("extracted_net_profit"), *keep)
 
 
 def narrative_records(docs: DataFrame, company: str = NARRATIVE_COMPANY, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -243,3 +246,21 @@ def company_financials(facts: DataFrame, calendar: DataFrame, companies: DataFra
     joined = facts.join(cal, "datekey", "inner").join(c, facts.company_id == c._cid, "inner")
     return joined.where(F.col("company_name") == F.lit(company_name)) \
         .select("company_name", "report_date", "revenue", "report_type")
+
+
+def market_position_by_year(records: DataFrame) -> DataFrame:
+    """Revenue share, net margin and growth of each company per report year, from the newest figures.
+
+    ``records`` also has ``modified_at`` and ``path`` of the file and the ``place``
+    in its text: of several records for a year the last in that order counts.
+    """
+    newest = F.max(F.struct("modified_at", "path", "place", "extracted_revenue", "extracted_net_profit")).alias("last")
+    figures = (records.groupBy("company_name", "report_year").agg(newest)
+               .select("company_name", "report_year", F.col("last.extracted_revenue").alias("revenue"), F.col("last.extracted_net_profit").alias("net_profit"))
+               .checkpoint())
+    totals = figures.groupBy("report_year").agg(F.sum(F.col("revenue").cast("decimal(38,0)")).alias("year_revenue"))
+    before = figures.select("company_name", (F.col("report_year") + 1).alias("report_year"), F.col("revenue").alias("revenue_before"))
+    share = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
+    return (figures.join(totals, "report_year").join(before, ["company_name", "report_year"], "left")
+            .select("company_name", "report_year", "revenue", "net_profit", share("revenue", "year_revenue").alias("revenue_share"),
+                    share("net_profit", "revenue").alias("net_margin"), (share("revenue", "revenue_before") - 1).alias("revenue_growth")))

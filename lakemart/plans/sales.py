@@ -452,3 +452,21 @@ def reconcile_sales_fact(src: SalesSources) -> DataFrame:
     return sums.select("year", as_money(F.col("current"), "current_total"), as_money(F.col("lines") - F.col("current"), "repeat_total"),
                        as_money(F.col("fact") + F.col("rejected") - F.col("lines"), "vendor_total"),
                        as_money(F.col("rejected"), "rejected_total"), as_money(F.col("fact"), "fact_total"))
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with the number of such orders and the lift.
+
+    ``lines`` holds each order line once.  The lift compares that number with the one
+    expected if products were bought independently; above 1 they go together.
+    """
+    bought = lines.select("salesorderid", "productid").distinct().checkpoint()
+    holders = bought.groupBy("productid").agg(F.count("*").alias("orders"))
+    orders = bought.select("salesorderid").distinct().count()
+    a, b = (bought.select("salesorderid", F.col("productid").alias(f"productid_{side}")) for side in "ab")
+    pairs = (a.join(b, "salesorderid").where("productid_a < productid_b")
+             .groupBy("productid_a", "productid_b").agg(F.count("*").alias("orders_together")))
+    for side in "ab":
+        pairs = pairs.join(holders.select(F.col("productid").alias(f"productid_{side}"), F.col("orders").alias(f"orders_{side}")), f"productid_{side}")
+    lift = F.col("orders_together") * F.lit(float(orders)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("productid_a", "productid_b", "orders_together", lift.alias("lift"))

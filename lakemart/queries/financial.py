@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.plans import financial as P
 from lakemart.queries.areas import stage_area, stored_tables
@@ -103,3 +104,10 @@ def company_financials(spark: SparkSession, base: str, company_name: str = "Comp
                        root: str | None = None) -> DataFrame:
     facts, companies, calendar = _warehouse(spark, base, root)
     return P.company_financials(facts, calendar, companies, company_name)
+
+
+def market_position_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """How each company stands per report year, by the newest figures of competitor blocks and narrative reports."""
+    docs, keep = _docs(spark, base), ("path", "place")
+    records = P.stage_financial_records(P.competitor_records_strict(docs, keep), P.narrative_records(docs.withColumn("place", F.lit(0)), keep=keep))
+    return P.market_position_by_year(records.join(landing(spark, base).select("path", "modified_at"), "path"))

@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from lakemart.plans import jobs as J
 from lakemart.plans import key_checks as K
+from lakemart.plans import overview as O
 from lakemart.plans import sales as S
 from lakemart.plans.calendar import dim_date
 from lakemart.plans.lake_batches import LakeBatches
 from lakemart.plans.late_sales import LateSales, last_arrival
+from lakemart.plans.sensors import daily_sensor_summary, sensor_files
+from lakemart.plans.social import nonblank_posts, posts_with_written_dates
 from lakemart.queries import financial, sensors, social
 from lakemart.queries.areas import DEFAULT_AS_OF, stored_tables
 from lakemart.queries.lake import landing
 from lakemart.session import new_run_folder
-from lakemart.sources.tables import LEXICON_TABLE, SourceTables, read_table
-from lakemart.storage import Layout, published
+from lakemart.schemas import WAREHOUSE_TABLES
+from lakemart.sources.tables import LEXICON_TABLE, SourceTables, read_table, run_sql
+from lakemart.storage import Layout, published, read_stored
 
 
 # Fact and dimension of each lake area.
@@ -97,6 +101,46 @@ def dashboard_reports(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(lines("words", social.word_cloud_terms(spark, "", root=root), "word", "frequency")))
 
 
+def query_warehouse(spark: SparkSession, root: str, sql: str, **values) -> DataFrame:
+    """Answer SQL over the stored warehouse tables, under their own names; ``values`` fill its ``:name`` markers.
+
+    Spark binds them as values, so nothing in them can change the statement.
+    """
+    warehouse = published(spark, root)
+    return run_sql(spark, sql, {name: read_stored(spark, warehouse.warehouse(name), schema) for name, schema in WAREHOUSE_TABLES.items()}, values)
+
+
+# Stores that sold less in a year than in the year before.
+FALLING_STORES = """
+SELECT storeid, storename, previous_sales, current_sales FROM (
+  SELECT s.storeid, s.storename,
+         CAST(sum(CASE WHEN f.datekey < :year * 10000 THEN f.totalpenjualan ELSE 0 END) AS DECIMAL(38,4)) AS previous_sales,
+         CAST(sum(CASE WHEN f.datekey > :year * 10000 THEN f.totalpenjualan ELSE 0 END) AS DECIMAL(38,4)) AS current_sales
+  FROM dim_store s JOIN fact_sales f ON f.storeid = s.storeid
+  WHERE f.datekey BETWEEN (:year - 1) * 10000 AND (:year + 1) * 10000
+  GROUP BY s.storeid, s.storename
+) AS totals WHERE current_sales < previous_sales
+"""
+
+
+def stores_with_falling_sales(spark: SparkSession, base: str, year: int = 2025, root: str | None = None) -> DataFrame:
+    """Stores whose sales fell against the year before, from the warehouse under ``root`` or a newly loaded one."""
+    if root is None:
+        root = new_run_folder(spark, "sales-mart")
+        build_sales_mart(spark, base, root)
+    return query_warehouse(spark, root, FALLING_STORES, year=year)
+
+
+def monthly_area_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, cold storage and dated posts of each calendar month side by side."""
+    src = SourceTables(spark, base)
+    files = landing(spark, base)
+    summary = daily_sensor_summary(sensor_files(files)).checkpoint()
+    posts = nonblank_posts(posts_with_written_dates(files))
+    return O.monthly_area_overview(S.fact_sales_plan(S.SalesSources(src)), summary, read_table(spark, base, "zone_limits"),
+                                   posts, read_table(spark, base, LEXICON_TABLE))
+
+
 def serve_dashboard_reports(spark: SparkSession, base: str) -> DataFrame:
     """Load the whole warehouse into a new folder, then answer all reports from it."""
     root = new_run_folder(spark, "dashboard")

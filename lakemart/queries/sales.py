@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.merged_table import latest
 from lakemart.plans import sales as S
 from lakemart.plans.calendar import calendar_through_latest_year
 from lakemart.plans.jobs import load_sales_facts
@@ -136,6 +137,24 @@ def sales_by_vendor(spark: SparkSession, base: str) -> DataFrame:
 # views under their source names.
 # --------------------------------------------------------------------------
 
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products found in one order, by the current version of each order line."""
+    lines = latest(S.line_versions(SourceTables(spark, base).raw_salesorderdetail), "salesorderdetailid", "modifieddate")
+    return S.products_bought_together(lines)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH bought AS (
+  SELECT DISTINCT salesorderid, productid
+  FROM (SELECT DISTINCT ON (salesorderdetailid) * FROM raw_salesorderdetail ORDER BY salesorderdetailid, modifieddate DESC)
+), holders AS (SELECT productid, count(*) AS orders FROM bought GROUP BY productid)
+SELECT a.productid AS productid_a, b.productid AS productid_b, count(*) AS orders_together,
+       count(*) * (SELECT count(DISTINCT salesorderid) FROM bought)::DOUBLE / (any_value(ha.orders)::DOUBLE * any_value(hb.orders)) AS lift
+FROM bought a JOIN bought b ON a.salesorderid = b.salesorderid AND a.productid < b.productid
+JOIN holders ha ON ha.productid = a.productid JOIN holders hb ON hb.productid = b.productid
+GROUP BY a.productid, b.productid
+"""
+
 DIM_PRODUCT_SQL = "SELECT productid, name, color, size, weight FROM raw_product"
 
 DIM_STORE_SQL = "SELECT businessentityid AS storeid, name AS storename FROM raw_store"
