@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lakemart.merged_table import latest
 from lakemart.plans import sales as S
-from lakemart.plans.calendar import calendar_through_latest_year
-from lakemart.plans.jobs import load_sales_facts
+from lakemart.plans.calendar import calendar_covering
+from lakemart.plans.jobs import SALES_DIMENSIONS, load_sales_facts
 from lakemart.session import new_run_folder
 from lakemart.sources.tables import SourceTables
 from lakemart.storage import Layout
@@ -75,8 +75,10 @@ def fact_sales_rows(spark: SparkSession, base: str) -> DataFrame:
 def check_fact_sales_keys(spark: SparkSession, base: str) -> DataFrame:
     src = _src(spark, base)
     dims = src.dims()
-    calendar = calendar_through_latest_year(src.header(), "orderdate")
-    cands = S.sales_candidates(src, dims=dims, calendar=calendar)
+    calendar = calendar_covering(src.header(), "orderdate")
+    # A repeated dimension row is a finding of its own; it must not repeat the candidates.
+    once = {name: dim.dropDuplicates([SALES_DIMENSIONS[name]]) for name, dim in dims.items()}
+    cands = S.sales_candidates(src, dims=once, calendar=calendar)
     return S.check_fact_sales_keys(cands, dims, calendar)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakemart.operators.heavy_hitters import approx_top_k
 from lakemart.plans import social as P
+from lakemart.plans import word_summaries as W
 from lakemart.queries.areas import DEFAULT_AS_OF, stage_area, stored_tables
 from lakemart.queries.lake import landing
 from lakemart.schemas import STAGING_TABLES
@@ -125,3 +126,12 @@ def word_cloud_terms(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS
 def sentiment_summary(spark: SparkSession, base: str, category_name: str | None = None,
                       as_of: dt.date = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     return P.sentiment_summary(*_warehouse(spark, base, as_of, root), category_name)
+
+
+def top_words_by_period(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Summarise the posts of each month in which their file arrived, then list the top words of all quarters and years."""
+    path = Layout(root or new_run_folder(spark, "word-summaries")).warehouse("word_summaries")
+    posts = P.nonblank_posts(P.collect_posts(landing(spark, base), keep=("modified_at",)))
+    staged = P.stage_posts(posts, F.trunc("modified_at", "month"), _lexicon(spark, base))
+    W.store_summaries(staged.withColumn("month", F.date_format("date_processed", "yyyy-MM")), path)
+    return W.top_words_by_period(spark, path)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemart.plans import financial as FIN
+from lakemart.plans import social as SOC
 from lakemart.queries import financial, jobs, sales, sensors, social
-from lakemart.sources.tables import SALES_SOURCE_TABLES
+from lakemart.sources.tables import LANDING_TABLE, LEXICON_TABLE, SALES_SOURCE_TABLES, read_table
 
 from .conftest import duck_rows, rows_of
 
@@ -66,3 +69,34 @@ def test_years_in_other_digits_are_read(spark):
                                  "path string, file_name string, text string, error string, kind string")
     assert [r["report_year"] for r in FIN.competitor_records(docs).unionByName(FIN.competitor_records_strict(docs)).collect()] == [2023, 2023]
     assert [r["report_year"] for r in FIN.narrative_records(docs).collect()] == [2024]
+
+
+def test_top_words_of_periods_stay_within_the_error(spark, sf_mid):
+    """Quarters and years against exact counts of the same posts."""
+    landing = read_table(spark, sf_mid, LANDING_TABLE)
+    posts = SOC.nonblank_posts(SOC.collect_posts(landing, keep=("modified_at",)))
+    staged = SOC.stage_posts(posts, F.trunc("modified_at", "month"), read_table(spark, sf_mid, LEXICON_TABLE))
+    counts = {}
+    for r in staged.select("date_processed", "sentiment_category", "top_words.word").collect():
+        day = r["date_processed"]
+        for period in (f"{day.year}", f"{day.year}-Q{(day.month + 2) // 3}"):
+            counts.setdefault((period, r["sentiment_category"]), Counter()).update(r["word"])
+    found = {}
+    for r in social.top_words_by_period(spark, sf_mid).collect():
+        found.setdefault((r["period"], r["sentiment_category"]), {})[r["word"]] = r["post_count_estimate"]
+    assert found.keys() == {group for group, words in counts.items() if words} != set()
+    for group, words in found.items():
+        true, room = counts[group], 0.001 * counts[group].total()
+        assert len(words) <= 50 and all(true[w] <= n <= true[w] + room for w, n in words.items())
+        least = sorted(true.values(), reverse=True)[49] if len(true) >= 50 else 0
+        assert {w for w, n in true.items() if n > least + room} <= words.keys()
+
+
+def test_repeated_dimension_rows_are_reported_once(spark, sf_small, tmp_path):
+    for name in SALES_SOURCE_TABLES:
+        table = read_table(spark, sf_small, name)
+        (table.union(table.where("businessentityid % 2 = 0")) if name == "raw_vendor" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = rows_of(sales.check_fact_sales_keys(spark, sf_small))
+    after = rows_of(sales.check_fact_sales_keys(spark, str(tmp_path)))
+    assert [r for r in after if r not in before] and all(r[0] == "dim_vendor" and r[4] == 2 for r in after if r not in before)
+    assert [r for r in before if r not in after] == []
