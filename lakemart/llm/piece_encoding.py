@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MOST_KEPT = 200_000  # words remembered by a task
+MOST_CHARACTERS = 1 << 22  # of these words: scripts without blanks have words as long as texts
 WORD = re.compile(" +[^ ]*")
 
 
@@ -76,6 +77,11 @@ class CharacterMap:
         return found
 
 
+def character_map(model: bytes) -> CharacterMap:
+    """The map by which a SentencePiece model normalises texts."""
+    return CharacterMap(_fields(_fields(model)[3]).get(2) or bytes(4))
+
+
 class PieceEncoder:
     """Encodes texts with a SentencePiece BPE model and aligns the pieces with the source."""
 
@@ -95,11 +101,12 @@ class PieceEncoder:
         rules = _fields(_fields(self.model)[3])
         if not rules.get(3, 1) or rules.get(4, 1):
             raise ValueError("the model must put a space in front and keep repeated spaces")
-        self.map = CharacterMap(rules.get(2) or bytes(4))
+        self.map = character_map(self.model)
         self.sizes = [1 if self.pieces.is_byte(i) else len(self.pieces.id_to_piece(i).replace("▁", " ").encode())
                       for i in range(self.pieces.vocab_size())]
         self.lengths = np.array(self.sizes)
         self.words: dict[str, tuple[str, bytes, str, int]] = {}
+        self.characters = 0
 
     def normalise(self, text: str) -> tuple[str, np.ndarray | None]:
         """The text as the model sees it, with a space in front, and the source byte where each of its bytes ends.
@@ -123,8 +130,10 @@ class PieceEncoder:
 
     def _remember(self, words: list[str]) -> None:
         """Encode new words: ids as text, bytes of each piece, decoded text, number of ids."""
-        if len(self.words) > MOST_KEPT:
+        if len(self.words) > MOST_KEPT or self.characters > MOST_CHARACTERS:
             self.words.clear()
+            self.characters = 0
+        self.characters += sum(map(len, words))
         ids = self.pieces.encode([w[1:] for w in words], num_threads=1)
         for word, own, decoded in zip(words, ids, self.pieces.decode(ids, num_threads=1)):
             if word == " ":  # a last space, which the model would take for an empty text

@@ -119,7 +119,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Positions are code points, the end exclusive; order is by kind, then start.
     Kinds are direct identifiers, all of them reported, and ``term``: every
     occurrence of a word that discloses an identifier by the corpus counts.  A null or empty text
-    has no spans; ``text_key`` tells apart rows that share an id.
+    has no spans; ``text_key`` tells apart rows that share an id or have none.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
@@ -140,7 +140,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     both = F.array_sort(F.concat("found", F.coalesce("terms", F.array().cast(spans))))
     names = F.array(*map(F.lit, KINDS))
     named = F.transform(both, lambda s: F.struct(F.get(names, s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return found.drop("near").join(extra, ["id", "text_key"], "left").select("id", "text_key", named.alias("spans"))
+    extra = extra.withColumnsRenamed({"id": "_id", "text_key": "_text_key"})
+    same_row = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_text_key"))  # rows without an id too
+    return found.drop("near").join(extra, same_row, "left").select("id", "text_key", named.alias("spans"))
 
 
 def _marked(words: DataFrame) -> np.ndarray:

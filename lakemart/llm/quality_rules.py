@@ -2,8 +2,9 @@
 
 Fixed rules drop very short and very repetitive texts.  Further measures get
 their cutoffs from labelled documents: for each stratum and measure the lowest
-cutoff for which an exact binomial test shows that at most ``RISK`` of the good
-documents are rejected.  The error level is shared among all tests (Bonferroni),
+cutoff for which an exact binomial test shows that it rejects at most its share
+of ``RISK``, the part of the good documents that all measures together may
+reject.  The error level is shared among all tests (Bonferroni),
 so with confidence ``1 - ERROR`` no chosen cutoff breaks the limit.
 """
 
@@ -91,7 +92,7 @@ def safe_cutoffs(measured: DataFrame, good: DataFrame, id_col: str, stratum_col:
               .withColumn("above", F.col("n") - F.sum("count").over(group.orderBy("level")))
               .crossJoin(F.broadcast(counts.agg(F.count_distinct("stratum").alias("strata")))))  # one row
     share = ERROR / (CUTOFFS * len(MEASURES))
-    return (tested.where(at_most(F.col("above"), F.col("n"), RISK) <= share / F.col("strata"))
+    return (tested.where(at_most(F.col("above"), F.col("n"), RISK / len(MEASURES)) <= share / F.col("strata"))
             .groupBy("stratum", "measure").agg(F.min("level").alias("level"))
             .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "level"))).alias("cutoffs")))
 

@@ -18,7 +18,10 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.llm.piece_encoding import character_map
+
 MOST_KEPT = 200_000  # states, token pairs and words remembered by a task
+LONGEST_KEPT = 64  # characters of such a word: scripts without blanks have words as long as texts
 CHUNK = 1 << 16
 SEGMENT = re.compile(" +[^ ]*|[^ ]+")
 WORD_END = re.compile("[^ ](?= )")
@@ -36,6 +39,8 @@ class TokenTransducer:
     """Counts the tokens of a vocabulary's byte-pair encoding; blanks in tokens are spaces."""
 
     def __init__(self, model: bytes):
+        if character_map(model).units:
+            raise ValueError("models that normalise characters aren't supported")
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         usable = [i for i in range(sp.vocab_size()) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
         usable.sort(key=lambda i: -sp.get_score(i))
@@ -134,7 +139,9 @@ class TokenTransducer:
             if count is None:
                 if len(words) > MOST_KEPT:
                     words.clear()
-                count = words[word] = self._count_word(word)
+                count = self._count_word(word)
+                if len(word) <= LONGEST_KEPT:
+                    words[word] = count
             total += count
         return total
 
