@@ -34,7 +34,7 @@ NGRAM = 5
 PERCENT = 80
 FIRST_PART = 0.35  # of the hash range that the first pass compares
 HEADS_A_ROUND = 2
-LEAST_YIELD = 0.25  # of compared pairs that must link for another merging round to be worth it
+LEAST_YIELD = 0.05  # of compared pairs that must link for another merging round to be worth it
 MOST_PAIRS_PER_CELL = 2  # with more, components are merged again before all pairs are compared
 PARITY = [f"parity{i}" for i in range(4)]  # 64 bits each of the folded map
 
