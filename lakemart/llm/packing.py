@@ -53,10 +53,34 @@ def best_boundaries(lengths: list[int], counts: list[int], buckets: int) -> list
 
 
 def cut_text(encoder: PieceEncoder, text: str, context: int) -> Iterator[tuple[str, int]]:
-    """Consecutive parts of a text, cut where tokens end, and how many tokens each has on its own: at most ``context``.
+    """Consecutive parts of a text, cut where words begin, and how many tokens each has on its own: at most ``context``.
 
-    Only a single character that takes more tokens than that stays whole.
+    A word with more tokens than that is cut where tokens end; only a single
+    character that takes more stays whole.
     """
+    words = encoder.split(text)
+    if words is None:
+        yield from cut_by_tokens(encoder, text, context)
+        return
+    counts = encoder.word_counts(words)
+    if sum(counts) <= context:
+        yield text, sum(counts)
+        return
+    reach, start = np.cumsum(counts), 0
+    while start < len(words):
+        # On its own, a part has one more blank in front of its first word.
+        first = encoder.word_counts([" " + words[start]])[0] if start else counts[0]
+        end = int(np.searchsorted(reach, reach[start] + context - first, "right"))
+        if first > context:
+            end = start + 1
+            yield from cut_by_tokens(encoder, words[start][not start:], context)
+        else:
+            yield "".join(words[start:end])[not start:], first + int(reach[end - 1] - reach[start])
+        start = end
+
+
+def cut_by_tokens(encoder: PieceEncoder, text: str, context: int) -> Iterator[tuple[str, int]]:
+    """The same with parts that end where tokens of the whole text do."""
     data, ends = text.encode(), encoder.ends(text)
     if len(ends) <= context:
         yield text, len(ends)

@@ -106,6 +106,7 @@ class PieceEncoder:
                       for i in range(self.pieces.vocab_size())]
         self.lengths = np.array(self.sizes)
         self.words: dict[str, tuple[str, bytes, str, int]] = {}
+        self.counts: dict[str, int] = {}
         self.characters = 0
 
     def normalise(self, text: str) -> tuple[str, np.ndarray | None]:
@@ -162,6 +163,26 @@ class PieceEncoder:
         """Number of pieces of a text."""
         return len(self.pieces.encode(text))
 
+    def split(self, text: str) -> list[str] | None:
+        """The text with a space in front as words that are encoded apart; None if normalising changes it."""
+        return None if self.map.units or "▁" in text else WORD.findall(" " + text) if text else []
+
+    def word_counts(self, words: list[str]) -> list[int]:
+        """Number of pieces of each word as ``split`` gives them."""
+        known = list(map(self.counts.get, words))
+        if None not in known:
+            return known
+        new = list({word for word, n in zip(words, known) if n is None})
+        self.counts.update(zip(new, [len(self.pieces.encode(word[1:])) for word in new]))
+        if words[-1] == " ":  # a last space, which the model would take for an empty text
+            self.counts[" "] = 1
+        known = list(map(self.counts.get, words))
+        self.characters += sum(map(len, new))
+        if len(self.counts) > MOST_KEPT or self.characters > MOST_CHARACTERS:
+            self.counts.clear()
+            self.characters = 0
+        return known
+
     def ends(self, text: str) -> np.ndarray:
         """The source byte where each piece ends."""
         ids = self.pieces.encode(text)
