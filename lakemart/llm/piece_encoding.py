@@ -82,6 +82,29 @@ def character_map(model: bytes) -> CharacterMap:
     return CharacterMap(_fields(_fields(model)[3]).get(2) or bytes(4))
 
 
+class WordCounts(dict):
+    """Number of pieces of each word, worked out when first asked for.
+
+    When the words reach their bounds, those asked for since the last time
+    replace the ones before, so common words are never forgotten.
+    """
+
+    def __init__(self, pieces: sentencepiece.SentencePieceProcessor):
+        super().__init__()
+        self.pieces, self.characters, self.before = pieces, 0, {}
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > MOST_KEPT or self.characters > MOST_CHARACTERS:
+            self.before, self.characters = dict(self), 0
+            self.clear()
+        n = self.before.get(word)
+        if n is None:  # a last space alone is a piece, though what follows it is an empty text
+            n = 1 if word == " " else len(self.pieces.encode(word[1:]))
+        self.characters += len(word)
+        self[word] = n
+        return n
+
+
 class PieceEncoder:
     """Encodes texts with a SentencePiece BPE model and aligns the pieces with the source."""
 
@@ -106,7 +129,7 @@ class PieceEncoder:
                       for i in range(self.pieces.vocab_size())]
         self.lengths = np.array(self.sizes)
         self.words: dict[str, tuple[str, bytes, str, int]] = {}
-        self.counts: dict[str, int] = {}
+        self.counts = WordCounts(self.pieces)
         self.characters = 0
 
     def normalise(self, text: str) -> tuple[str, np.ndarray | None]:
@@ -169,19 +192,7 @@ class PieceEncoder:
 
     def word_counts(self, words: list[str]) -> list[int]:
         """Number of pieces of each word as ``split`` gives them."""
-        known = list(map(self.counts.get, words))
-        if None not in known:
-            return known
-        new = list({word for word, n in zip(words, known) if n is None})
-        self.counts.update(zip(new, [len(self.pieces.encode(word[1:])) for word in new]))
-        if words[-1] == " ":  # a last space, which the model would take for an empty text
-            self.counts[" "] = 1
-        known = list(map(self.counts.get, words))
-        self.characters += sum(map(len, new))
-        if len(self.counts) > MOST_KEPT or self.characters > MOST_CHARACTERS:
-            self.counts.clear()
-            self.characters = 0
-        return known
+        return list(map(self.counts.__getitem__, words))
 
     def ends(self, text: str) -> np.ndarray:
         """The source byte where each piece ends."""
