@@ -1,22 +1,28 @@
 """A stored table with one row per key, kept current by merging batches of newer rows.
 
-Rows lie in parts, ranges of the key.  A merge reads and rewrites only the parts
-that its batch touches, under a new version number, and appends one line per
-part to a log when all of them are complete.  Readers take the last logged
-version of each part, so they never see half a merge, and a merge that broke
-off is simply done again.
+Rows lie in parts, ranges of the key, and each part in runs, one per merge.  A
+merge writes its batch as a new run of the parts that it touches.  Only when a
+part's newer runs outgrow its first does the merge put them together, so rows
+are rewritten a few times in all, however many merges there are.  A merge
+appends one line per part to a log when all of its runs are complete.  Readers
+take the logged runs and of each key the latest row, so they find no key twice
+and never see half a merge, and a merge that broke off is simply done again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemart.storage import append_table, read_stored
 
-PART, VERSION = "_part", "_version"
-LOG = f"{PART} bigint, {VERSION} int"
+PART, VERSION, ROWS, WHOLE = "_part", "_version", "_rows", "_whole"
+LOG = f"{PART} bigint, {VERSION} int, {ROWS} bigint, {WHOLE} boolean"
+
+# Runs of a part are put together when the newer ones hold this many times the rows of the first, or when there are too many to read.
+NEWER_ROWS = 2
+MOST_RUNS = 64
 
 
 class MergedTable:
@@ -32,33 +38,47 @@ class MergedTable:
         self.schema = StructType.fromDDL(schema)
         self.part = F.floor(F.col(key) / rows_per_part)
 
-    def _parts(self) -> dict[int, int]:
-        """The last version of each part: a line for millions of rows, so the driver can hold them."""
-        log = read_stored(self.spark, self.log_path, LOG)
-        return {r[PART]: r[VERSION] for r in log.groupBy(PART).agg(F.max(VERSION).alias(VERSION)).collect()}
+    def _parts(self) -> dict[int, list[Row]]:
+        """The runs of each part since it was last written whole: some lines for millions of rows, so the driver can hold them."""
+        runs = read_stored(self.spark, self.log_path, LOG).groupBy(PART).agg(
+            F.sort_array(F.collect_list(F.struct(VERSION, ROWS))).alias("runs"), F.max(F.when(F.col(WHOLE), F.col(VERSION))).alias("first"))
+        return {r[PART]: r["runs"] for r in runs.select(PART, F.filter("runs", lambda run: run[VERSION] >= F.col("first")).alias("runs")).collect()}
 
-    def _rows(self, parts: dict[int, int]) -> DataFrame:
+    def _rows(self, parts: dict[int, list[Row]]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.rows_path}/{v}/{PART}={p}" for p, v in parts.items()])
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.rows_path}/{run[VERSION]}/{PART}={p}" for p, runs in parts.items() for run in runs])
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._rows(self._parts())
+        parts = self._parts()
+        single = self._rows({p: runs for p, runs in parts.items() if len(runs) == 1})
+        several = {p: runs for p, runs in parts.items() if len(runs) > 1}
+        return single.unionByName(latest(self._rows(several), self.key, self.order)) if several else single
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the rows of new keys and replace stored rows by later ones; rows without a key are left out."""
         batch = batch.select(self.schema.names).where(F.col(self.key).isNotNull())
         parts = self._parts()
-        touched = [r[0] for r in batch.select(self.part).distinct().collect()]
-        if not touched:
+        added = dict(batch.groupBy(self.part).count().collect())
+        if not added:
             return
-        version = max(parts.values(), default=0) + 1
-        stored = self._rows({p: v for p, v in parts.items() if p in touched})
-        rows = latest(stored.unionByName(batch), self.key, self.order).withColumn(PART, self.part)
-        rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(f"{self.rows_path}/{version}")
-        lines = self.spark.range(1).select(F.explode(F.lit(touched)).alias(PART), F.lit(version).alias(VERSION)).coalesce(1)
-        append_table(lines, self.log_path)
+        version = max((runs[-1][VERSION] for runs in parts.values()), default=0) + 1
+        extended = [p for p in added if p in parts and not _outgrown(parts[p], added[p])]
+        rewritten = {p: runs for p, runs in parts.items() if p in added and p not in extended}
+        rows = self._rows(rewritten).unionByName(batch) if rewritten else batch
+        path = f"{self.rows_path}/{version}"
+        latest(rows, self.key, self.order).withColumn(PART, self.part).hint("rebalance", PART) \
+            .write.mode("overwrite").partitionBy(PART).parquet(path)
+        written = read_stored(self.spark, path, f"{PART} bigint").where(F.col(PART).isin(list(added)))
+        lines = written.groupBy(PART).agg(F.lit(version).alias(VERSION), F.count("*").alias(ROWS)).withColumn(WHOLE, ~F.col(PART).isin(extended))
+        append_table(lines.coalesce(1), self.log_path)
+
+
+def _outgrown(runs: list[Row], added: int) -> bool:
+    """Whether a part with these runs is written whole when ``added`` rows come."""
+    first, *newer = [run[ROWS] for run in runs]
+    return sum(newer) + added >= NEWER_ROWS * first or len(runs) >= MOST_RUNS
 
 
 def latest(rows: DataFrame, key: str, order: str | Column) -> DataFrame:

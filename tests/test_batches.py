@@ -78,6 +78,14 @@ def test_merged_table_keeps_the_latest_row_of_each_key(spark, tmp_path):
     assert {p for p, v in table._parts().items() if versions[p] != v} == {0}  # other parts are left alone
 
 
+def test_merging_many_batches_writes_each_row_a_few_times(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id bigint, version int", "id", "version")
+    for month in range(1, 9):  # 100 new keys and the 10 first ones again
+        table.merge(spark.range(100 * month, 100 * month + 100).union(spark.range(100, 110)).select("id", F.lit(month).alias("version")))
+    assert rows_of(table.read()) == sorted([(i, 8 if i < 110 else i // 100) for i in range(100, 900)], key=repr)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(table.rows_path).count() < 3 * 8 * 110
+
+
 def test_current_order_lines_equal_their_sql(spark, sf_small):
     assert rows_of(jobs.merge_corrected_order_lines(spark, sf_small)) == duck_rows(jobs.CURRENT_ORDER_LINES_SQL, sf_small, ["raw_salesorderdetail"]) != []
 
