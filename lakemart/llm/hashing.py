@@ -90,10 +90,16 @@ def repeated_filter(rows: DataFrame, hash_col: str, owner_col: str, bits: int =
     is so large that most bits are set, later steps look at all rows: they stay
     right and their cost stays linear.
     """
+    repeated = (rows.groupBy(F.col(hash_col).alias("hash"))
+                .agg(F.min(owner_col).alias("low"), F.max(owner_col).alias("high"))
+                .where("low < high"))
+    return hash_filter(repeated, "hash", bits)
+
+
+def hash_filter(rows: DataFrame, hash_col: str, bits: int = FILTER_BITS) -> np.ndarray:
+    """Bit table marking every hash of a column; a fixed size, so it may be broadcast."""
     slot = F.col("hash").bitwiseAND(F.lit((1 << bits) - 1))
-    words = (rows.groupBy(F.col(hash_col).alias("hash"))
-             .agg(F.min(owner_col).alias("low"), F.max(owner_col).alias("high"))
-             .where("low < high")
+    words = (rows.select(F.col(hash_col).alias("hash"))
              .groupBy(F.shiftright(slot, 6).cast("int").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits"))
              .toArrow())

@@ -8,9 +8,10 @@ itself, kept small in three steps that lose no link:
    part stand alone can't reach the threshold with any other and drops out.
 2. Of the others, only the rarest n-grams are columns, as many as a size-derived
    bound asks for: two sets that reach the threshold share one of them.
-3. Documents of one component needn't be compared again.  So each round joins
-   every document with one that it shares columns with, and merges what they
-   link; only pairs between different components are left for the last.
+3. Documents of one component needn't be compared again.  So while many pairs
+   are left, a round joins every document with one that it shares columns with,
+   and merges what they link, until two rounds don't halve the pairs any more.
+   Only pairs between different components are then compared.
 
 Each set also has a parity map: every n-gram flips one of 2,048 bits.  Two maps
 differ in no more bits than their sets differ in n-grams, so most pairs that
@@ -20,7 +21,9 @@ the join by a map folded to 256 bits, then by the whole one.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -28,14 +31,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.components import connected_components
-from lakemart.llm.hashing import in_filter, mix, repeated_filter, text_key, window_hashes, word_hashes
+from lakemart.llm.hashing import hash_filter, in_filter, mix, repeated_filter, text_key, window_hashes, word_hashes
 
 NGRAM = 5
 PERCENT = 80
 FIRST_PART = 0.35  # of the hash range that the first pass compares
 HEADS_A_ROUND = 2
-LEAST_YIELD = 0.05  # of compared pairs that must link for another merging round to be worth it
 MOST_PAIRS_PER_CELL = 2  # with more, components are merged again before all pairs are compared
+BEFORE = [f"before{i}" for i in (1, 2, 3)]  # the columns just before a cell's, in the order common to all sets
 PARITY = [f"parity{i}" for i in range(4)]  # 64 bits each of the folded map
 
 
@@ -117,15 +120,15 @@ def _links(texts: DataFrame, ngram: int, percent: int) -> DataFrame:
     enough = MOST_PAIRS_PER_CELL * columns.count()
     sketches = sets.select("set_key", "size", *PARITY)
     groups = sketches.withColumn("component", F.col("set_key"))
-    links = None
+    links, before, left = None, float("inf"), float("inf")
     for turn in count():
         groups = groups.checkpoint()
-        cells = columns.join(groups.drop("size"), "set_key")
-        if links is not None and (linked < LEAST_YIELD or _pairs_left(cells) <= enough):
-            return links.union(_verified(_remaining_pairs(cells, percent), sets, percent))
-        pairs = _closest_pairs(cells, groups, percent, turn).checkpoint()
-        found = _verified(pairs, sets, percent).checkpoint()
-        linked = found.count() / max(1, pairs.count())
+        cells = columns.select("gram", "set_key", "leads").join(groups.select("set_key", "component"), "set_key").checkpoint()
+        earlier, before, left = before, left, _pairs_left(cells)
+        if left <= enough or left > earlier / 2:
+            found = _verified(_remaining_pairs(columns.join(groups.drop("size"), "set_key"), percent), sets, percent)
+            return found if links is None else links.union(found)
+        found = _verified(_closest_pairs(cells, groups, percent, turn), sets, percent).checkpoint()
         links = found if links is None else links.union(found)
         groups = (sketches.join(connected_components(links), F.col("set_key") == F.col("node"), "left")
                   .select("set_key", "size", *PARITY, F.coalesce("component", "set_key").alias("component")))
@@ -140,7 +143,8 @@ def _pairs_left(cells: DataFrame) -> float:
 
 
 def _rare_columns(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest n-grams of each set that also stand in another: ``(gram, set_key, size, leads)``.
+    """The rarest n-grams of each set that also stand in another: ``(gram, set_key, size, leads)``
+    and the n-grams just before in the set's order.
 
     A set may miss ``(100 - percent)`` of a hundred of its n-grams in a similar
     one; of one more than that, in an order common to all sets, one is shared.
@@ -154,8 +158,10 @@ def _rare_columns(sets: DataFrame, percent: int) -> DataFrame:
               .agg(F.array_sort(F.collect_list(F.struct("uses", "gram"))).alias("grams")))
     misses = F.floor(F.col("size") * (100 - percent) / 100).cast("int")
     misses_larger = F.floor(F.col("size") * (100 - percent) / (100 + percent)).cast("int")
-    return (ranked.select("set_key", "size", F.posexplode(F.slice("grams", F.lit(1), misses + 1)).alias("place", "g"))
-            .where("g.uses > 1").select("g.gram", "set_key", "size", (F.col("place") <= misses_larger).alias("leads")))
+    with_before = F.transform(F.slice("grams", F.lit(1), misses + 1), lambda g, i: F.struct(
+        g["uses"].alias("uses"), g["gram"].alias("gram"), *[F.get("grams", i - n)["gram"].alias(c) for n, c in enumerate(BEFORE, 1)]))
+    return (ranked.select("set_key", "size", F.posexplode(with_before).alias("place", "g"))
+            .where("g.uses > 1").select("g.gram", "set_key", "size", (F.col("place") <= misses_larger).alias("leads"), *[f"g.{c}" for c in BEFORE]))
 
 
 def _may_reach(a: Column, b: Column, differing: Column, percent: int) -> Column:
@@ -193,11 +199,21 @@ def _closest_pairs(cells: DataFrame, sketches: DataFrame, percent: int, turn: in
 
 def _remaining_pairs(cells: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that share a column by which the smaller set leads and may reach the threshold."""
+    return _meetings(cells, percent).distinct()
+
+
+def _meetings(cells: DataFrame, percent: int) -> DataFrame:
+    """The same pairs, some more than once.
+
+    Similar sets share most columns.  Where they also share one just before,
+    they have met there; at the first column that they share they always meet.
+    """
+    met = reduce(or_, (F.col(f"a.{x}") == F.col(f"b.{y}") for x in BEFORE for y in BEFORE))
     a, b = cells.where("leads").alias("a"), cells.alias("b")
     return (a.join(b, "gram").where("a.component <> b.component")
             .where("a.size < b.size or (a.size = b.size and a.set_key < b.set_key)")
-            .where(_cells_may_reach("a.", "b.", percent))
-            .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct())
+            .where(_cells_may_reach("a.", "b.", percent)).where(~F.coalesce(met, F.lit(False)))
+            .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")))
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
@@ -208,12 +224,23 @@ def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets reach the threshold."""
+    """The pairs whose whole sets reach the threshold.
+
+    Few sets are left in pairs once the parity maps are compared; only their
+    n-grams are shuffled.
+    """
     flipped = F.aggregate(F.zip_with("map_a.parity", "map_b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     likely = (_with_both(pairs, sets.select("set_key", F.struct("size", "parity").alias("map")), "map")
-              .where(_may_reach(F.col("map_a.size"), F.col("map_b.size"), flipped, percent)).select("a", "b"))
+              .where(_may_reach(F.col("map_a.size"), F.col("map_b.size"), flipped, percent)).select("a", "b").checkpoint())
+    table = hash_filter(likely.select(F.explode(F.array("a", "b")).alias("set_key")), "set_key")
+    marked = sets.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def in_pairs(keys: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(marked.value, keys.to_numpy(np.int64).view(np.uint64)))
+
     both = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (_with_both(likely, sets, "grams")
+    return (_with_both(likely, sets.where(in_pairs("set_key")), "grams")
             .where(100 * both >= percent * (F.size("grams_a") + F.size("grams_b") - both)).select("a", "b"))
 
 
