@@ -11,8 +11,11 @@ source text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from lakemart.llm.hashing import in_filter, repeated_filter, window_hashes, word
 
 WINDOW = 13
 SEED = 7
+TEXTS_AT_ONCE = 250
 FILTER_BITS = 27  # of the table of repeated seeds: 16 MB, so that few windows pass by chance
 
 
@@ -35,6 +39,13 @@ def _window_seeds(words: np.ndarray, window: int, seed: int) -> np.ndarray:
     return lowest
 
 
+def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    """Batches in parts of a few texts, so that a task holds the windows of only those at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE).to_pandas()
+
+
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Ids and texts; ``text_key`` tells apart rows that share an id."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -60,17 +71,17 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = _rows(docs, id_col, text_col).where("id is not null")
 
     def seeds(batches):
-        for batch in batches:
+        for batch in _few_texts(batches):
             found = [np.unique(_window_seeds(word_hashes(t.encode()), window, seed)) for t in batch["text"]]
-            yield pd.DataFrame({"seed": np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64),
-                                "id": np.repeat(batch["id"].to_numpy(np.int64), [len(f) for f in found])})
+            yield pa.RecordBatch.from_pydict({"seed": np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64),
+                                              "id": np.repeat(batch["id"].to_numpy(np.int64), [len(f) for f in found])})
 
-    table = repeated_filter(rows.select("id", "text").mapInPandas(seeds, "seed long, id long"), "seed", "id", FILTER_BITS)
+    table = repeated_filter(rows.select("id", "text").mapInArrow(seeds, "seed long, id long"), "seed", "id", FILTER_BITS)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def edges(batches):
-        for batch in batches:
-            parts, size = [], 0
+        for batch in _few_texts(batches):
+            parts = []
             for id_, key, text in zip(batch["id"], batch["text_key"], batch["text"]):
                 words = word_hashes(text.encode())
                 at = np.flatnonzero(in_filter(shared.value, _window_seeds(words, window, seed)))
@@ -79,14 +90,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     # A byte of the edge before is enough to notice most branches; paths also end where the first document changes.
                     parts.append(pd.DataFrame({"edge": edge[at], "before": np.where(at > 0, edge[at - 1], 0).astype(np.int8),
                                                "id": id_, "place": at << 24 | key}))
-                    size += len(at)
-                if size > 100_000:  # a batch may hold thousands of long texts
-                    yield pd.concat(parts)
-                    parts, size = [], 0
             if parts:
-                yield pd.concat(parts)
+                yield pa.RecordBatch.from_pandas(pd.concat(parts), preserve_index=False)
 
-    uses = rows.mapInPandas(edges, "edge long, before tinyint, id long, place long")
+    uses = rows.mapInArrow(edges, "edge long, before tinyint, id long, place long")
     paths = (uses.groupBy("edge").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
                                       F.min("before").alias("before"), F.max("before").alias("other"))
              .where("first_id < last_id")
