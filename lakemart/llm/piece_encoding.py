@@ -128,7 +128,9 @@ class PieceEncoder:
         self.sizes = [1 if self.pieces.is_byte(i) else len(self.pieces.id_to_piece(i).replace("▁", " ").encode())
                       for i in range(self.pieces.vocab_size())]
         self.lengths = np.array(self.sizes)
-        self.words: dict[str, tuple[str, bytes, str, int]] = {}
+        self.names = list(map(str, range(len(self.sizes))))
+        self.words: dict[str, tuple[str, bytes, str]] = {}
+        self.before = self.words
         self.counts = WordCounts(self.pieces)
         self.characters = 0
 
@@ -152,17 +154,24 @@ class PieceEncoder:
             ends += [at - max(0, len(new) - 1 - i) if size == len(new) else at for i in range(len(new))]
         return b"".join(out).decode(), np.array(ends)
 
-    def _remember(self, words: list[str]) -> None:
-        """Encode new words: ids as text, bytes of each piece, decoded text, number of ids."""
+    def _remember(self, words: set[str]) -> None:
+        """Encode the words of a text that aren't remembered: ids as text, bytes of each piece, decoded text.
+
+        When the words reach their bounds, those asked for since the last time
+        replace the ones before, so common words are never forgotten.
+        """
         if len(self.words) > MOST_KEPT or self.characters > MOST_CHARACTERS:
-            self.words.clear()
-            self.characters = 0
-        self.characters += sum(map(len, words))
-        ids = self.pieces.encode([w[1:] for w in words], num_threads=1)
-        for word, own, decoded in zip(words, ids, self.pieces.decode(ids, num_threads=1)):
+            self.before, self.words, self.characters = self.words, {}, 0
+        missing = words.difference(self.words)
+        new = missing.difference(self.before)
+        self.characters += sum(map(len, missing))
+        for word in missing - new:
+            self.words[word] = self.before[word]
+        ids = self.pieces.encode([w[1:] for w in new], num_threads=1)
+        for word, own, decoded in zip(new, ids, self.pieces.decode(ids, num_threads=1) if ids else []):
             if word == " ":  # a last space, which the model would take for an empty text
                 own = [self.pieces.piece_to_id("▁")]
-            self.words[word] = ",".join(map(str, own)), bytes([self.sizes[i] for i in own]), decoded, len(own)
+            self.words[word] = ",".join(map(self.names.__getitem__, own)), bytes(map(self.sizes.__getitem__, own)), decoded
 
     def encode(self, text: str) -> tuple[str, int, np.ndarray, str]:
         """Ids joined by commas, their number, the source byte where each piece ends, and the decoded text.
@@ -173,14 +182,10 @@ class PieceEncoder:
             return "", 0, np.zeros(0, np.int64), ""
         seen, ends = self.normalise(text)
         words = WORD.findall(seen)
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
-        if new:
-            self._remember(new)
-            if any(w not in self.words for w in words):
-                self._remember(list(dict.fromkeys(words)))
-        ids, sizes, decoded, counts = zip(*[self.words[w] for w in words])
+        self._remember(set(words))
+        ids, sizes, decoded = zip(*map(self.words.__getitem__, words))
         reach = np.cumsum(np.frombuffer(b"".join(sizes), np.uint8), dtype=np.int64) - 1
-        return ",".join(ids), sum(counts), reach if ends is None else ends[reach], " ".join(decoded)
+        return ",".join(ids), len(reach), reach if ends is None else ends[reach], " ".join(decoded)
 
     def count(self, text: str) -> int:
         """Number of pieces of a text."""
