@@ -88,19 +88,22 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 if len(at):
                     edge = window_hashes(words, window).view(np.int64)
                     # A byte of the edge before is enough to notice most branches; paths also end where the first document changes.
-                    parts.append(pd.DataFrame({"edge": edge[at], "before": np.where(at > 0, edge[at - 1], 0).astype(np.int8),
-                                               "id": id_, "place": at << 24 | key}))
+                    before = np.where(at > 0, edge[at - 1], 0) & 255
+                    parts.append(pd.DataFrame({"edge": edge[at], "id": id_, "place": at << 32 | before << 24 | key}))
             if parts:
                 yield pa.RecordBatch.from_pandas(pd.concat(parts), preserve_index=False)
 
-    uses = rows.mapInArrow(edges, "edge long, before tinyint, id long, place long")
+    # Dealt by edge once: the first documents and the join with them read the same shuffle, as both use all its
+    # columns and the rows without nulls that a join would filter on one side only.
+    uses = rows.mapInArrow(edges, "edge long, id long, place long").where("edge is not null and id is not null").repartition("edge")
+    before = F.shiftright("place", 24).bitwiseAND(F.lit(0xFF))
     paths = (uses.groupBy("edge").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
-                                      F.min("before").alias("before"), F.max("before").alias("other"))
+                                      F.min(before).alias("before"), F.max(before).alias("other"))
              .where("first_id < last_id")
              .select("edge", "first_id", (F.col("before") != F.col("other")).alias("branches")))
-    later = (uses.drop("before").join(paths, "edge").where("first_id < id")
+    later = (uses.join(paths, "edge").where("first_id < id")
              .select("id", F.col("place").bitwiseAND(F.lit(0xFFFFFF)).cast("int").alias("text_key"),
-                     F.shiftright("place", 24).cast("int").alias("at"), "first_id", "branches"))
+                     F.shiftright("place", 32).cast("int").alias("at"), "first_id", "branches"))
     # Within a text, a run of unbranched edges with the same first document is one path.
     per_text = (later.groupBy("id", "text_key")
                 .agg(F.array_sort(F.collect_set(F.struct("at", "first_id", "branches"))).alias("uses"))
