@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEAST_PARTITIONS = 8
-LINKS_A_PARTITION = 50_000
+ROWS_A_PARTITION = 50_000
+
+
+def partitions_for(rows: int) -> int:
+    """How many partitions a table of short rows needs in steps that shuffle it many times."""
+    return LEAST_PARTITIONS + rows // ROWS_A_PARTITION
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     writes files for every one.
     """
     links = links.checkpoint()
-    parts = LEAST_PARTITIONS + links.count() // LINKS_A_PARTITION
+    parts = partitions_for(links.count())
     edges = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .where("a <> b").coalesce(parts).distinct().coalesce(parts).checkpoint())
     seen = None
@@ -28,10 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         edges = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")) \
-            .where("a <> b").distinct().coalesce(parts)
+            .where("a <> b").coalesce(parts).distinct().coalesce(parts)
         low = edges.groupBy("a").agg(F.min("b").alias("m"))
         edges = (edges.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .union(low.select("a", F.col("m").alias("b"))).where("a <> b").distinct().coalesce(parts).checkpoint())
+                 .union(low.select("a", F.col("m").alias("b"))).where("a <> b").coalesce(parts).distinct().coalesce(parts).checkpoint())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:
             return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

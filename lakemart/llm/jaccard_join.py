@@ -11,7 +11,9 @@ itself, kept small in three steps that lose no link:
 3. Documents of one component needn't be compared again.  So while many pairs
    are left, a round joins every document with one that it shares columns with,
    and merges what they link, until two rounds don't halve the pairs any more.
-   Only pairs between different components are then compared.
+   Only pairs between different components are then compared.  The tables of
+   a round stay in as many partitions as their rows ask for: each shuffle writes
+   files for every one.
 
 Each set also has a parity map: every n-gram flips one of 2,048 bits.  Two maps
 differ in no more bits than their sets differ in n-grams, so most pairs that
@@ -21,6 +23,7 @@ the join by a map folded to 256 bits, then by the whole one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 from operator import or_
@@ -30,7 +33,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.components import connected_components
+from lakemart.llm.components import connected_components, partitions_for
 from lakemart.llm.hashing import hash_filter, in_filter, mix, repeated_filter, text_key, window_hashes, word_hashes
 
 NGRAM = 5
@@ -40,6 +43,7 @@ HEADS_A_ROUND = 2
 MOST_PAIRS_PER_CELL = 2  # with more, components are merged again before all pairs are compared
 BEFORE = [f"before{i}" for i in (1, 2, 3)]  # the columns just before a cell's, in the order common to all sets
 PARITY = [f"parity{i}" for i in range(4)]  # 64 bits each of the folded map
+TEXTS_AT_ONCE = 250
 
 
 def ngram_set(text: str, ngram: int = NGRAM) -> np.ndarray:
@@ -48,6 +52,13 @@ def ngram_set(text: str, ngram: int = NGRAM) -> np.ndarray:
     return np.unique(window_hashes(words, min(ngram, len(words)))) if len(words) else words
 
 
+def _few_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches in parts of a few texts, so that a task holds the n-grams of only those at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.iloc[at:at + TEXTS_AT_ONCE]
+
+
 def _set_key(grams: np.ndarray) -> int:
     """One hash for a whole set."""
     return int(mix(np.array([mix(grams ^ np.uint64(len(grams))).sum()], np.uint64)).view(np.int64)[0])
@@ -78,7 +89,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, ngram: int, percent: i
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text_key(text_col).alias("text_key"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def sizes(batches):
-        for batch in batches:
+        for batch in _few_texts(batches):
             sets = [ngram_set(t, ngram) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "text_key": batch["text_key"], "n_shingles": [len(s) for s in sets], "set_key": [_set_key(s) for s in sets]})
 
@@ -93,7 +104,7 @@ def _links(texts: DataFrame, ngram: int, percent: int) -> DataFrame:
     part = np.uint64(int(FIRST_PART * 2 ** 64))
 
     def first_part(batches):
-        for batch in batches:
+        for batch in _few_texts(batches):
             sets = [ngram_set(t, ngram) for t in batch["text"]]
             low = [s[s < part] for s in sets]
             yield pd.DataFrame({"gram": np.concatenate([*low, np.zeros(0, np.uint64)]).view(np.int64),
@@ -103,7 +114,7 @@ def _links(texts: DataFrame, ngram: int, percent: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def candidates(batches):
-        for batch in batches:
+        for batch in _few_texts(batches):
             rows = []
             for text in batch["text"]:
                 grams = ngram_set(text, ngram)
@@ -117,28 +128,30 @@ def _links(texts: DataFrame, ngram: int, percent: int) -> DataFrame:
     sets = (texts.mapInPandas(candidates, f"set_key long, size int, {' long, '.join(PARITY)} long, parity array<long>, grams array<long>")
             .dropDuplicates(["set_key"]).checkpoint())
     columns = _rare_columns(sets, percent).checkpoint()
-    enough = MOST_PAIRS_PER_CELL * columns.count()
+    n_cells = columns.count()
+    enough, parts = MOST_PAIRS_PER_CELL * n_cells, partitions_for(n_cells)
+    sets, columns = sets.coalesce(parts), columns.coalesce(parts)
     sketches = sets.select("set_key", "size", *PARITY)
     groups = sketches.withColumn("component", F.col("set_key"))
     links, before, left = None, float("inf"), float("inf")
     for turn in count():
         groups = groups.checkpoint()
-        cells = columns.select("gram", "set_key", "leads").join(groups.select("set_key", "component"), "set_key").checkpoint()
-        earlier, before, left = before, left, _pairs_left(cells)
+        cells = columns.select("gram", "set_key", "leads").join(groups.select("set_key", "component"), "set_key").coalesce(parts).checkpoint()
+        earlier, before, left = before, left, _pairs_left(cells, parts)
         if left <= enough or left > earlier / 2:
-            found = _verified(_remaining_pairs(columns.join(groups.drop("size"), "set_key"), percent), sets, percent)
+            found = _verified(_remaining_pairs(columns.join(groups.drop("size"), "set_key"), percent), sets, percent, parts)
             return found if links is None else links.union(found)
-        found = _verified(_closest_pairs(cells, groups, percent, turn), sets, percent).checkpoint()
+        found = _verified(_closest_pairs(cells, groups, percent, turn, parts), sets, percent, parts).checkpoint()
         links = found if links is None else links.union(found)
         groups = (sketches.join(connected_components(links), F.col("set_key") == F.col("node"), "left")
-                  .select("set_key", "size", *PARITY, F.coalesce("component", "set_key").alias("component")))
+                  .select("set_key", "size", *PARITY, F.coalesce("component", "set_key").alias("component")).coalesce(parts))
 
 
-def _pairs_left(cells: DataFrame) -> float:
+def _pairs_left(cells: DataFrame, parts: int) -> float:
     """Pairs of cells in one column that belong to different components."""
     per_gram = (cells.groupBy("gram", "component")
-                .agg(F.count("*").cast("double").alias("n"), F.sum(F.col("leads").cast("double")).alias("m"))
-                .groupBy("gram").agg((F.sum("n") * F.sum("m") - F.sum(F.col("n") * F.col("m"))).alias("pairs")))
+                .agg(F.count("*").cast("double").alias("n"), F.sum(F.col("leads").cast("double")).alias("m")).coalesce(parts)
+                .groupBy("gram").agg((F.sum("n") * F.sum("m") - F.sum(F.col("n") * F.col("m"))).alias("pairs")).coalesce(parts))
     return per_gram.agg(F.sum("pairs")).first()[0] or 0.0
 
 
@@ -175,7 +188,7 @@ def _cells_may_reach(a: str, b: str, percent: int) -> Column:
     return _may_reach(F.col(a + "size"), F.col(b + "size"), differing, percent)
 
 
-def _closest_pairs(cells: DataFrame, sketches: DataFrame, percent: int, turn: int) -> DataFrame:
+def _closest_pairs(cells: DataFrame, sketches: DataFrame, percent: int, turn: int, parts: int) -> DataFrame:
     """A pair of each set with a random head of its columns that lies in another component.
 
     For each of ``HEADS_A_ROUND`` orders, which differ from round to round, a
@@ -188,12 +201,12 @@ def _closest_pairs(cells: DataFrame, sketches: DataFrame, percent: int, turn: in
     head = lambda flip: F.min(F.col("set_key").bitwiseXOR(F.lit(flip))).bitwiseXOR(F.lit(flip))
     heads = (cells.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.array(*map(head, flips)).alias("heads"))
              .where("low < high").select("gram", F.posexplode("heads").alias("order", "other")))
-    shared = (cells.select("gram", "set_key").join(heads, "gram").where("set_key <> other")
-              .groupBy("set_key", "order", "other").agg(F.count("*").alias("overlap")))
+    shared = (cells.select("gram", "set_key").join(heads, "gram").where("set_key <> other").coalesce(parts)
+              .groupBy("set_key", "order", "other").agg(F.count("*").alias("overlap")).coalesce(parts))
     a, b = sketches.alias("a"), sketches.alias("b")
-    best = (shared.join(a, F.col("a.set_key") == shared["set_key"]).join(b, F.col("b.set_key") == F.col("other"))
-            .where("a.component <> b.component").where(_cells_may_reach("a.", "b.", percent))
-            .groupBy("a.set_key").agg(F.min(F.struct("order", -F.col("overlap"), "other")).alias("best")))
+    best = (shared.join(a, F.col("a.set_key") == shared["set_key"]).coalesce(parts).join(b, F.col("b.set_key") == F.col("other"))
+            .where("a.component <> b.component").where(_cells_may_reach("a.", "b.", percent)).coalesce(parts)
+            .groupBy("a.set_key").agg(F.min(F.struct("order", -F.col("overlap"), "other")).alias("best")).coalesce(parts))
     return best.select(F.least("set_key", "best.other").alias("a"), F.greatest("set_key", "best.other").alias("b")).distinct()
 
 
@@ -216,21 +229,22 @@ def _meetings(cells: DataFrame, percent: int) -> DataFrame:
             .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")))
 
 
-def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str, parts: int) -> DataFrame:
     """``pairs`` with a column of both their sets, as ``<column>_a`` and ``<column>_b``."""
+    pairs = pairs.coalesce(parts)
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set_key").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("set_key").alias(side), F.col(column).alias(f"{column}_{side}")), side).coalesce(parts)
     return pairs
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold.
 
     Few sets are left in pairs once the parity maps are compared; only their
     n-grams are shuffled.
     """
     flipped = F.aggregate(F.zip_with("map_a.parity", "map_b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    likely = (_with_both(pairs, sets.select("set_key", F.struct("size", "parity").alias("map")), "map")
+    likely = (_with_both(pairs, sets.select("set_key", F.struct("size", "parity").alias("map")), "map", parts)
               .where(_may_reach(F.col("map_a.size"), F.col("map_b.size"), flipped, percent)).select("a", "b").checkpoint())
     table = hash_filter(likely.select(F.explode(F.array("a", "b")).alias("set_key")), "set_key")
     marked = sets.sparkSession.sparkContext.broadcast(table)
@@ -240,7 +254,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pd.Series(in_filter(marked.value, keys.to_numpy(np.int64).view(np.uint64)))
 
     both = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (_with_both(likely, sets.where(in_pairs("set_key")), "grams")
+    return (_with_both(likely, sets.where(in_pairs("set_key")), "grams", parts)
             .where(100 * both >= percent * (F.size("grams_a") + F.size("grams_b") - both)).select("a", "b"))
 
 
