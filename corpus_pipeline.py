@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm import jaccard_join, packing, pii, quality_model, repeated_spans
-from lakemart.llm.hashing import text_key
 from lakemart.llm.queries import tokenizer
 from lakemart.session import new_run_folder
 from lakemart.sources.tables import read_table
@@ -20,9 +19,8 @@ from lakemart.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = quality_model.score_quality(docs, read_table(spark, sf_dir, "labels"))
-    rejected = scored.where("predicted = 0").select(F.col("id").alias("_id"), F.col("text_key").alias("_text_key")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_id"]) & (text_key("text") == rejected["_text_key"]), "left_anti")
+    scored = quality_model.score_quality(docs, read_table(spark, sf_dir, "labels"), keep=tuple(docs.columns))
+    return scored.where("predicted = 1").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

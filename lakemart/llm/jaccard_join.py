@@ -23,7 +23,6 @@ the join by a map folded to 256 bits, then by the whole one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 from operator import or_
@@ -34,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.components import connected_components, partitions_for
+from lakemart.llm.few_texts import map_few_texts
 from lakemart.llm.hashing import hash_filter, in_filter, mix, repeated_filter, text_key, window_hashes, word_hashes
 
 NGRAM = 5
@@ -43,7 +43,6 @@ HEADS_A_ROUND = 2
 MOST_PAIRS_PER_CELL = 2  # with more, components are merged again before all pairs are compared
 BEFORE = [f"before{i}" for i in (1, 2, 3)]  # the columns just before a cell's, in the order common to all sets
 PARITY = [f"parity{i}" for i in range(4)]  # 64 bits each of the folded map
-TEXTS_AT_ONCE = 250
 
 
 def ngram_set(text: str, ngram: int = NGRAM) -> np.ndarray:
@@ -52,13 +51,6 @@ def ngram_set(text: str, ngram: int = NGRAM) -> np.ndarray:
     return np.unique(window_hashes(words, min(ngram, len(words)))) if len(words) else words
 
 
-def _few_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Batches in parts of a few texts, so that a task holds the n-grams of only those at a time."""
-    for batch in batches:
-        for at in range(0, len(batch), TEXTS_AT_ONCE):
-            yield batch.iloc[at:at + TEXTS_AT_ONCE]
-
-
 def _set_key(grams: np.ndarray) -> int:
     """One hash for a whole set."""
     return int(mix(np.array([mix(grams ^ np.uint64(len(grams))).sum()], np.uint64)).view(np.int64)[0])
@@ -89,11 +81,11 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, ngram: int, percent: i
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text_key(text_col).alias("text_key"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def sizes(batches):
-        for batch in _few_texts(batches):
+        for batch in batches:
             sets = [ngram_set(t, ngram) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "text_key": batch["text_key"], "n_shingles": [len(s) for s in sets], "set_key": [_set_key(s) for s in sets]})
 
-    members = texts.mapInPandas(sizes, "id long, text_key long, n_shingles long, set_key long").checkpoint()
+    members = map_few_texts(texts, sizes, "id long, text_key long, n_shingles long, set_key long").checkpoint()
     merged = connected_components(_links(texts.select("text"), ngram, percent))
     return (members.join(merged, F.col("set_key") == F.col("node"), "left")
             .select("id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("component")))
@@ -104,17 +96,17 @@ def _links(texts: DataFrame, ngram: int, percent: int) -> DataFrame:
     part = np.uint64(int(FIRST_PART * 2 ** 64))
 
     def first_part(batches):
-        for batch in _few_texts(batches):
+        for batch in batches:
             sets = [ngram_set(t, ngram) for t in batch["text"]]
             low = [s[s < part] for s in sets]
             yield pd.DataFrame({"gram": np.concatenate([*low, np.zeros(0, np.uint64)]).view(np.int64),
                                 "set_key": np.repeat(np.array([_set_key(s) for s in sets], np.int64), [len(s) for s in low])})
 
-    table = repeated_filter(texts.mapInPandas(first_part, "gram long, set_key long"), "gram", "set_key")
+    table = repeated_filter(map_few_texts(texts, first_part, "gram long, set_key long"), "gram", "set_key")
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def candidates(batches):
-        for batch in _few_texts(batches):
+        for batch in batches:
             rows = []
             for text in batch["text"]:
                 grams = ngram_set(text, ngram)
@@ -125,7 +117,7 @@ def _links(texts: DataFrame, ngram: int, percent: int) -> DataFrame:
                     rows.append((_set_key(grams), len(grams), *folded, whole, grams.view(np.int64)))
             yield pd.DataFrame(rows, columns=["set_key", "size", *PARITY, "parity", "grams"])
 
-    sets = (texts.mapInPandas(candidates, f"set_key long, size int, {' long, '.join(PARITY)} long, parity array<long>, grams array<long>")
+    sets = (map_few_texts(texts, candidates, f"set_key long, size int, {' long, '.join(PARITY)} long, parity array<long>, grams array<long>")
             .dropDuplicates(["set_key"]).checkpoint())
     columns = _rare_columns(sets, percent).checkpoint()
     n_cells = columns.count()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakemart.llm.few_texts import map_few_texts
 from lakemart.llm.piece_encoding import PieceEncoder
 
 CONTEXT = 2048
@@ -126,8 +127,8 @@ def pack_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", tex
 
     columns = ["id", "piece", "n_tokens", *(["text"] if with_text else [])]
     kind = docs.schema[id_col].dataType.simpleString()
-    pieces = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-              .mapInPandas(cut, f"id {kind}, piece int, n_tokens int" + ", text string" * with_text).checkpoint())
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    pieces = map_few_texts(texts, cut, f"id {kind}, piece int, n_tokens int" + ", text string" * with_text).checkpoint()
     histogram = pieces.groupBy("n_tokens").count().orderBy("n_tokens").collect()
     if not histogram:
         return pieces.select("id", "piece", "n_tokens", F.lit(0).alias("bucket"), F.lit("").alias("batch"), *(["text"] if with_text else []))

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.llm.few_texts import map_few_texts
 from lakemart.llm.hashing import in_filter, repeated_filter, word_hashes, word_spans
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -161,7 +162,7 @@ def _documents_with(words: DataFrame, rows: DataFrame) -> DataFrame:
             if len(word):
                 yield pd.DataFrame({"word": word.view(np.int64), "n": n})
 
-    return rows.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("documents"))
+    return map_few_texts(rows.select("text"), count, "word long, n long").groupBy("word").agg(F.sum("n").alias("documents"))
 
 
 def _disclosing(near: DataFrame, rows: DataFrame) -> DataFrame:
@@ -205,7 +206,7 @@ def _occurrences(terms: DataFrame, rows: DataFrame) -> DataFrame:
             if out:
                 yield pd.DataFrame(out, columns=["id", "text_key", "word", "start", "end"])
 
-    return rows.mapInPandas(search, "id long, text_key long, word long, start int, end int").join(terms, "word", "left_semi")
+    return map_few_texts(rows, search, "id long, text_key long, word long, start int, end int").join(terms, "word", "left_semi")
 
 
 def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ WIDTH = 4.0  # of the kernel, in standard deviations
 RIDGE = 1e-3
 STEPS = 400  # into which raw scores are sorted for the calibration
 ACCEPT = 0.3
+SLICE = 512  # rows whose features are held at a time
 STATISTICS = ("length", "words", "word_length", "distinct_words", "distinct_lines", "most_used", "runs", "capitals", "digits",
               "symbols", "marks", "bars", "other_letters", "line_length")
 
@@ -29,9 +31,8 @@ def fold(id_: Column) -> Column:
     return F.crc32(id_.cast("string")) % 5
 
 
-def statistics(text: str) -> list[float]:
-    """Figures on the form of a text, in the order of ``STATISTICS``; all 0 for a text without words."""
-    data = text.encode()
+def statistics(data: bytes) -> list[float]:
+    """Figures on the form of a UTF-8 text, in the order of ``STATISTICS``; all 0 for a text without words."""
     words = data.split()
     if not words:
         return [0.0] * len(STATISTICS)
@@ -46,6 +47,11 @@ def statistics(text: str) -> list[float]:
             share(b"!?"), share(b"|"), share(range(128, 256)), np.log1p(n / len(lines))]
 
 
+def slices(rows: np.ndarray):
+    """``rows`` in parts of at most ``SLICE``."""
+    return (rows[start:start + SLICE] for start in range(0, len(rows), SLICE))
+
+
 class QualityModel:
     """Scores arrays of statistics."""
 
@@ -62,7 +68,7 @@ class QualityModel:
         return np.column_stack([waves * np.sqrt(2 / FEATURES), np.ones(len(stats))])
 
     def raw(self, stats: np.ndarray) -> np.ndarray:
-        return np.clip(self.features(stats) @ self.weights, -0.5, 1.5)
+        return np.concatenate([np.clip(self.features(part) @ self.weights, -0.5, 1.5) for part in slices(stats)])
 
     def score(self, stats: np.ndarray) -> np.ndarray:
         raw = self.raw(stats)
@@ -95,8 +101,9 @@ def fit(labelled: DataFrame) -> QualityModel | None:
         total = np.zeros((FEATURES + 1, FEATURES + 2))
         for batch in batches:
             if len(batch):
-                x = model.features(np.stack(batch["stats"]))
-                total += x.T @ np.column_stack([x, batch["label"]])
+                for part in slices(np.column_stack([np.stack(batch["stats"]), batch["label"]])):
+                    x = model.features(part[:, :-1])
+                    total += x.T @ np.column_stack([x, part[:, -1]])
         yield pd.DataFrame({"sums": [total.tobytes()]})
 
     parts = labelled.where("fold between 1 and 3").mapInPandas(sums, "sums binary").rdd.map(lambda r: np.frombuffer(r[0]))
@@ -117,29 +124,32 @@ def fit(labelled: DataFrame) -> QualityModel | None:
     return model
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """``(id, text_key, held_out, score, predicted)`` for every row: the probability of label 1, from the text alone.
 
     ``labels`` has the id column and 0 or 1; rows of fold 0 are never learned
     from, nor are null labels.  A null text counts as empty and gets a score like any other.
     Without labels every score is 1.  Repeated rows are all scored; ``text_key``, a hash
     of the text, tells apart rows that share an id.
-    """
-    kind = docs.schema[id_col].dataType.simpleString()
 
-    def measure(batches):
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "text_key": batch["text_key"], "stats": [statistics(t) for t in batch["text"]]})
+    ``keep`` names columns of ``docs`` to carry along.  Texts are read once to fit and once
+    to score; only their statistics are shuffled.
+    """
+    @F.arrow_udf("array<double>")
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.array([statistics(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
-    measured = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), text_key(text_col).alias("text_key"))
-                .mapInPandas(measure, f"id {kind}, text_key long, stats array<double>").withColumn("fold", fold(F.col("id"))).checkpoint())
+    data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).where("label is not null")
-    model = fit(measured.where("fold <> 0").join(known, "id").select("stats", "label", "fold"))
+    measured = docs.where(fold(F.col(id_col)) != 0).select(F.col(id_col).alias("id"), measure(data).alias("stats"))
+    model = fit(measured.join(known, "id").select("stats", "label", fold(F.col("id")).alias("fold")).checkpoint())
 
-    @F.pandas_udf("double")
-    def score(stats: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.stack(stats)) if len(stats) else [], dtype=float)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(np.array([statistics(t.as_py()) for t in texts])) if len(texts) else [], pa.float64())
 
-    scored = measured.withColumn("score", score("stats") if model else F.lit(1.0))
-    return scored.select("id", "text_key", F.coalesce(F.col("fold") == 0, F.lit(False)).alias("held_out"), "score",
-                         (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
+    scored = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"),
+                         F.coalesce(fold(F.col(id_col)) == 0, F.lit(False)).alias("held_out"),
+                         (score(data) if model else F.lit(1.0)).alias("score"), *keep)
+    return scored.select("id", "text_key", "held_out", "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"), *keep)
